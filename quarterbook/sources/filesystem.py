@@ -27,6 +27,10 @@ class Folder:
     def exists(self, name: str = ".") -> bool:
         return self._files.exists(self._path(name))
 
+    def has_files(self) -> bool:
+        """Whether there is a file at any depth."""
+        return self.exists() and self._files.listFiles(self._root, True).hasNext()
+
     def find(self, pattern: str) -> list[str]:
         """The sorted names that match a glob pattern."""
         return [self._name(status) for status in self._glob(pattern)]

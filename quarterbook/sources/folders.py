@@ -23,7 +23,7 @@ class FileTree:
 
     def __init__(self, spark: SparkSession, root: str, pattern: str = "*") -> None:
         folder = Folder(spark, root)
-        if not folder.find_last("*"):
+        if not folder.has_files():
             raise MissingInputError(f"There are no files in {root}.")
         self._spark = spark
         self._root = root

@@ -8,6 +8,7 @@ from collections.abc import Iterable
 from pathlib import Path
 
 import duckdb
+import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
 
@@ -29,13 +30,19 @@ def assert_rows(actual: DataFrame | Iterable, expected: Iterable) -> None:
         assert len(left) == len(right) and all(map(_close, left, right)), f"{left} != {right}"
 
 
-def assert_matches_sql(result: DataFrame, name: str, data_dir: str) -> None:
-    """Equal in column names, types and rows to the query's SQL over the same tables."""
+def run_sql(name: str, data_dir: str, **replacements: pa.Table) -> pa.Table:
+    """The result of a query's SQL over a folder of tables, some of which may be replaced."""
+    statement = expected_sql(name)
     with duckdb.connect() as database:
         for path in Path(data_dir).glob("*.parquet"):
-            if f" {path.stem}" in expected_sql(name):
-                database.register(path.stem, pq.read_table(path))
-        expected = database.sql(expected_sql(name)).to_arrow_table()
+            if f" {path.stem}" in statement:
+                database.register(path.stem, replacements.get(path.stem, pq.read_table(path)))
+        return database.sql(statement).to_arrow_table()
+
+
+def assert_matches_sql(result: DataFrame, name: str, data_dir: str) -> None:
+    """Equal in column names, types and rows to the query's SQL over the same tables."""
+    expected = run_sql(name, data_dir)
     actual = result.toArrow()
     assert actual.column_names == expected.column_names
     for got, wanted in zip(actual.schema, expected.schema):
