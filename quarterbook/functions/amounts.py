@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from quarterbook.functions.text import ColumnOrName, as_column, is_blank
 from quarterbook.schemas import MONEY, MONEY_TOTAL
 
-_PLAIN_NUMBER = r"\A[+-]?[0-9]++(?:\.[0-9]++)?\z"
+_PLAIN_NUMBER = r"\A *+[+-]?[0-9]++(?:\.[0-9]++)?+ *+\z"
 
 
 def plain_amount(text: ColumnOrName) -> Column:
@@ -18,8 +18,7 @@ def plain_amount(text: ColumnOrName) -> Column:
 
     Null for blank text, for other notations (``NaN``, ``1e3``) and for values out of range.
     """
-    trimmed = F.trim(text)
-    return F.when(trimmed.rlike(_PLAIN_NUMBER), trimmed.try_cast(MONEY))
+    return F.regexp_substr(text, F.lit(_PLAIN_NUMBER)).try_cast(MONEY)
 
 
 def brazilian_amount(text: ColumnOrName) -> Column:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from quarterbook.functions.text import ColumnOrName, as_column
 
 # How a file name states its quarter and year, as in 4T2024.
-FILE_PERIOD_PATTERN = "([0-9])T([0-9]{4})"
+FILE_PERIOD_PATTERN = "[0-9]T[0-9]{4}"
 
 
 def file_period(path: ColumnOrName) -> dict[str, Column]:
@@ -18,10 +18,10 @@ def file_period(path: ColumnOrName) -> dict[str, Column]:
 
     Any digit passes as a quarter. Its range is judged before publication, where it is reported.
     """
-    name = F.substring_index(path, "/", -1)
+    stamp = F.regexp_substr(F.substring_index(path, "/", -1), F.lit(FILE_PERIOD_PATTERN))
     return {
-        "fiscal_year": F.regexp_extract(name, FILE_PERIOD_PATTERN, 2).try_cast("smallint"),
-        "fiscal_quarter": F.regexp_extract(name, FILE_PERIOD_PATTERN, 1).try_cast("smallint"),
+        "fiscal_year": stamp.substr(3, 4).cast("smallint"),
+        "fiscal_quarter": stamp.substr(1, 1).cast("smallint"),
     }
 
 

@@ -19,27 +19,30 @@ def has_tax_id_length(digits: ColumnOrName) -> Column:
     return F.length(digits).eqNullSafe(TAX_ID_LENGTH)
 
 
-def tax_id_verdict(digits: ColumnOrName) -> Column:
-    """Judge a string of digits: missing, wrong_length, same_digits, bad_check_digit or valid."""
-    digits = as_column(digits)
-    values = [F.ascii(digits.substr(place + 1, 1)) - ord("0") for place in range(TAX_ID_LENGTH)]
-
-    def check_fails(weights: tuple[int, ...]) -> Column:
-        weighted = sum(value * weight for value, weight in zip(values, weights))
-        # Ten is -1 modulo 11, so this is 11 less the remainder, with 10 and 11 written as 0.
-        return values[len(weights)] != weighted * 10 % 11 % 10
-
+def tax_id_verdict(column: str) -> Column:
+    """Judge a column of digits: missing, wrong_length, same_digits, bad_check_digit or valid."""
+    digits = F.col(column)
+    checks_hold = _check_holds(column, FIRST_CHECK_WEIGHTS) & _check_holds(
+        column, SECOND_CHECK_WEIGHTS
+    )
     return first_label(
         {
             "missing": digits.isNull() | (digits == ""),
             "wrong_length": ~has_tax_id_length(digits),
             "same_digits": digits == F.repeat(digits.substr(1, 1), TAX_ID_LENGTH),
-            "bad_check_digit": check_fails(FIRST_CHECK_WEIGHTS) | check_fails(SECOND_CHECK_WEIGHTS),
+            "bad_check_digit": ~checks_hold,
         },
         otherwise="valid",
     )
 
 
-def is_valid_tax_id(digits: ColumnOrName) -> Column:
-    """Whether a string of digits is a tax id with the right check digits. Never null."""
-    return tax_id_verdict(digits) == "valid"
+def is_valid_tax_id(column: str) -> Column:
+    """Whether a column of digits holds a tax id with the right check digits. Never null."""
+    return tax_id_verdict(column) == "valid"
+
+
+def _check_holds(column: str, weights: tuple[int, ...]) -> Column:
+    """Whether the digit after the weighted ones is 11 less their remainder, 10 and 11 being 0."""
+    values = [f"(ascii(substr(`{column}`, {at + 1}, 1)) - 48)" for at in range(len(weights) + 1)]
+    weighted = " + ".join(f"{weight} * {value}" for weight, value in zip(weights, values))
+    return F.expr(f"{values[-1]} = pmod(-({weighted}), 11) % 10")

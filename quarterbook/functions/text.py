@@ -8,11 +8,19 @@ from collections.abc import Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from quarterbook.errors import InvalidArgumentError
+
 ColumnOrName = Column | str
 
 LATIN_1 = "ISO-8859-1"
 
-_SPACE = r"\p{IsWhite_Space}"
+# The characters that have Unicode's White_Space property.
+WHITE_SPACE = (
+    "\t\n\v\f\r \x85\xa0\u1680"
+    "\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a"
+    "\u2028\u2029\u202f\u205f\u3000"
+)
+
 _LATIN_1_WITH_ACCENTS = r"\A[\x00-\x7F]*+[\x80-\xFF][\x00-\xFF]*+\z"
 
 
@@ -33,7 +41,7 @@ def is_blank(text: ColumnOrName) -> Column:
 
 def strip_white_space(text: ColumnOrName) -> Column:
     """The text without outer Unicode white space, tabs and no-break spaces included."""
-    return F.regexp_replace(text, rf"\A{_SPACE}++|(?<!{_SPACE}){_SPACE}++\z", "")
+    return F.btrim(text, F.lit(WHITE_SPACE))
 
 
 def digits_only(text: ColumnOrName) -> Column:
@@ -61,9 +69,12 @@ def two_letter_state(text: ColumnOrName) -> Column:
 
 def contains_any(text: ColumnOrName, keywords: Sequence[str]) -> Column:
     """Whether a keyword occurs in the text. ASCII case is ignored, accents are not."""
-    if not keywords:
-        return F.lit(False)
-    pattern = "(?i)" + "|".join(re.escape(keyword) for keyword in keywords)
+    if not all(keywords) or not keywords:
+        raise InvalidArgumentError("Give at least one keyword, and no empty one.")
+    # Testing the initials as one class first halves the time of trying each word at each place.
+    initials = "".join(re.escape(keyword[0]) for keyword in keywords)
+    rests = "|".join(f"{re.escape(keyword[1:])}(?<={re.escape(keyword)})" for keyword in keywords)
+    pattern = f"(?i)[{initials}](?:{rests})"
     return F.coalesce(as_column(text).rlike(pattern), F.lit(False))
 
 

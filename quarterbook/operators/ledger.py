@@ -17,7 +17,7 @@ from quarterbook.functions.periods import file_period, is_calendar_quarter, peri
 from quarterbook.functions.text import ColumnOrName, blank_to_null, contains_any, first_label
 from quarterbook.operators.relational import best_of, lookup_join
 from quarterbook.schemas import PERIOD
-from quarterbook.sources.ledger_files import missing_headers
+from quarterbook.sources.ledger_files import missing_headers, with_amounts
 
 # The words that mark an account as a medical expense.
 EXPENSE_KEYWORDS = ("EVENTOS", "SINISTROS", "ASSISTENC")
@@ -38,11 +38,6 @@ def is_expense(
     return contains_any(description, keywords)
 
 
-def line_digest() -> Column:
-    """The SHA-256 of a line's content, in hex. Null and the empty string differ."""
-    return F.sha2(F.to_json(F.array(*LINE_CONTENT)), 256)
-
-
 def first_deliveries(archives: DataFrame) -> DataFrame:
     """Per archive name, the earliest ``delivery_id`` and the number of ``deliveries``.
 
@@ -56,9 +51,10 @@ def first_deliveries(archives: DataFrame) -> DataFrame:
 
 def landed_records(lines: DataFrame) -> DataFrame:
     """Give already split ledger lines the columns of records read from raw files."""
-    return lines.withColumn("amount", brazilian_amount("closing_amount")).withColumns(
+    return lines.withColumns(
         {
-            "is_malformed": is_malformed("closing_amount", "amount"),
+            "amount_text": F.col("closing_amount"),
+            "is_number": F.lit(False),
             "defect": F.lit(None).cast("string"),
             "is_data": F.lit(True),
         }
@@ -68,12 +64,16 @@ def landed_records(lines: DataFrame) -> DataFrame:
 def tally_files(
     records: DataFrame, keywords: Sequence[str] = EXPENSE_KEYWORDS, extra: Sequence[Column] = ()
 ) -> DataFrame:
-    """Reduce parsed records to counts and the expense ``amount`` per file and trimmed reg_id."""
+    """Reduce records to counts and the expense ``amount`` per file and trimmed reg_id.
+
+    Lines that are not expenses are only counted, under a null reg_id, and never parsed.
+    """
     expense = F.col("is_expense")
     return (
-        records.withColumns(
-            {"is_expense": is_expense(keywords=keywords), "reg_id": blank_to_null("reg_id")}
-        )
+        records.withColumn("is_expense", is_expense(keywords=keywords))
+        .withColumns({name: F.when(expense, F.col(name)) for name in ("reg_id", "amount_text")})
+        .withColumn("reg_id", blank_to_null("reg_id"))
+        .transform(with_amounts)
         .groupBy(*_file_identity(records), "defect", "reg_id")
         .agg(
             F.count_if("is_data").alias("data_rows"),
@@ -110,7 +110,7 @@ def judge_files(tally: DataFrame) -> DataFrame:
 
 
 def accepted_tally(tally: DataFrame, files: DataFrame) -> DataFrame:
-    """The part of a tally that comes from files which ``judge_files`` accepted."""
+    """The part of a tally that is left without the files that ``judge_files`` rejected."""
     identity = _file_identity(tally)
     rejected = files.where(F.col("outcome") != ACCEPTED).select(*identity)
     return lookup_join(tally, rejected, identity, "left_anti")

@@ -148,9 +148,10 @@ def changed_filings(stored: DataFrame, incoming: DataFrame) -> DataFrame:
 
 def replace_filings(stored: DataFrame, incoming: DataFrame, filings: DataFrame) -> DataFrame:
     """The stored facts, with all rows of the given filings taken from ``incoming`` instead."""
-    key = list(FILING_KEY)
-    kept = lookup_join(stored, filings, key, "left_anti")
-    return kept.unionByName(lookup_join(incoming, filings, key, "left_semi"))
+    both = union_tagged("side", {"stored": stored, "incoming": incoming})
+    marked = lookup_join(both, filings.withColumn("winner", F.lit("incoming")), FILING_KEY)
+    wins = F.col("side") == F.coalesce("winner", F.lit("stored"))
+    return marked.where(wins).drop("side", "winner")
 
 
 def restatement_report(before: DataFrame, after: DataFrame, incoming: DataFrame) -> DataFrame:

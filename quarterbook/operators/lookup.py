@@ -27,9 +27,9 @@ def provider_history(expenses: DataFrame, tax_id: str) -> DataFrame:
 
 def requested_details(requests: DataFrame, providers: DataFrame) -> DataFrame:
     """One row per request, with the provider's record if it ``is_found``."""
+    typed = requests.select("request_id", digits_only("tax_id").alias("tax_id"))
     return (
-        requests.select("request_id", digits_only("tax_id").alias("tax_id"))
-        .join(providers.withColumn("is_found", F.lit(True)), "tax_id", "left")
+        lookup_join(typed, providers.withColumn("is_found", F.lit(True)), "tax_id")
         .select("request_id", *PROVIDER_COLUMNS, "is_found")
         .fillna({"is_found": False})
     )

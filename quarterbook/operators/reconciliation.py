@@ -8,7 +8,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quarterbook.functions.amounts import sum_or_zero
+from quarterbook.functions.amounts import brazilian_amount, sum_or_zero
 from quarterbook.functions.periods import period_key
 from quarterbook.operators import ledger
 from quarterbook.operators.accounts import filed_lines
@@ -24,7 +24,7 @@ STAGES = ("ledger", "expense_lines", "accepted_lines", "totals", "registered", "
 
 def stage_counts(lines: DataFrame, entries: DataFrame) -> DataFrame:
     """The rows and money left after each stage from ledger to facts, from one ledger pass."""
-    all_amounts = F.sum("amount").alias("ledger_amount")
+    all_amounts = F.sum(brazilian_amount("closing_amount")).alias("ledger_amount")
     tally = materialize(ledger.tally_files(ledger.landed_records(lines), extra=[all_amounts]))
     accepted = ledger.accepted_tally(tally, ledger.judge_files(tally))
     companies = company_per_registration(entries).withColumn("is_registered", F.lit(True))
@@ -65,8 +65,11 @@ def _stage_rows(rows: DataFrame, stages: dict[str, tuple[Column, Column]]) -> Da
 def branch_overlap(staged: DataFrame) -> DataFrame:
     """How many staged rows, and how much money, reach the summary, the facts, both or neither."""
     loads = reduce(operator.and_, (value.isNotNull() for value in fact_values().values()))
-    routed = judge_expenses(staged).select(
-        (F.col("outcome") == KEPT).alias("in_summary"), loads.alias("in_facts"), "clean_amount"
+    routed = (
+        judge_expenses(staged)
+        .select((F.col("outcome") == KEPT).alias("in_summary"), loads.alias("in_facts"), "clean_amount")
+        .groupBy("in_summary", "in_facts")
+        .agg(F.count("*").alias("rows"), F.sum("clean_amount").alias("amount"))
     )
     in_summary, in_facts = F.col("in_summary"), F.col("in_facts")
     destinations = {
@@ -79,8 +82,8 @@ def branch_overlap(staged: DataFrame) -> DataFrame:
         rows_of(
             {
                 "destination": name,
-                "row_count": F.count_if(goes_there),
-                "amount": sum_or_zero(F.when(goes_there, F.col("clean_amount"))),
+                "row_count": F.zeroifnull(F.sum(F.when(goes_there, F.col("rows")))),
+                "amount": sum_or_zero(F.when(goes_there, F.col("amount"))),
             }
             for name, goes_there in destinations.items()
         )
@@ -106,34 +109,50 @@ def filers_without_entry(lines: DataFrame, entries: DataFrame) -> DataFrame:
 def resent_files(lines: DataFrame) -> DataFrame:
     """Files with the same lines, in any order, as a file that arrived before them.
 
-    A file's fingerprint is the sum of its lines' SHA-256 digests, taken as four numbers. Sums
-    ignore order, count repeats and add up task by task, so no line is ever shuffled and no two
-    files are compared directly.
+    Fingerprints single out the suspects, and only their lines are shuffled, to be compared
+    exactly with those of their presumed original.
     """
-    words = [
-        F.conv(F.substring("digest", start, 16), 16, -10).cast("decimal(20,0)")
-        for start in (1, 17, 33, 49)
-    ]
+    suspects = _lookalike_files(lines)
+    contents = materialize(
+        lookup_join(lines, suspects, "source_file", "inner")
+        .groupBy(*suspects.columns, F.struct(*ledger.LINE_CONTENT).alias("line"))
+        .count()
+    )
+    is_original = F.col("source_file") == F.col("original_file")
+    same_line = ["original_file", "line", "count"]
+    originals = contents.where(is_original).select(*same_line, F.lit(True).alias("found"))
+    return (
+        lookup_join(contents.where(~is_original), originals, same_line)
+        .groupBy(*suspects.columns)
+        .agg(F.bool_and(F.col("found").isNotNull()).alias("is_copy"))
+        .where("is_copy")
+        .drop("is_copy")
+    )
+
+
+def _lookalike_files(lines: DataFrame) -> DataFrame:
+    """The files that share their size and fingerprint with another, and the earliest of those.
+
+    A fingerprint is the sum of the lines' hashes, which ignores order and adds up task by task.
+    """
+    # The hash skips nulls, so where they stand has to be hashed as well.
+    line_hash = F.xxhash64(*ledger.LINE_CONTENT, *map(F.isnull, ledger.LINE_CONTENT))
     files = materialize(
-        lines.withColumn("digest", ledger.line_digest())
-        .groupBy("source_file")
-        .agg(
-            F.concat_ws(":", F.count("*"), *map(F.sum, words)).alias("fingerprint"),
+        lines.groupBy("source_file").agg(
+            F.sum(line_hash.cast("decimal(20,0)")).alias("fingerprint"),
             F.count("*").alias("line_count"),
             F.min("received_at").alias("received_at"),
         )
     )
+    alike = ["fingerprint", "line_count"]
     earliest = best_of(["source_file"], order=["received_at", "source_file"])["source_file"]
     originals = (
-        files.groupBy("fingerprint")
+        files.groupBy(*alike)
         .agg(earliest.alias("original_file"), F.count("*").alias("copies"))
         .where(F.col("copies") > 1)
     )
-    return (
-        lookup_join(files, originals, "fingerprint", "inner")
-        .where(F.col("source_file") != F.col("original_file"))
-        .select("source_file", "original_file", "line_count")
-    )
+    paired = lookup_join(files, originals, alike, "inner")
+    return paired.select("source_file", "original_file", "line_count")
 
 
 def name_conflicts(expenses: DataFrame, providers: DataFrame) -> DataFrame:

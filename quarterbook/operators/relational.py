@@ -8,8 +8,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quarterbook.functions.text import ColumnOrName, as_column
+from quarterbook.session import materialize
 
-BROADCAST_LIMIT_BYTES = 32 << 20
+BROADCAST_LIMIT_BYTES = 64 << 20
+
+# A key with this share of the rows is hot. The sketch that finds them keeps 1 / share keys.
+HOT_KEY_SHARE = 0.002
 
 
 def keep_best(rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName]) -> DataFrame:
@@ -29,25 +33,33 @@ def best_of(columns: Sequence[ColumnOrName], order: Sequence[ColumnOrName]) -> C
 
 
 def lookup_join(
-    rows: DataFrame, lookup: DataFrame, on: str | list[str], how: str = "left"
+    rows: DataFrame, lookup: DataFrame, on: str | Sequence[str], how: str = "left"
 ) -> DataFrame:
-    """Join rows whose key may be skewed to a lookup table that was aggregated by that key.
-
-    Spark broadcasts the lookup if it measures small. If not, adaptive execution splits the hot
-    keys of ``rows`` over many tasks, but only where both sides come straight from a shuffle. An
-    aggregate does not, because the join reuses its partitioning; the rebalance undoes that.
-    """
-    return rows.join(lookup.hint("rebalance"), on, how)
-
-
-def broadcast_if_small(rows: DataFrame, limit_bytes: int = BROADCAST_LIMIT_BYTES) -> DataFrame:
-    """Measure a join side, and mark it for broadcast if it is small, else for a shuffled join.
+    """Join ``rows``, whose key may be skewed, to a lookup table that has few rows per key.
 
-    Meant for joins with an exploded table, which Spark takes to be no larger than its input and
-    might otherwise choose to broadcast.
+    The lookup is computed and measured first, because Spark's estimates of aggregated, filtered
+    or exploded tables are far off. A small one is broadcast, so that ``rows`` are not shuffled at
+    all. Otherwise the hot keys are salted. ``how`` is inner, left, left_semi or left_anti.
     """
-    size = rows.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0
-    return F.broadcast(rows) if size <= limit_bytes else rows.hint("rebalance").hint("merge")
+    keys = [on] if isinstance(on, str) else list(on)
+    lookup = materialize(lookup)
+    row_bytes = F.octet_length(F.to_json(F.struct("*"), {"ignoreNullFields": "false"}))
+    if (lookup.agg(F.sum(row_bytes)).first()[0] or 0) <= BROADCAST_LIMIT_BYTES:
+        return rows.join(F.broadcast(lookup), keys, how)
+    return _salted_join(rows, lookup, keys, how)
+
+
+def _salted_join(rows: DataFrame, lookup: DataFrame, keys: list[str], how: str) -> DataFrame:
+    """A shuffled join that spreads each hot key over all tasks, with a copy of its lookup rows."""
+    key_hash = F.xxhash64(*keys)
+    hot_keys = rows.select(key_hash.alias("key")).freqItems(["key"], HOT_KEY_SHARE).first()[0]
+    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    spread = F.when(key_hash.isin(hot_keys), tasks).otherwise(1)
+    # The input partition separates even identical rows and, unlike a random salt, is the same
+    # when a task is run again.
+    salted = rows.withColumn("_salt", F.spark_partition_id() % spread)
+    copies = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), spread - 1)))
+    return salted.join(copies.hint("merge"), [*keys, "_salt"], how).drop("_salt")
 
 
 def with_computed_once(rows: DataFrame, columns: Mapping[str, Column]) -> DataFrame:
@@ -56,10 +68,12 @@ def with_computed_once(rows: DataFrame, columns: Mapping[str, Column]) -> DataFr
     Spark moves a filter below a projection by pasting the projected expressions into it, once
     per mention. It cannot move one below a generator, so the columns come from a one-row one.
     """
-    computed = F.explode(F.array(F.struct(*(value.alias(name) for name, value in columns.items()))))
-    with_struct = rows.select("*", computed.alias("_computed"))
-    return with_struct.withColumns({name: F.col("_computed")[name] for name in columns}).drop(
-        "_computed"
+    values = F.struct(*(value.alias(name) for name, value in columns.items()))
+    return (
+        rows.withColumn("_once", values)
+        .withColumn("_once", F.explode(F.array("_once")))
+        .withColumns({name: F.col(f"_once.{name}") for name in columns})
+        .drop("_once")
     )
 
 

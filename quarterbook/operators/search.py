@@ -12,8 +12,9 @@ from pyspark.sql import functions as F
 from quarterbook.errors import InvalidArgumentError
 from quarterbook.functions.text import strip_white_space
 from quarterbook.operators.ranking import with_row_numbers
-from quarterbook.operators.relational import broadcast_if_small, lookup_join
+from quarterbook.operators.relational import lookup_join
 from quarterbook.schemas import ACTIVE, CANCELLED, PROVIDER_COLUMNS
+from quarterbook.session import materialize
 
 DEFAULT_PAGE_SIZE = 10
 MAX_PAGE_SIZE = 100
@@ -22,6 +23,7 @@ DIRECTORY_ORDER = ("legal_name", "tax_id")
 
 _SEARCH = ["needle", "wanted_status"]
 _GRAM_LENGTH = 3
+_FEW_GRAMS = 300
 
 
 def search_providers(
@@ -66,10 +68,11 @@ def match_counts(requests: DataFrame, providers: DataFrame) -> DataFrame:
 def requested_pages(requests: DataFrame, providers: DataFrame) -> DataFrame:
     """The providers on the page that each valid request asks for."""
     searches = _searches(requests)
-    numbered = with_row_numbers(_matches(searches, providers), _SEARCH, DIRECTORY_ORDER, "match_no")
+    matches = materialize(_matches(searches, providers))
+    numbered = with_row_numbers(matches, _SEARCH, DIRECTORY_ORDER, "match_no")
     last = F.col("page_no").cast("bigint") * F.col("page_size")
     places = (
-        lookup_join(searches.where("is_valid"), _match_totals(numbered), _SEARCH, "inner")
+        lookup_join(searches.where("is_valid"), _match_totals(matches), _SEARCH, "inner")
         .withColumn("match_no", F.explode(F.sequence(last - F.col("page_size") + 1, last)))
         .select("request_id", *_SEARCH, "match_no", "total_matches")
     )
@@ -111,21 +114,27 @@ def _matches(searches: DataFrame, providers: DataFrame) -> DataFrame:
     the whole text is tested on those pairs alone.
     """
     distinct = searches.where("is_valid").select(*_SEARCH).distinct()
-    keyed = distinct.withColumn("gram", F.substring("needle", 1, _GRAM_LENGTH))
-    text = F.concat(F.lower("tax_id"), F.lower("legal_name"))
-    substrings = [
-        F.regexp_extract_all(text, F.lit(f"(?s)(?=(.{{{length}}}))."), 1)
-        for length in range(1, _GRAM_LENGTH + 1)
-    ]
-    grams = F.array_distinct(F.concat(F.array(F.lit("")), *substrings))
+    keyed = materialize(distinct.withColumn("gram", F.substring("needle", 1, _GRAM_LENGTH)))
+    candidates = providers.withColumn("text", F.concat(F.lower("tax_id"), F.lower("legal_name")))
     has_status = (F.col("wanted_status") == "") | (F.col("wanted_status") == F.col("status"))
     return (
-        providers.withColumn("gram", F.explode(grams))
-        .join(broadcast_if_small(keyed), "gram")
+        lookup_join(candidates.withColumn("gram", F.explode(_grams(keyed))), keyed, "gram", "inner")
         .where(has_status & _mentions(F.col("needle")))
         .select(*_SEARCH, *PROVIDER_COLUMNS)
     )
 
 
+def _grams(searches: DataFrame) -> Column:
+    """The short substrings of ``text``: only those that open a search if they are few, else all."""
+    wanted = [row["gram"] for row in searches.select("gram").distinct().take(_FEW_GRAMS + 1)]
+    if 0 < len(wanted) <= _FEW_GRAMS:
+        return F.filter(F.lit(wanted), lambda gram: F.col("text").contains(gram))
+    substrings = (
+        F.regexp_extract_all("text", F.lit(f"(?s)(?=(.{{{length}}}))."), 1)
+        for length in range(1, _GRAM_LENGTH + 1)
+    )
+    return F.array_distinct(F.concat(F.array(F.lit("")), *substrings))
+
+
 def _match_totals(matches: DataFrame) -> DataFrame:
     return matches.groupBy(*_SEARCH).agg(F.count("*").alias("total_matches"))

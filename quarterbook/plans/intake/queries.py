@@ -44,7 +44,7 @@ def read_ledger_workbooks(spark: SparkSession, data_dir: str) -> DataFrame:
 def ledger_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every loose file, whether it is used or why not, and its row counts."""
     records = ledger_files.read_ledger_contents(_loose_files(spark, data_dir))
-    files = ledger.judge_files(ledger.tally_files(ledger_files.with_amounts(records)))
+    files = ledger.judge_files(ledger.tally_files(records))
     return files.withColumnRenamed("source_file", "file_path")
 
 

@@ -9,6 +9,7 @@ from quarterbook.jobs import loads, refresh, stages
 from quarterbook.operators.ledger import landed_records
 from quarterbook.operators.loading import FACT_COLUMNS
 from quarterbook.operators.registry import clean_entries
+from quarterbook.operators.relational import lookup_join
 from quarterbook.operators.validation import consolidate
 from quarterbook.schemas import (
     EXPENSES,
@@ -70,7 +71,7 @@ def refresh_from_archives(spark: SparkSession, data_dir: str) -> DataFrame:
     refresh.refresh_warehouse(store, archives, files, work_folder(spark, "refresh"))
     published = store.snapshot()
     providers = published.read(PROVIDERS).select("tax_id", "state_code", "status")
-    facts = published.read(EXPENSES).join(providers, "tax_id")
+    facts = lookup_join(published.read(EXPENSES), providers, "tax_id", "inner")
     return facts.select("reg_id", *PERIOD, "tax_id", "legal_name", "amount", "state_code", "status")
 
 

@@ -13,7 +13,7 @@ from quarterbook.functions.amounts import brazilian_amount
 from quarterbook.functions.periods import in_periods
 from quarterbook.operators.accounts import dated_lines
 from quarterbook.operators.facts import periods_of
-from quarterbook.operators.ledger import LINE_CONTENT, is_expense, line_digest
+from quarterbook.operators.ledger import LINE_CONTENT, is_expense
 from quarterbook.schemas import PERIOD, Table
 from quarterbook.session import materialize, run_together
 from quarterbook.sources.store import Draft, TableStore
@@ -40,13 +40,14 @@ def add_new_lines(lines: DataFrame, store: TableStore) -> None:
 
 def _apply(lines: DataFrame, draft: Draft) -> None:
     periods = periods_of(dated_lines(lines.select("source_file").distinct()))
-    known = draft.read(DISTINCT_LINES).where(in_periods(periods))
+    stored = draft.read(DISTINCT_LINES).where(in_periods(periods))
+    known = stored.select(*PERIOD, "digest", F.lit(True).alias("known"))
     different = materialize(
         dated_lines(lines)
         .groupBy(*PERIOD, *LINE_CONTENT)
         .agg(F.count("*").alias("received_lines"))
-        .withColumn("digest", F.unhex(line_digest()))
-        .join(known.select(*PERIOD, "digest", F.lit(True).alias("known")), [*PERIOD, "digest"], "left")
+        .withColumn("digest", F.unhex(F.sha2(F.to_json(F.array(*LINE_CONTENT)), 256)))
+        .join(known, [*PERIOD, "digest"], "left")
     )
     is_new = F.col("known").isNull()
     new_expense = F.when(is_new & is_expense(), brazilian_amount("closing_amount"))

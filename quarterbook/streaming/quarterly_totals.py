@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quarterbook.operators import ledger
+from quarterbook.operators.relational import lookup_join
 from quarterbook.schemas import PERIOD, Table
 from quarterbook.session import materialize
 from quarterbook.sources.store import Draft, Snapshot, TableStore
@@ -39,16 +40,11 @@ def current_totals(snapshot: Snapshot) -> DataFrame:
 def _apply(lines: DataFrame, draft: Draft) -> None:
     tally = materialize(ledger.tally_files(ledger.landed_records(lines)))
     bad_files = ledger.judge_files(tally).where(F.col("outcome") != ledger.ACCEPTED)
-    newly_bad = draft.append(REJECTED_FILES, _not_rejected(bad_files, draft))
-    withdrawn = (
-        draft.read(CONTRIBUTIONS)
-        .join(newly_bad, "source_file", "left_semi")
-        .withColumns({"line_count": -F.col("line_count"), "amount": -F.col("amount")})
-    )
-    arrived = ledger.filer_expenses(tally).withColumnRenamed("expense_rows", "line_count")
-    added = draft.append(CONTRIBUTIONS, _not_rejected(arrived, draft))
-    accumulate(draft, TOTALS, added.unionByName(withdrawn))
-
-
-def _not_rejected(rows: DataFrame, draft: Draft) -> DataFrame:
-    return rows.join(draft.read(REJECTED_FILES), "source_file", "left_anti")
+    known_bad = draft.read(REJECTED_FILES)
+    newly_bad = draft.append(REJECTED_FILES, bad_files.join(known_bad, "source_file", "left_anti"))
+
+    withdrawn = lookup_join(draft.read(CONTRIBUTIONS), newly_bad, "source_file", "left_semi")
+    debits = withdrawn.withColumns({name: -F.col(name) for name in ("line_count", "amount")})
+    arrived = ledger.filer_expenses(ledger.accepted_tally(tally, draft.read(REJECTED_FILES)))
+    credits = draft.append(CONTRIBUTIONS, arrived.withColumnRenamed("expense_rows", "line_count"))
+    accumulate(draft, TOTALS, credits.unionByName(debits))

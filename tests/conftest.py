@@ -6,6 +6,7 @@ import os
 
 import pytest
 
+from quarterbook.operators import relational
 from quarterbook.session import CHECKPOINT_DIR, build_session
 from quarterbook.sources.store import TableStore
 from tests.odd_tables import write_odd_tables
@@ -15,6 +16,7 @@ from tests.odd_tables import write_odd_tables
 def spark(tmp_path_factory):
     settings = {
         "spark.sql.shuffle.partitions": "8",
+        "spark.driver.memory": "4g",
         CHECKPOINT_DIR: str(tmp_path_factory.mktemp("checkpoints")),
     }
     session = build_session("local[*]", settings)
@@ -66,8 +68,9 @@ def configure(spark):
 
 
 @pytest.fixture
-def as_if_large(configure):
+def as_if_large(configure, monkeypatch):
     """Make small inputs take the paths of large ones: no broadcasts, and many small partitions."""
+    monkeypatch.setattr(relational, "BROADCAST_LIMIT_BYTES", 0)
     configure(
         {
             "spark.sql.autoBroadcastJoinThreshold": "-1",

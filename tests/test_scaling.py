@@ -10,9 +10,10 @@ from pyspark.sql import functions as F
 from quarterbook.cli import ready_made_queries
 from quarterbook.functions.periods import in_periods
 from quarterbook.jobs.refresh import publish_tables
+from quarterbook.operators import search
 from quarterbook.operators.lookup import provider_history
 from quarterbook.operators.ranking import with_running_sums
-from quarterbook.operators.relational import broadcast_if_small, keep_best, lookup_join
+from quarterbook.operators.relational import keep_best, lookup_join
 from quarterbook.schemas import EXPENSES
 from tests.builders import facts, frame
 from tests.compare import assert_matches_sql, assert_rows
@@ -71,24 +72,30 @@ def test_running_sums_continue_across_slices(spark, as_if_large, groups):
     assert_rows(summed, expected)
 
 
-def test_a_hot_key_is_split_in_a_lookup_join(spark, as_if_large, configure, plan_of):
-    configure(
-        {
-            "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
-            "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
-        }
-    )
+def test_a_hot_key_is_spread_over_tasks_in_a_lookup_join(spark, as_if_large, plan_of):
     key = F.when(F.col("id") % 4 > 0, 0).otherwise(F.col("id")).alias("key")
-    rows = spark.range(0, 40_000, 1, 4).select(key, F.xxhash64("id").alias("payload"))
+    rows = spark.range(0, 40_000, 1, 16).select(key)
     joined = lookup_join(rows, rows.groupBy("key").count(), "key")
-    assert len(joined.collect()) == 40_000
-    assert "skew=true" in plan_of(joined)
+    per_task = [row[1] for row in joined.groupBy(F.spark_partition_id()).agg(F.count("count")).collect()]
+    assert "Broadcast" not in plan_of(joined)
+    assert sum(per_task) == 40_000 and max(per_task) < 15_000
 
 
-def test_only_a_side_that_measures_small_is_broadcast(spark, plan_of):
-    rows, side = spark.range(10), spark.range(1000)
-    assert "BroadcastHashJoin" in plan_of(rows.join(broadcast_if_small(side), "id"))
-    assert "Broadcast" not in plan_of(rows.join(broadcast_if_small(side, limit_bytes=100), "id"))
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
+def test_salting_does_not_change_a_join(spark, as_if_large, how):
+    rows = frame(spark, "key int", [(key,) for key in [1] * 50 + [2, 3, None, None]]).repartition(4)
+    lookup = frame(spark, "key int, value string", [(1, "a"), (1, "b"), (2, "c"), (None, "d")])
+    assert_rows(lookup_join(rows, lookup, "key", how), rows.join(lookup, "key", how).collect())
+
+
+def test_a_lookup_that_measures_small_spares_the_rows_a_shuffle(spark, plan_of):
+    lookup = spark.range(5_000_000).where("id < 3")
+    assert "hashpartitioning" not in plan_of(lookup_join(spark.range(10**12), lookup, "id"))
+
+
+def test_a_large_batch_of_searches_finds_the_same_matches(spark, odd_dir, monkeypatch):
+    monkeypatch.setattr(search, "_FEW_GRAMS", 1)
+    assert_matches_sql(QUERIES["search_match_counts"](spark, odd_dir), "search_match_counts", odd_dir)
 
 
 def test_the_best_row_is_lowest_as_text_with_nulls_last(spark):
