@@ -23,7 +23,9 @@ from quarterbook.operators import lookup, reports, search
 from quarterbook.operators.ledger import EXPENSE_KEYWORDS
 from quarterbook.schemas import ACTIVE, CANCELLED, EXPENSES, PROVIDERS, UNKNOWN
 from quarterbook.session import build_session
+from quarterbook.sources.downloads import scan_archives, scan_registry_files, watch_archives
 from quarterbook.sources.store import Snapshot, TableStore
+from quarterbook.streaming import archive_intake
 
 SHOWN_ROWS = 100
 
@@ -40,6 +42,7 @@ _ARGUMENTS = {
     "earlier": "output folder of an earlier run",
     "out": "new folder for this run's files and reports",
     "warehouse": "folder of the warehouse",
+    "store": "folder of a table store, such as the warehouse",
     "tax_id": "the provider's tax id, with or without punctuation",
     "data_dir": "folder with one <table>.parquet per input table",
 }
@@ -76,14 +79,12 @@ def ready_made_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
 
 def _batch(spark: SparkSession, options: Namespace) -> None:
     """Run all three batch stages."""
-    archives, registry_files = intake.scan_downloads(spark, options.downloads)
-    stages.run_all_stages(archives, registry_files, options.out, options.keywords)
+    stages.run_all_stages(*_downloads(spark, options), options.out, options.keywords)
 
 
 def _totals(spark: SparkSession, options: Namespace) -> None:
     """Run the first stage alone: archives to quarterly totals."""
-    archives, _ = intake.scan_downloads(spark, options.downloads)
-    stages.run_totals(archives, options.out, options.keywords)
+    stages.run_totals(scan_archives(spark, options.downloads), options.out, options.keywords)
 
 
 def _consolidate(spark: SparkSession, options: Namespace) -> None:
@@ -100,7 +101,7 @@ def _summarize(spark: SparkSession, options: Namespace) -> None:
 
 def _import(spark: SparkSession, options: Namespace) -> None:
     """Publish an earlier run's stage files to the warehouse."""
-    _, registry_files = intake.scan_downloads(spark, options.downloads)
+    registry_files = scan_registry_files(spark, options.downloads)
     inputs = refresh.ImportInputs.from_stage_files(registry_files, options.earlier)
     _announce(refresh.import_warehouse(TableStore(spark, options.warehouse), inputs))
 
@@ -108,10 +109,23 @@ def _import(spark: SparkSession, options: Namespace) -> None:
 def _refresh(spark: SparkSession, options: Namespace) -> None:
     """Run the batch stages and publish their result to the warehouse."""
     store = TableStore(spark, options.warehouse)
-    downloads = intake.scan_downloads(spark, options.downloads)
+    downloads = _downloads(spark, options)
     _announce(refresh.refresh_warehouse(store, *downloads, options.out, options.keywords))
 
 
+def _ingest(spark: SparkSession, options: Namespace) -> DataFrame:
+    """Land the ledger rows of the archives that are new since the last call."""
+    store = TableStore(spark, options.store)
+    archive_intake.land_new_archives(watch_archives(spark, options.downloads), store)
+    return store.snapshot().read(archive_intake.SEEN_ARCHIVES)
+
+
+def _unused(spark: SparkSession, options: Namespace) -> None:
+    """List a store's folders that its newest versions no longer need. Nothing is deleted."""
+    for path in TableStore(spark, options.store).unused_segments(options.keep):
+        print(path)
+
+
 def _report(spark: SparkSession, options: Namespace) -> DataFrame:
     """Show a headline report on the warehouse."""
     return REPORTS[options.name](_published(spark, options))
@@ -121,7 +135,7 @@ def _search(spark: SparkSession, options: Namespace) -> DataFrame:
     """Show a page of providers, optionally filtered by text and status."""
     providers = _published(spark, options).read(PROVIDERS)
     matches = search.search_providers(providers, options.text, options.status)
-    page = search.page_of_providers(matches, options.page, options.page_size)
+    page = search.page_of_providers(matches, options.page, options.page_size, options.collation)
     return page.withColumn("total_matches", F.lit(matches.count()))
 
 
@@ -143,9 +157,12 @@ def _query(spark: SparkSession, options: Namespace) -> DataFrame:
     return ready_made_queries()[options.name](spark, options.data_dir)
 
 
+def _downloads(spark: SparkSession, options: Namespace) -> tuple[DataFrame, DataFrame]:
+    return scan_archives(spark, options.downloads), scan_registry_files(spark, options.downloads)
+
+
 def _registry(spark: SparkSession, options: Namespace) -> DataFrame:
-    _, registry_files = intake.scan_downloads(spark, options.downloads)
-    return intake.read_registry(registry_files, options.out)
+    return intake.read_registry(scan_registry_files(spark, options.downloads), options.out)
 
 
 def _published(spark: SparkSession, options: Namespace) -> Snapshot:
@@ -183,7 +200,10 @@ def _parser() -> argparse.ArgumentParser:
     add("consolidate", _consolidate, "downloads", "earlier", "out")
     add("summarize", _summarize, "downloads", "earlier", "out")
     add("import", _import, "downloads", "earlier", "warehouse")
+    unused = add("unused", _unused, "store")
+    unused.add_argument("--keep", type=int, default=2, help="versions that must stay readable")
 
+    ingest = add("ingest", _ingest, "downloads", "store")
     report = add("report", _report, "warehouse")
     report.add_argument("name", choices=REPORTS)
     finder = add("search", _search, "warehouse")
@@ -191,10 +211,11 @@ def _parser() -> argparse.ArgumentParser:
     finder.add_argument("--status", choices=(ACTIVE, CANCELLED, UNKNOWN))
     finder.add_argument("--page", type=int, default=1)
     finder.add_argument("--page-size", type=int, default=search.DEFAULT_PAGE_SIZE)
+    finder.add_argument("--collation", default="UTF8_BINARY", help="UNICODE sorts Á beside A")
     provider = add("provider", _provider, "warehouse", "tax_id")
     history = add("history", _history, "warehouse", "tax_id")
     query = add("query", _query, "data_dir")
     query.add_argument("name", choices=ready_made_queries(), metavar="name", help="%(choices)s")
-    for command in (report, finder, provider, history, query):
+    for command in (ingest, report, finder, provider, history, query):
         command.add_argument("--save", metavar="FOLDER", help="write all rows there as Parquet")
     return parser

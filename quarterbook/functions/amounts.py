@@ -50,8 +50,8 @@ def float_ratio(numerator: ColumnOrName, denominator: ColumnOrName) -> Column:
 def rounded_ratio(numerator: ColumnOrName, denominator: ColumnOrName) -> Column:
     """The quotient to two places, half away from zero; null if the denominator is 0.
 
-    Spark cuts a wide decimal quotient to six places, so rounding it would round twice and
-    turn 0.0049996 into 0.01. Taking off the remainder first makes the division exact.
+    Spark cuts a wide decimal quotient to six places, and rounding that again would turn
+    0.0049996 into 0.01. Taking off the remainder first makes the division exact.
     """
     numerator, denominator = as_column(numerator), as_column(denominator)
     step = F.abs(denominator) * 2

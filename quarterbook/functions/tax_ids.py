@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from quarterbook.functions.text import ColumnOrName, as_column, first_label
+from quarterbook.functions.text import ColumnOrName, first_label
 
 TAX_ID_LENGTH = 14
 

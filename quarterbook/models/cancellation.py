@@ -77,7 +77,8 @@ def _examples(expenses: DataFrame, providers: DataFrame) -> DataFrame:
     labelled = (
         with_provider(histories, providers, "category", "state_code", "status")
         .where(F.col("status").isin(ACTIVE, CANCELLED))
-        .withColumns({"is_cancelled": is_cancelled, "label": is_cancelled.cast("double"), **silence})
+        .withColumns({"is_cancelled": is_cancelled, "label": is_cancelled.cast("double")})
+        .withColumns(silence)
     )
     hasher = FeatureHasher(inputCols=["category", "state_code"], outputCol="kind", numFeatures=128)
     measures = ["regularity", "positive_share", "size", "trend", "volatility", *silence, "kind"]

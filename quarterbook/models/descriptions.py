@@ -70,7 +70,8 @@ def _labelled_wordings(lines: DataFrame) -> DataFrame:
     coded = F.count("code")
     mostly_claims = F.count_if(F.col("code").startswith(CLAIMS_ACCOUNT)) * 2 > coded
     return (
-        lines.select(F.trim("description").alias("description"), blank_to_null("account_code").alias("code"))
+        lines.withColumn("description", F.trim("description"))
+        .withColumn("code", blank_to_null("account_code"))
         .where(F.col("description") != "")
         .groupBy("description")
         .agg(coded.alias("coded_lines"), F.when(coded > 0, mostly_claims).alias("is_claim"))

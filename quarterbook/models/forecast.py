@@ -20,6 +20,9 @@ from quarterbook.session import materialize
 # Changes in log run rate beyond this come from mistyped or doubled filings, not from growth.
 LARGEST_REAL_CHANGE = 0.4
 
+# With fewer past changes than this, or none that differ, the forecast stays pro rata.
+MIN_EXAMPLES = 100
+
 
 def backtest_latest_quarter(expenses: DataFrame) -> DataFrame:
     """Forecast the latest quarter from earlier ones alone, beside pro rata and what was filed."""
@@ -28,11 +31,12 @@ def backtest_latest_quarter(expenses: DataFrame) -> DataFrame:
     past = materialize(_examples(totals.where((F.col("index") < target) & (F.col("amount") > 0))))
     training = past.where(F.abs("label") < LARGEST_REAL_CHANGE)
     latest = past.where(F.col("index") == target - 1)
-    if training.where(F.col("label") != 0).isEmpty():
+    examples, spread = training.agg(F.count("*"), F.stddev_pop("label")).first()
+    if examples < MIN_EXAMPLES or spread < 1e-6:
         predicted = latest.withColumn("prediction", F.lit(0.0))
     else:
         regression = LinearRegression(solver="normal", fitIntercept=False, regParam=1e-4)
-        predicted = regression.fit(_with_origin(training)).transform(latest)
+        predicted = regression.fit(training).transform(latest)
 
     pro_rata = F.exp("rate") * (F.col("fiscal_quarter") % 4 + 1)
     actuals = totals.where(F.col("index") == target).select(
@@ -84,16 +88,6 @@ def _examples(totals: DataFrame) -> DataFrame:
     )
 
 
-def _with_origin(training: DataFrame) -> DataFrame:
-    """Add an example of zeros. It cannot move the fit, but Spark refuses a constant label."""
-    width = training.first()["features"].size
-    origin = training.sparkSession.range(1).select(
-        array_to_vector(F.array_repeat(F.lit(0.0), width)).alias("features"),
-        F.lit(0.0).alias("label"),
-    )
-    return training.select("features", "label").unionByName(origin)
-
-
 def _clipped(change: Column) -> Column:
     is_extreme = F.abs(change) > LARGEST_REAL_CHANGE
     return F.when(is_extreme, F.signum(change) * LARGEST_REAL_CHANGE).otherwise(change)

@@ -37,7 +37,7 @@ def segment_providers(expenses: DataFrame, segments: int = 5, seed: int = 7) ->
         for name, (mean, spread) in zip(FEATURES, moments)
     ]
     points = providers.withColumn("features", array_to_vector(F.array(*scaled)))
-    model = KMeans(k=segments, seed=seed, maxIter=60, tol=0.005).fit(points)
+    model = KMeans(k=segments, seed=seed, initSteps=5, maxIter=60, tol=0.005).fit(points)
     clustered = model.transform(points)
     sizes = clustered.groupBy("prediction").agg(F.avg("size_score").alias("size")).take(segments)
     by_size = [row["prediction"] for row in sorted(sizes, key=lambda row: row[::-1])]

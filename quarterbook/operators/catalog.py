@@ -6,13 +6,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quarterbook.errors import InvalidArgumentError, MissingInputError
+from quarterbook.functions.file_types import ARCHIVE_SUFFIXES, DELIMITED_SUFFIXES, has_suffix
 from quarterbook.functions.markup import address_parts, page_links, resolve_address
 from quarterbook.functions.text import first_label
 from quarterbook.operators.ranking import top_k_per_group
 from quarterbook.operators.relational import with_computed_once
 from quarterbook.schemas import ACTIVE, CANCELLED
 from quarterbook.session import materialize
-from quarterbook.sources.formats import ARCHIVE_SUFFIXES, DELIMITED_SUFFIXES, has_suffix
 
 # How the addresses of a portal's folders end, and the names that registry lists are saved under.
 LEDGER_ROOT_SUFFIX = "/demonstracoes_contabeis/"

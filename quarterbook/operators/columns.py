@@ -18,6 +18,12 @@ def require_columns(rows: DataFrame, required: Iterable[str], subject: str) -> N
         raise MissingColumnError(f"Missing from the {subject}: {', '.join(missing)}.")
 
 
+def conform_columns(rows: DataFrame, wanted: Iterable[str]) -> DataFrame:
+    """Just the wanted columns, with null text for those that ``rows`` lack."""
+    absent = F.lit(None).cast("string")
+    return rows.select(*(name if name in rows.columns else absent.alias(name) for name in wanted))
+
+
 def normalize_headers(rows: DataFrame, spellings: Mapping[str, Iterable[str]]) -> DataFrame:
     """Rename columns by their known spellings, ignoring padding and case. The leftmost wins."""
     known = {header.casefold(): name for name, headers in spellings.items() for header in headers}

@@ -10,8 +10,7 @@ from pyspark.sql import functions as F
 
 from quarterbook.functions.tax_ids import is_valid_tax_id
 from quarterbook.operators.relational import lookup_join, rows_of, with_computed_once
-from quarterbook.session import materialize
-from quarterbook.sources.unpacking import ship_with_tasks
+from quarterbook.session import materialize, ship_with_tasks
 
 
 def identity_groups(entries: DataFrame) -> DataFrame:
@@ -84,8 +83,8 @@ def _forms_stars(links: DataFrame) -> bool:
     ends = links.select(
         rows_of({"end": F.col(end), "is_child": end == "node"} for end in ("node", "parent"))
     )
-    degrees = ends.groupBy("end").agg(F.bool_or("is_child").alias("is_child"), F.count("*").alias("n"))
-    return degrees.where(F.col("is_child") & (F.col("n") > 1)).isEmpty()
+    nodes = ends.groupBy("end").agg((F.bool_or("is_child") & (F.count("*") > 1)).alias("tangled"))
+    return nodes.where("tangled").isEmpty()
 
 
 def _collapse_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -15,9 +15,9 @@ from pyspark.sql import functions as F
 from quarterbook.functions.amounts import brazilian_amount, is_malformed, sum_or_zero
 from quarterbook.functions.periods import file_period, is_calendar_quarter, period_key
 from quarterbook.functions.text import ColumnOrName, blank_to_null, contains_any, first_label
+from quarterbook.operators.records import with_amounts
 from quarterbook.operators.relational import best_of, lookup_join
 from quarterbook.schemas import PERIOD
-from quarterbook.sources.ledger_files import missing_headers, with_amounts
 
 # The words that mark an account as a medical expense.
 EXPENSE_KEYWORDS = ("EVENTOS", "SINISTROS", "ASSISTENC")
@@ -49,18 +49,6 @@ def first_deliveries(archives: DataFrame) -> DataFrame:
     )
 
 
-def landed_records(lines: DataFrame) -> DataFrame:
-    """Give already split ledger lines the columns of records read from raw files."""
-    return lines.withColumns(
-        {
-            "amount_text": F.col("closing_amount"),
-            "is_number": F.lit(False),
-            "defect": F.lit(None).cast("string"),
-            "is_data": F.lit(True),
-        }
-    )
-
-
 def tally_files(
     records: DataFrame, keywords: Sequence[str] = EXPENSE_KEYWORDS, extra: Sequence[Column] = ()
 ) -> DataFrame:
@@ -128,22 +116,6 @@ def quarterly_totals(tally: DataFrame) -> DataFrame:
     return by_quarter.agg(sum_or_zero("amount").alias("amount"))
 
 
-def header_layouts(records: DataFrame) -> DataFrame:
-    """The distinct headers of the readable files, and how many files and rows use each."""
-    return (
-        records.where(F.col("header").isNotNull())
-        .groupBy("file_format", "header", "source_file")
-        .agg(F.count_if("is_data").alias("data_rows"))
-        .groupBy("file_format", F.array_join("header", ";").alias("header_names"))
-        .agg(
-            F.count("*").alias("file_count"),
-            F.sum("data_rows").alias("data_rows"),
-            F.min_by(F.array_join(missing_headers(), ";"), "source_file").alias("missing_names"),
-            F.min("source_file").alias("first_path"),
-        )
-    )
-
-
 def typed_expense_lines(lines: DataFrame, keywords: Sequence[str] = EXPENSE_KEYWORDS) -> DataFrame:
     """Each expense line with typed values and its first ``fault``, if any.
 

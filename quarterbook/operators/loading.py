@@ -114,7 +114,8 @@ def merge_providers(current: DataFrame, incoming: DataFrame) -> DataFrame:
     A missing attribute never erases a stored one, and an active provider is never demoted.
     """
     old, new = F.col("old"), F.col("new")
-    status = F.when(new.isNull() | (old["status"] == ACTIVE), old["status"]).otherwise(new["status"])
+    keeps_status = new.isNull() | (old["status"] == ACTIVE)
+    status = F.when(keeps_status, old["status"]).otherwise(new["status"])
     merged = F.struct(
         *(F.coalesce(new[name], old[name]).alias(name) for name in PROVIDER_ATTRIBUTES),
         status.alias("status"),

@@ -11,6 +11,7 @@ from quarterbook.functions.amounts import brazilian_amount, sum_or_zero
 from quarterbook.functions.periods import is_calendar_quarter
 from quarterbook.operators.accounts import dated_lines, filed_lines
 from quarterbook.operators.ledger import EXPENSE_KEYWORDS, is_expense
+from quarterbook.operators.relational import lookup_join
 from quarterbook.schemas import MONEY, PERIOD
 from quarterbook.session import materialize
 
@@ -25,6 +26,7 @@ def keyword_coverage(lines: DataFrame, keywords: Sequence[str] = EXPENSE_KEYWORD
     description, matches = F.col("description"), F.col("matches")
     has_accent = description.contains("Ê") | description.contains("ê")
     would_match = is_expense(F.regexp_replace(description, "[Êê]", "E"), keywords)
+    matched_amount = F.when(matches, brazilian_amount("closing_amount"))
     return (
         lines.withColumn("matches", is_expense(description, keywords))
         .groupBy(F.coalesce(F.trim("account_code"), F.lit("")).alias("account_code"))
@@ -32,7 +34,7 @@ def keyword_coverage(lines: DataFrame, keywords: Sequence[str] = EXPENSE_KEYWORD
             F.count("*").alias("line_count"),
             F.count_if(matches).alias("matched_lines"),
             F.count_if(~matches & has_accent & would_match).alias("accent_missed_lines"),
-            sum_or_zero(F.when(matches, brazilian_amount("closing_amount"))).alias("matched_amount"),
+            sum_or_zero(matched_amount).alias("matched_amount"),
         )
     )
 
@@ -58,12 +60,13 @@ def amount_quantiles(
     )
     columns = (*PERIOD, "percentile_no", "line_count")
     is_exact = F.abs("estimate") < _EXACT_AS_DOUBLE
-    exact = estimates.where(is_exact).select(*columns, F.col("estimate").cast(MONEY).alias("amount"))
+    as_money = F.col("estimate").cast(MONEY).alias("amount")
+    exact = estimates.where(is_exact).select(*columns, as_money)
     blurred = estimates.where(~is_exact)
     if blurred.isEmpty():
         return exact
-    # A file name allows 100,000 periods, which bounds the estimates.
-    found = amounts.withColumn("estimate", as_double).join(F.broadcast(blurred), [*PERIOD, "estimate"])
+    doubled = amounts.withColumn("estimate", as_double)
+    found = lookup_join(doubled, blurred, [*PERIOD, "estimate"], "inner")
     return exact.unionByName(found.groupBy(*columns).agg(F.min("amount").alias("amount")))
 
 

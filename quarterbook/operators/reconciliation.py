@@ -14,6 +14,7 @@ from quarterbook.operators import ledger
 from quarterbook.operators.accounts import filed_lines
 from quarterbook.operators.columns import union_by_name
 from quarterbook.operators.loading import fact_values, is_attributable
+from quarterbook.operators.records import landed_records
 from quarterbook.operators.registry import company_per_registration
 from quarterbook.operators.relational import best_of, lookup_join, rows_of
 from quarterbook.operators.validation import KEPT, judge_expenses
@@ -25,7 +26,7 @@ STAGES = ("ledger", "expense_lines", "accepted_lines", "totals", "registered", "
 def stage_counts(lines: DataFrame, entries: DataFrame) -> DataFrame:
     """The rows and money left after each stage from ledger to facts, from one ledger pass."""
     all_amounts = F.sum(brazilian_amount("closing_amount")).alias("ledger_amount")
-    tally = materialize(ledger.tally_files(ledger.landed_records(lines), extra=[all_amounts]))
+    tally = materialize(ledger.tally_files(landed_records(lines), extra=[all_amounts]))
     accepted = ledger.accepted_tally(tally, ledger.judge_files(tally))
     companies = company_per_registration(entries).withColumn("is_registered", F.lit(True))
     totals = ledger.quarterly_totals(accepted).join(companies, "reg_id", "left")
@@ -67,7 +68,7 @@ def branch_overlap(staged: DataFrame) -> DataFrame:
     loads = reduce(operator.and_, (value.isNotNull() for value in fact_values().values()))
     routed = (
         judge_expenses(staged)
-        .select((F.col("outcome") == KEPT).alias("in_summary"), loads.alias("in_facts"), "clean_amount")
+        .withColumns({"in_summary": F.col("outcome") == KEPT, "in_facts": loads})
         .groupBy("in_summary", "in_facts")
         .agg(F.count("*").alias("rows"), F.sum("clean_amount").alias("amount"))
     )

@@ -20,6 +20,7 @@ from quarterbook.functions.text import (
     repaired_or_null,
     two_letter_state,
 )
+from quarterbook.operators.columns import conform_columns
 from quarterbook.operators.relational import best_of, keep_best
 from quarterbook.schemas import ACTIVE, PROVIDER_ATTRIBUTES, PROVIDER_COLUMNS
 
@@ -66,14 +67,14 @@ def complete_first(*then: ColumnOrName) -> list[ColumnOrName]:
 def company_per_registration(entries: DataFrame) -> DataFrame:
     """The ``tax_id`` and ``legal_name`` that each registration's filings are credited to."""
     registered = entries.where(F.col("reg_id").isNotNull())
-    candidates = registered.select("reg_id", "tax_id", "legal_name", "status")
+    candidates = conform_columns(registered, ["reg_id", "tax_id", "legal_name", "status"])
     return keep_best(candidates, ["reg_id"], active_first("tax_id", "legal_name")).drop("status")
 
 
 def location_per_company(entries: DataFrame) -> DataFrame:
     """Each tax id's registration, state and category, from an entry with a state if possible."""
     details = ("reg_id", "state_code", "category")
-    candidates = entries.where(F.col("tax_id").isNotNull()).select("tax_id", *details, "status")
+    candidates = conform_columns(entries, ["tax_id", *details, "status"]).dropna(subset="tax_id")
     return keep_best(candidates, ["tax_id"], complete_first(*details)).drop("status")
 
 
@@ -86,7 +87,8 @@ def provider_per_company(entries: DataFrame) -> DataFrame:
 
 def category_per_registration(entries: DataFrame) -> DataFrame:
     """The business category of each registration that has one."""
-    candidates = entries.select("reg_id", "category", "status").dropna(subset=["reg_id", "category"])
+    categorised = entries.dropna(subset=["reg_id", "category"])
+    candidates = categorised.select("reg_id", "category", "status")
     return keep_best(candidates, ["reg_id"], active_first("category")).drop("status")
 
 

@@ -19,7 +19,7 @@ from quarterbook.operators.facts import (
 )
 from quarterbook.operators.ranking import top_k, with_running_sums
 from quarterbook.operators.relational import rows_of
-from quarterbook.schemas import MONEY_TOTAL, PERIOD
+from quarterbook.schemas import MONEY_TOTAL
 from quarterbook.session import materialize
 
 

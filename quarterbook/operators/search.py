@@ -25,6 +25,9 @@ _SEARCH = ["needle", "wanted_status"]
 _GRAM_LENGTH = 3
 _FEW_GRAMS = 300
 
+# An offset gathers all the rows before the page in one task, so deeper pages are numbered instead.
+_SHALLOW_ROWS = 10_000
+
 
 def search_providers(
     providers: DataFrame, text: str | None = None, status: str | None = None
@@ -35,12 +38,24 @@ def search_providers(
 
 
 def page_of_providers(
-    matches: DataFrame, page_no: int = 1, page_size: int = DEFAULT_PAGE_SIZE
+    matches: DataFrame,
+    page_no: int = 1,
+    page_size: int = DEFAULT_PAGE_SIZE,
+    collation: str = "UTF8_BINARY",
 ) -> DataFrame:
-    """One page of providers in name order. For deep pages, use ``directory_pages``."""
+    """One page of providers in name order.
+
+    Names sort by code point, unless a ``collation`` such as ``UNICODE`` puts Á beside A.
+    """
     if page_no < 1 or not 1 <= page_size <= MAX_PAGE_SIZE:
         raise InvalidArgumentError(f"Pages count from 1 and hold 1 to {MAX_PAGE_SIZE} providers.")
-    return matches.orderBy(*DIRECTORY_ORDER).offset((page_no - 1) * page_size).limit(page_size)
+    order = [F.collate("legal_name", collation), F.col("tax_id")]
+    skipped = (page_no - 1) * page_size
+    if skipped <= _SHALLOW_ROWS:
+        return matches.orderBy(*order).offset(skipped).limit(page_size)
+    numbered = with_row_numbers(matches, [], order, "entry_no")
+    page = numbered.where(F.col("entry_no").between(skipped + 1, skipped + page_size))
+    return page.orderBy("entry_no").drop("entry_no")
 
 
 def directory_pages(providers: DataFrame, page_size: int = DEFAULT_PAGE_SIZE) -> DataFrame:

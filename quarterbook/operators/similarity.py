@@ -36,7 +36,8 @@ def similar_names(
     name = F.regexp_replace(F.trim(F.upper("legal_name")), " {2,}", " ").alias("name")
     holders = providers.select("tax_id", name)
     # A name's id also says over how many blocks its holders are spread.
-    name_id = F.struct(F.min("tax_id").alias("id"), F.ceil(F.count("*") / block_size).alias("blocks"))
+    blocks = F.ceil(F.count("*") / block_size).alias("blocks")
+    name_id = F.struct(F.min("tax_id").alias("id"), blocks)
     names = materialize(
         holders.groupBy("name").agg(name_id.alias("name_id"), F.count("*").alias("namesakes"))
     )
@@ -75,9 +76,11 @@ def _buckets(names: DataFrame, minimum: Fraction, block_size: int) -> DataFrame:
     entries = materialize(names).withColumns({"bucket": F.lit(""), "place": F.lit(0)})
     settled = []
     for depth in range(1, MAX_DEPTH + 1):
-        next_places = F.sequence(F.col("place") + 1, size - overlap + depth)
-        entries = entries.withColumn("place", F.explode(next_places)).withColumns(
-            {"bucket": F.concat("bucket", F.element_at("grams", F.col("place"))), "depth": F.lit(depth)}
+        next_places = F.sequence(F.col("place") + 1, F.least(size - overlap + depth, size))
+        entries = (
+            entries.withColumn("place", F.explode(next_places))
+            .withColumn("bucket", F.concat("bucket", F.element_at("grams", F.col("place"))))
+            .withColumn("depth", F.lit(depth))
         )
         crowded = materialize(
             entries.groupBy("bucket")
@@ -92,7 +95,6 @@ def _buckets(names: DataFrame, minimum: Fraction, block_size: int) -> DataFrame:
         # A very short name may have no further trigram to share, so it also stays behind.
         settled.append(entries.where(~goes_deeper | (overlap <= depth)))
         entries = entries.where(goes_deeper & (F.col("place") < size)).drop("blocks")
-        overlap = F.greatest(overlap, F.lit(depth + 1))
     return union_by_name(settled)
 
 

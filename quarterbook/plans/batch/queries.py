@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from quarterbook.jobs import stages
 from quarterbook.operators import ledger, registry, validation
 from quarterbook.operators.ledger import EXPENSE_KEYWORDS
+from quarterbook.operators.records import landed_records
 from quarterbook.schemas import (
     LEDGER_ARCHIVES,
     LEDGER_LINES,
@@ -32,22 +33,22 @@ def quarterly_expense_totals(
 ) -> DataFrame:
     """Medical expenses per registration and quarter from the landed ledger, less bad files."""
     out = work_folder(spark, "totals")
-    records = ledger.landed_records(read_table(spark, data_dir, LEDGER_LINES))
-    return write_table(stages.sum_accepted_files(records, out, keywords), f"{out}/totals")
+    records = landed_records(read_table(spark, data_dir, LEDGER_LINES))
+    return write_table(stages.sum_accepted_files(records, out, keywords).totals, f"{out}/totals")
 
 
 def landed_file_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which files of the landed ledger count towards the totals, and their row counts."""
-    records = ledger.landed_records(read_table(spark, data_dir, LEDGER_LINES))
+    records = landed_records(read_table(spark, data_dir, LEDGER_LINES))
     return ledger.judge_files(ledger.tally_files(records))
 
 
 def consolidate_expenses(spark: SparkSession, data_dir: str) -> DataFrame:
     """The landed ledger's quarterly totals with each filer's tax id and name, exported."""
     out = work_folder(spark, "consolidation")
-    records = ledger.landed_records(read_table(spark, data_dir, LEDGER_LINES))
+    records = landed_records(read_table(spark, data_dir, LEDGER_LINES))
     entries = registry.clean_entries(read_table(spark, data_dir, REGISTRY_ROWS))
-    return stages.run_consolidation(stages.sum_accepted_files(records, out), entries, out)
+    return stages.run_consolidation(stages.sum_accepted_files(records, out).totals, entries, out)
 
 
 def validate_and_summarize(spark: SparkSession, data_dir: str) -> DataFrame:

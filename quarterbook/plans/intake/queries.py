@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from quarterbook.jobs import intake
 from quarterbook.operators import ledger
 from quarterbook.operators.columns import union_tagged
+from quarterbook.operators.records import header_layouts, with_amounts
 from quarterbook.operators.registry import clean_entries
 from quarterbook.schemas import LEDGER_ARCHIVES, LEDGER_FILES, REGISTRY_FILES, STAGED_EXPENSES
 from quarterbook.session import materialize, work_folder
@@ -36,7 +37,7 @@ def read_ledger_workbooks(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ledger rows on the first sheet of each workbook, with typed amounts."""
     records = materialize(ledger_files.read_workbook_contents(_loose_files(spark, data_dir)))
     rows = intake.keep_usable_rows(records, work_folder(spark, "workbooks"))
-    return ledger_files.with_amounts(rows).select(
+    return with_amounts(rows).select(
         F.col("source_file").alias("file_path"), "row_no", "reg_id", "description", "amount"
     )
 
@@ -50,7 +51,7 @@ def ledger_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ledger_header_layouts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The header layouts in use, so that a drifting one is noticed before its data is lost."""
-    return ledger.header_layouts(ledger_files.read_ledger_contents(_loose_files(spark, data_dir)))
+    return header_layouts(ledger_files.read_ledger_contents(_loose_files(spark, data_dir)))
 
 
 def read_registry_by_header(spark: SparkSession, data_dir: str) -> DataFrame:

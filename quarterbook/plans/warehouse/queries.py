@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarterbook.jobs import loads, refresh, stages
-from quarterbook.operators.ledger import landed_records
 from quarterbook.operators.loading import FACT_COLUMNS
+from quarterbook.operators.records import landed_records
 from quarterbook.operators.registry import clean_entries
 from quarterbook.operators.relational import lookup_join
 from quarterbook.operators.validation import consolidate
@@ -83,7 +83,7 @@ def guarded_expense_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     store, totals = run_together(
         spark,
         lambda: _warehouse(spark, data_dir, EXPENSES),
-        lambda: stages.sum_accepted_files(records, out),
+        lambda: stages.sum_accepted_files(records, out).totals,
     )
     return loads.replace_facts_if_sound(store, consolidate(totals, entries), out)
 

@@ -29,14 +29,16 @@ class Table:
     """A table's name, columns and physical layout.
 
     ``partition_by`` lets a reader skip folders and ``sort_by`` lets it skip row groups.
-    A table with an ``upsert_key`` can take changed rows without being rewritten.
+    A table with a ``key`` takes changes without being rewritten: a change replaces its key's row
+    or, if the table ``is_additive``, is added to it.
     """
 
     name: str
     ddl: str
     partition_by: tuple[str, ...] = ()
     sort_by: tuple[str, ...] = ()
-    upsert_key: tuple[str, ...] = ()
+    key: tuple[str, ...] = ()
+    is_additive: bool = False
 
     @cached_property
     def schema(self) -> StructType:

@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 
 from quarterbook.errors import MissingInputError
 from quarterbook.functions.text import LATIN_1, ColumnOrName
+from quarterbook.session import ship_with_tasks
 from quarterbook.sources.filesystem import Folder
-from quarterbook.sources.unpacking import ship_with_tasks
 
 
 class FileTree:
@@ -31,12 +31,8 @@ class FileTree:
         self._root_length = len(folder.location[2].rstrip("/"))
 
     def contents(self) -> DataFrame:
-        """``file_path``, ``modified_at`` and ``file_bytes`` of every non-empty file."""
-        return self._reader("binaryFile").load(self._root).select(
-            self.relative_path("_metadata.file_path").alias("file_path"),
-            F.col("modificationTime").cast("timestamp_ntz").alias("modified_at"),
-            F.col("content").alias("file_bytes"),
-        )
+        """Every non-empty file, as Spark's ``binaryFile`` source reads it."""
+        return self._reader("binaryFile").load(self._root)
 
     def lines(self) -> DataFrame:
         """Every non-empty Latin-1 ``line`` with its ``file_uri``. Large files span many tasks.

@@ -41,6 +41,30 @@ class TableStore:
         """Start the next version from the tables as last published."""
         return Draft(self, **self._latest_manifest())
 
+    def unused_segments(self, versions_kept: int = 2) -> list[str]:
+        """The segment folders that a retention policy may remove; the store itself never does.
+
+        They belong to older versions or to failed runs. What was written for the next version
+        is not listed, because a running job may be about to publish it.
+        """
+        if versions_kept < 1:
+            raise InvalidArgumentError("At least the current version must be kept.")
+        names = self.folder.find("_versions/*.json")[-versions_kept:]
+        kept = [json.loads(self.folder.read_text(name)) for name in names]
+        in_use = {
+            (table, folder.partition("/")[0])
+            for manifest in kept
+            for table, folders in manifest["folders"].items()
+            for folder in folders
+        }
+        unpublished = _segment_prefix(kept[-1]["version"] + 1 if kept else 1)
+        written = (tuple(name.split("/")) for name in self.folder.find("*/segment=*"))
+        return [
+            f"{self.root}/{table}/{segment}"
+            for table, segment in written
+            if (table, segment) not in in_use and segment < unpublished
+        ]
+
     def _latest_manifest(self) -> dict[str, Any]:
         name = self.folder.find_last("_versions/*.json")
         if name is None:
@@ -72,11 +96,9 @@ class Snapshot:
             .option("basePath", base)
             .parquet(*(f"{base}/{folder}" for folder in folders))
         )
-        columns = table.schema.names
-        if table.upsert_key and len(folders) > 1:
-            newest = F.max_by(F.struct(*columns), "segment").alias("newest")
-            return rows.groupBy(*table.upsert_key).agg(newest).select("newest.*")
-        return rows.select(*columns)
+        if table.key and len(folders) > 1:
+            rows = _merged(table, rows)
+        return rows.select(*table.schema.names)
 
 
 class Draft(Snapshot):
@@ -100,14 +122,15 @@ class Draft(Snapshot):
         self.folders[table.name] = kept + written
 
     def upsert(self, table: Table, rows: DataFrame) -> None:
-        """Insert or replace ``rows``, one per key, at most once per table and version.
+        """Apply changed ``rows`` by key. Unless the table is additive, a version may hold only
+        one change per key.
 
-        Only the changed rows are written, and readers take each key's newest. Every so often
-        the table is rewritten, which bounds the work that readers have to do.
+        Just the changes are written, and readers merge them. Every so often the table is
+        rewritten, which bounds the work that readers have to do.
         """
-        if not table.upsert_key:
+        if not table.key:
             raise InvalidArgumentError(f"The {table.name} table has no key to upsert by.")
-        self.append(table, rows)
+        self.append(table, _merged(table, rows) if table.is_additive else rows)
         if len(self.folders[table.name]) > MAX_UPSERT_SEGMENTS:
             self.replace(table, self.read(table))
 
@@ -127,7 +150,7 @@ class Draft(Snapshot):
             raise ConcurrentWriteError(message) from error
 
     def _write(self, table: Table, rows: DataFrame) -> list[str]:
-        segment = f"segment={self.version + 1:010d}-{uuid.uuid4().hex}"
+        segment = _segment_prefix(self.version + 1) + uuid.uuid4().hex
         rows = rows.select(*(F.col(field.name).cast(field.dataType) for field in table.schema))
         if table.partition_by:
             # Unlike repartition, a rebalance splits a large partition over many tasks.
@@ -140,5 +163,20 @@ class Draft(Snapshot):
         return [leaf.partition("/")[2] for leaf in self.store.folder.find(leaves)]
 
 
+def _merged(table: Table, changes: DataFrame) -> DataFrame:
+    """One row per key: the sum of its changes, or the newest of them."""
+    values = [name for name in table.schema.names if name not in table.key]
+    by_key = changes.groupBy(*table.key)
+    if table.is_additive:
+        sums = (F.sum(name).cast(table.schema[name].dataType).alias(name) for name in values)
+        return by_key.agg(*sums)
+    newest = F.max_by(F.struct(*values), "segment").alias("newest")
+    return by_key.agg(newest).select(*table.key, "newest.*")
+
+
+def _segment_prefix(version: int) -> str:
+    return f"segment={version:010d}-"
+
+
 def _partition(folder: str) -> str:
     return folder.partition("/")[2]

@@ -7,10 +7,11 @@ from pyspark.sql import functions as F
 
 from quarterbook.jobs.intake import extract_deliveries
 from quarterbook.operators.ledger import first_deliveries
+from quarterbook.operators.records import usable_rows
 from quarterbook.schemas import Table
 from quarterbook.session import materialize, work_folder
-from quarterbook.sources.archives import CORRUPT, member_files, skipped_archives
-from quarterbook.sources.ledger_files import read_ledger_contents, usable_rows
+from quarterbook.sources.archives import CORRUPT, archive_outcomes, member_files
+from quarterbook.sources.ledger_files import read_ledger_contents
 from quarterbook.sources.store import Draft, TableStore
 from quarterbook.streaming.runner import process_available
 
@@ -18,7 +19,7 @@ SEEN_ARCHIVES = Table(
     "seen_archives",
     "archive_name string, delivery_id bigint, ignored_deliveries bigint, is_corrupt boolean, "
     "landed_rows bigint",
-    upsert_key=("archive_name",),
+    key=("archive_name",),
 )
 LANDED_LEDGER = Table(
     "landed_ledger",
@@ -48,7 +49,7 @@ def _apply(archives: DataFrame, draft: Draft) -> None:
     draft.upsert(
         SEEN_ARCHIVES,
         names.join(landed.groupBy("delivery_id").count(), "delivery_id", "left")
-        .join(skipped_archives(blocks).drop("archive_name"), "delivery_id", "left")
+        .join(archive_outcomes(blocks), "delivery_id", "left")
         .withColumns({name: F.coalesce(f"seen.{name}", now) for name, now in first_sight.items()})
         .withColumn("ignored_deliveries", ignored),
     )

@@ -9,7 +9,7 @@ from quarterbook.functions.periods import file_period, last_day_of_quarter
 from quarterbook.schemas import Table
 from quarterbook.session import materialize, run_together
 from quarterbook.sources.store import Draft, TableStore
-from quarterbook.streaming.runner import accumulate, process_available
+from quarterbook.streaming.runner import process_available
 
 LATE_AFTER_DAYS = 90
 
@@ -17,7 +17,8 @@ DAYS = Table(
     "days",
     "arrival_day date, line_count bigint, file_count bigint, undated_lines bigint, "
     "late_lines bigint",
-    upsert_key=("arrival_day",),
+    key=("arrival_day",),
+    is_additive=True,
 )
 COUNTED_FILES = Table("counted_files", "arrival_day date, source_file string")
 
@@ -49,5 +50,5 @@ def _apply(arrivals: DataFrame, draft: Draft) -> None:
     run_together(
         draft.store.spark,
         lambda: draft.append(COUNTED_FILES, files.where(is_new)),
-        lambda: accumulate(draft, DAYS, files),
+        lambda: draft.upsert(DAYS, files),
     )

@@ -17,7 +17,7 @@ from quarterbook.operators.ledger import LINE_CONTENT, is_expense
 from quarterbook.schemas import PERIOD, Table
 from quarterbook.session import materialize, run_together
 from quarterbook.sources.store import Draft, TableStore
-from quarterbook.streaming.runner import accumulate, process_available
+from quarterbook.streaming.runner import process_available
 
 DISTINCT_LINES = Table(
     "distinct_lines",
@@ -29,7 +29,8 @@ PERIOD_TOTALS = Table(
     "period_totals",
     "fiscal_year smallint, fiscal_quarter smallint, received_lines bigint, "
     "distinct_lines bigint, expense_amount decimal(32,2)",
-    upsert_key=PERIOD,
+    key=PERIOD,
+    is_additive=True,
 )
 
 
@@ -57,5 +58,5 @@ def _apply(lines: DataFrame, draft: Draft) -> None:
     run_together(
         draft.store.spark,
         lambda: draft.append(DISTINCT_LINES, different.where(is_new)),
-        lambda: accumulate(draft, PERIOD_TOTALS, changes),
+        lambda: draft.upsert(PERIOD_TOTALS, changes),
     )

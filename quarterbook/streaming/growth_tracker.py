@@ -13,7 +13,7 @@ GROWTH = Table(
     "growth",
     "tax_id string, first_period int, first_amount decimal(22,2), last_period int, "
     "last_amount decimal(22,2), fact_rows bigint, growth_pct decimal(32,2)",
-    upsert_key=("tax_id",),
+    key=("tax_id",),
 )
 
 

@@ -7,13 +7,14 @@ from pyspark.sql import functions as F
 
 from quarterbook.operators.loading import is_attributable, merge_providers
 from quarterbook.operators.registry import clean_entries
+from quarterbook.operators.relational import lookup_join
 from quarterbook.schemas import ACTIVE, PROVIDER_ATTRIBUTES, PROVIDERS, Table
 from quarterbook.session import materialize
 from quarterbook.sources.store import Draft, TableStore
 from quarterbook.streaming.runner import process_available
 
 LIVE_PROVIDERS = Table(
-    "live_providers", f"{PROVIDERS.ddl}, last_received_at timestamp_ntz", upsert_key=("tax_id",)
+    "live_providers", f"{PROVIDERS.ddl}, last_received_at timestamp_ntz", key=("tax_id",)
 )
 
 
@@ -50,6 +51,6 @@ def net_effect(entries: DataFrame) -> DataFrame:
 
 def _apply(changed: DataFrame, draft: Draft) -> None:
     changed = materialize(changed)
-    stored = draft.read(LIVE_PROVIDERS)
-    merged = merge_providers(stored, changed)
-    draft.upsert(LIVE_PROVIDERS, merged.join(changed.select("tax_id", "last_received_at"), "tax_id"))
+    concerned = lookup_join(draft.read(LIVE_PROVIDERS), changed, "tax_id", "left_semi")
+    receipts = changed.select("tax_id", "last_received_at")
+    draft.upsert(LIVE_PROVIDERS, merge_providers(concerned, changed).join(receipts, "tax_id"))

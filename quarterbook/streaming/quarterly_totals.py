@@ -10,17 +10,19 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quarterbook.operators import ledger
+from quarterbook.operators.records import landed_records
 from quarterbook.operators.relational import lookup_join
 from quarterbook.schemas import PERIOD, Table
 from quarterbook.session import materialize
 from quarterbook.sources.store import Draft, Snapshot, TableStore
-from quarterbook.streaming.runner import accumulate, process_available
+from quarterbook.streaming.runner import process_available
 
 TOTALS = Table(
     "totals",
     "reg_id string, fiscal_year smallint, fiscal_quarter smallint, line_count bigint, "
     "amount decimal(32,2)",
-    upsert_key=("reg_id", *PERIOD),
+    key=("reg_id", *PERIOD),
+    is_additive=True,
 )
 CONTRIBUTIONS = Table("contributions", f"source_file string, {TOTALS.ddl}")
 REJECTED_FILES = Table("rejected_files", "source_file string, outcome string")
@@ -38,7 +40,7 @@ def current_totals(snapshot: Snapshot) -> DataFrame:
 
 
 def _apply(lines: DataFrame, draft: Draft) -> None:
-    tally = materialize(ledger.tally_files(ledger.landed_records(lines)))
+    tally = materialize(ledger.tally_files(landed_records(lines)))
     bad_files = ledger.judge_files(tally).where(F.col("outcome") != ledger.ACCEPTED)
     known_bad = draft.read(REJECTED_FILES)
     newly_bad = draft.append(REJECTED_FILES, bad_files.join(known_bad, "source_file", "left_anti"))
@@ -47,4 +49,4 @@ def _apply(lines: DataFrame, draft: Draft) -> None:
     debits = withdrawn.withColumns({name: -F.col(name) for name in ("line_count", "amount")})
     arrived = ledger.filer_expenses(ledger.accepted_tally(tally, draft.read(REJECTED_FILES)))
     credits = draft.append(CONTRIBUTIONS, arrived.withColumnRenamed("expense_rows", "line_count"))
-    accumulate(draft, TOTALS, credits.unionByName(debits))
+    draft.upsert(TOTALS, credits.unionByName(debits))

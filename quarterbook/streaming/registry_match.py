@@ -24,7 +24,7 @@ FILERS = Table(
     "filers",
     "reg_id string, tax_id string, registered_at timestamp_ntz, line_count bigint, "
     "waited_lines bigint, pending_lines bigint",
-    upsert_key=("reg_id",),
+    key=("reg_id",),
 )
 ARRIVALS = Table("arrivals", "reg_id string, received_at timestamp_ntz, lines bigint")
 

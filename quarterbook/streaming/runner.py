@@ -5,9 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from quarterbook.schemas import Table
 from quarterbook.sources.store import Draft, TableStore
 
 
@@ -44,16 +42,3 @@ def process_available(
         query.awaitTermination()
     finally:
         query.stop()
-
-
-def accumulate(draft: Draft, table: Table, changes: DataFrame) -> None:
-    """Add ``changes`` to a table of running sums. Only the keys that they touch are written."""
-    keys = table.upsert_key
-    sums = [F.sum(name).alias(name) for name in table.schema.names if name not in keys]
-    stored = draft.read(table).withColumn("is_touched", F.lit(False))
-    totals = (
-        stored.unionByName(changes.select(*table.schema.names, F.lit(True).alias("is_touched")))
-        .groupBy(*keys)
-        .agg(*sums, F.bool_or("is_touched").alias("is_touched"))
-    )
-    draft.upsert(table, totals.where("is_touched"))

@@ -12,7 +12,7 @@ from quarterbook.operators.facts import with_provider
 from quarterbook.schemas import STAGED_EXPENSES, Table
 from quarterbook.session import materialize, run_together
 from quarterbook.sources.store import Draft, TableStore
-from quarterbook.streaming.runner import accumulate, process_available
+from quarterbook.streaming.runner import process_available
 
 KEPT_EXPENSES = Table(
     "kept_expenses",
@@ -23,7 +23,8 @@ QUARANTINE = Table("quarantine", f"{STAGED_EXPENSES.ddl}, outcome string")
 STATE_TOTALS = Table(
     "state_totals",
     "state_code string, outcome string, row_count bigint, amount decimal(32,2)",
-    upsert_key=("state_code", "outcome"),
+    key=("state_code", "outcome"),
+    is_additive=True,
 )
 
 
@@ -43,5 +44,5 @@ def _apply(providers: DataFrame, staged: DataFrame, draft: Draft) -> None:
         draft.store.spark,
         lambda: draft.append(KEPT_EXPENSES, validation.kept_expenses(judged)),
         lambda: draft.append(QUARANTINE, validation.rejected_expenses(judged)),
-        lambda: accumulate(draft, STATE_TOTALS, changes),
+        lambda: draft.upsert(STATE_TOTALS, changes),
     )

@@ -44,14 +44,14 @@ REG_IDS = [*map(str, range(100, 120)), *["9"] * 12, *BLANKS, "10", "010", " 10 "
 NAMES = [
     "ALFA SAÚDE",
     "ALFA SAÃ\x9aDE",
-    "ALFA SAÚDE",
+    "ALFA SAU\u0301DE",
     " alfa  saúde ",
     '\tBETA "NORTE"; 100%\xa0',
     "GAMA\\\r\nSUL_",
     "€ SÃ£o",
-    "Ａ",
+    "\uff21",
     "\U0001f600",
-    "\xa0　",
+    "\xa0\u3000",
     "\x1f",
 ]
 CATEGORIES = [*BLANKS, "Cooperativa Médica", "Cooperativa MÃ©dica", " Seguradora", "*", "NI"]
@@ -69,7 +69,10 @@ DESCRIPTIONS = [
     "SıNISTROS",
     'nota ""longa""; ' * 400 + "eventos",
 ]
-SOUND_AMOUNTS = [*BLANKS, "1.234,56", "1.234", "-0,50", "0", "+7", " 2,005 ", "-2,005", "1..0", "10"]
+SOUND_AMOUNTS = [
+    *BLANKS,
+    *["1.234,56", "1.234", "-0,50", "0", "+7", " 2,005 ", "-2,005", "1..0", "10"],
+]
 MALFORMED_AMOUNTS = ["NaN", "1e3", "R$ 5", ",5", "5,", ".", "1,2,3", "5\t", "9" * 21]
 PLAIN_AMOUNTS = [
     *["1234.5", "10", "0", " 2.005 ", "+3", "-0.004", "-0.005", "-8"] * 3,
@@ -191,14 +194,19 @@ def _registry_files(random: Random) -> dict[str, bytes]:
     names = [name for name in NAMES if "\n" not in name] + BLANKS
 
     def entries() -> list[tuple]:
-        return _draw(random, 40, REG_IDS, TAX_IDS[6:], names, ["a;b"], CATEGORIES, *[[""]] * 5, STATES)
+        unused = [[""]] * 5
+        return _draw(random, 40, REG_IDS, TAX_IDS[6:], names, ["a;b"], CATEGORIES, *unused, STATES)
 
     again = [tuple(REGISTRY_HEADER.split(";")), ("REG_ANS", " cnpj"), ("9", COMPANIES[7]), ("9",)]
     reordered = _draw(random, 10, TAX_IDS, STATES, names, TAX_IDS)
     return {
         "Relatorio_cadop.csv": _delimited(REGISTRY_HEADER, entries() + again, "utf-8"),
-        "Relatorio_cadop_canceladas.csv": _delimited(REGISTRY_HEADER, entries(), quoting=csv.QUOTE_ALL),
-        "Relatorio_cadop ç.csv": _delimited("cnpj operadora; uf ;Razão Social;CNPJ", reordered, "utf-8"),
+        "Relatorio_cadop_canceladas.csv": _delimited(
+            REGISTRY_HEADER, entries(), quoting=csv.QUOTE_ALL
+        ),
+        "Relatorio_cadop ç.csv": _delimited(
+            "cnpj operadora; uf ;Razão Social;CNPJ", reordered, "utf-8"
+        ),
         "Relatorio_cadop_sem_cnpj.csv": text_file("REG_ANS;UF", "9;SP"),
         "Relatorio_cadop_vazio.csv": b"",
         "Relatorio_cadop.csv.bak": _delimited(REGISTRY_HEADER, entries()),
@@ -236,7 +244,8 @@ def _expenses(random: Random) -> list[tuple]:
 
 
 def _searches(random: Random) -> list[tuple]:
-    texts = [*BLANKS, "a", "SA", "saúde", "\xa0ALFA\n", "%", "_", "\r\ns", "\U0001f600", "07", "zzzz"]
+    texts = [*BLANKS, "a", "SA", "saúde", "\xa0ALFA\n", "%", "_"]
+    texts += ["\r\ns", "\U0001f600", "07", "zzzz"]
     statuses = [None, None, None, *STATUSES, schemas.UNKNOWN, ""]
     pages, sizes = [None, None, 1, 1, 2, 3, 0, 2**31 - 1], [None, None, 1, 2, 3, 100, 101, 0]
     rows = _draw(random, 150, texts, statuses, pages, sizes)
@@ -248,10 +257,12 @@ def _pages() -> dict[str, str | None]:
     return {
         root: '<a href="2025/"><A HREF=2024/><a href="2024/"><a href="2023/"><a href="20260/">'
         '<a href="2022/"><!-- <a href="2027/"> --><a href="../"><a href>',
-        f"{root}2025/": "<a href='1T2025.zip'><a href='1T2025.zip'><a href='../x/./2T&#50;025.ZIP'>",
-        f"{root}2024/": '<a data-href="9.zip" title="a>b" href = "4T2024.zip"><a href="3T2024.zip">',
+        f"{root}2025/": "<a href='1T2025.zip'>" * 2 + "<a href='../x/./2T&#50;025.ZIP'>",
+        f"{root}2024/": '<a data-href="9.zip" title="a>b" href = "4T2024.zip">'
+        '<a href="3T2024.zip">',
         f"{root}2023/": None,
-        f"{root}2027/": '<a href="1T2027.zip"><link href="a.css"><abbr href="b"><a href="?a&amp;b#c">',
+        f"{root}2027/": '<a href="1T2027.zip"><link href="a.css"><abbr href="b">'
+        '<a href="?a&amp;b#c">',
         "https://b.example/demonstracoes_contabeis/": "<script>'<a href=\"2025/\">'</script>",
         "https://a.example/x_ativas/": '<a href="b.CSV"><a href="Z.txt"><a href="c.pdf">',
         "https://a.example/x_canceladas/": '<a href="a.csv"><a href="novo/caf&eacute;.Zip">',

@@ -94,7 +94,7 @@ def test_awkward_markup(spark):
         '<img alt="<a href=no>"><a\nHREF\n=\nyes >': "yes",
         "<a title='href=\"no\"' href=\"it's\">": "it's",
         '<!--><a href="after"><!-- <a href="never closed">': "after",
-        '<a href="&amp;lt;&lt;&#x1F600;&#233&#150;&#0;&#99999999999;">': "&lt;<😀é–��",
+        '<a href="&amp;lt;&lt;&#x1F600;&#233&#150;&#0;&#99999999999;">': "&lt;<😀é–\ufffd\ufffd",
         '<a href="?a&copy=1&nothing;&amp">': "?a&copy=1&nothing;&",
         "<a " + "x=1 " * 20_000 + "href=long>": "long",
     }

@@ -5,6 +5,7 @@ The companies and their tax ids are made up.
 
 import gzip
 import json
+import os
 from decimal import Decimal
 from pathlib import Path
 
@@ -14,6 +15,7 @@ from quarterbook.cli import main
 from quarterbook.schemas import SUMMARY
 from quarterbook.sources.lease import exclusive_lease
 from quarterbook.sources.store import TableStore
+from quarterbook.streaming.archive_intake import LANDED_LEDGER
 from tests.builders import LEDGER_HEADER, REGISTRY_HEADER, registry_line, text_file, zip_file
 from tests.compare import assert_rows, rows_of
 
@@ -59,7 +61,8 @@ def write_downloads(folder: Path, ledger: dict[str, list[str]]) -> Path:
     for name, lines in ledger.items():
         archive = zip_file({f"{name}.csv": text_file(LEDGER_HEADER, *lines)})
         (folder / f"{name}.zip").write_bytes(archive)
-    (folder / "Relatorio_cadop.csv").write_bytes(text_file(REGISTRY_HEADER, *ACTIVE, encoding="utf8"))
+    active = text_file(REGISTRY_HEADER, *ACTIVE, encoding="utf-8")
+    (folder / "Relatorio_cadop.csv").write_bytes(active)
     (folder / "Relatorio_cadop_canceladas.csv").write_bytes(text_file(REGISTRY_HEADER, *CANCELLED))
     return folder
 
@@ -119,7 +122,8 @@ def test_stage_files(home):
 
     summary = lines_in(home / "run/summary")
     assert summary[0] == "RAZAO_SOCIAL;UF;total_despesas;media_trimestral;desvio_padrao"
-    assert [line.split(";")[2] for line in summary[1:]] == ["5204.18", "3100.00", "700.00", "700.00"]
+    totals = [line.split(";")[2] for line in summary[1:]]
+    assert totals == ["5204.18", "3100.00", "700.00", "700.00"]
     assert summary[3] == "EPSILON MED;SEM_MATCH;700.00;700.0;"
     assert lines_in(home / "run/summary_gzip") == summary
 
@@ -192,6 +196,16 @@ def test_a_second_refresh_is_refused_while_one_runs(spark, home, tmp_path, capsy
     assert "already running" in capsys.readouterr().err
 
 
+def test_a_watched_folder_lands_each_archive_once(spark, tmp_path):
+    downloads = write_downloads(tmp_path / "downloads", LEDGER)
+    assert run("ingest", downloads, tmp_path / "landed") == 0
+    late = downloads / "4T2020.ZIP"
+    late.write_bytes(zip_file({"4T2020.csv": text_file(LEDGER_HEADER, "1;EVENTOS;1")}))
+    os.utime(late, (0, 1_600_000_000))
+    assert run("ingest", downloads, tmp_path / "landed") == 0
+    assert TableStore(spark, str(tmp_path / "landed")).snapshot().read(LANDED_LEDGER).count() == 18
+
+
 def test_ready_made_queries_run_from_the_command_line(spark, sample_dir, capsys):
     assert run("query", sample_dir, "above_mean_provider_count") == 0
     assert "provider_count" in capsys.readouterr().out

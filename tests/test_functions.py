@@ -98,7 +98,8 @@ def test_file_periods(spark):
 
 
 def test_states(spark):
-    cases = {"sp": "SP", "R.J.": "RJ", "Minas": "MI", "São": "SO", "S": None, "12": None, None: None}
+    cases = {"sp": "SP", "R.J.": "RJ", "Minas": "MI", "São": "SO"}
+    cases |= dict.fromkeys(["S", "12", None])
     check(spark, text.two_letter_state, cases)
 
 
@@ -109,7 +110,7 @@ def test_only_misread_text_is_repaired_and_only_once(spark):
 
 
 def test_white_space(spark):
-    cases = {"\t\xa0a 　b\x85\n": "a 　b", " ": "", "\x1fa​": "\x1fa​"}
+    cases = {"\t\xa0a \u3000b\x85\n": "a \u3000b", " ": "", "\x1fa\u200b": "\x1fa\u200b"}
     check(spark, text.strip_white_space, cases)
 
 

@@ -54,7 +54,8 @@ def test_forecast_beats_pro_rata(spark, sample_dir):
     assert sorted(row[0] for row in rows) == sorted(previous["tax_id"])
     filed = [tuple(map(float, row[1:])) for row in rows if row[2] and row[2] > 0]
     model_error = median(abs(predicted / actual - 1) for _, actual, predicted in filed)
-    assert model_error < 0.8 * median(abs(before * 3 / 2 / actual - 1) for before, actual, _ in filed)
+    pro_rata_error = median(abs(before * 3 / 2 / actual - 1) for before, actual, _ in filed)
+    assert model_error < 0.8 * pro_rata_error
 
 
 def test_forecast_does_not_look_at_its_target(spark, sample_dir):
@@ -67,16 +68,16 @@ def test_forecast_does_not_look_at_its_target(spark, sample_dir):
     assert_rows(changed, plain)
 
 
-@pytest.mark.parametrize(("earlier", "expected"), [([], 110), ([("a", 2024, 3, 300)], 110)])
-def test_forecast_with_next_to_no_history_is_pro_rata(spark, earlier, expected):
+@pytest.mark.parametrize("earlier", [[], [("a", 2024, 3, 300)]])
+def test_forecast_with_next_to_no_history_is_pro_rata(spark, earlier):
     rows = facts(spark, [*earlier, ("a", 2024, 4, 440), ("b", 2025, 1, 1)])
     (row,) = forecast.backtest_latest_quarter(rows).collect()
     assert row["actual_amount"] is None
-    assert row["forecast_amount"] == pytest.approx(expected, rel=0.1)
+    assert row["forecast_amount"] == pytest.approx(110)
 
 
 def test_segments_are_tight_and_numbered_by_size(spark, sample_dir):
-    result = queries.provider_segments(spark, sample_dir).toPandas().set_index("tax_id").sort_index()
+    result = queries.provider_segments(spark, sample_dir).sort("tax_id").toPandas()
     totals = provider_totals(sample_dir).query("amount > 0")
     rates = np.log(totals["amount"] / totals["fiscal_quarter"]).groupby(totals["tax_id"])
     features = result[list(segments.FEATURES)]
@@ -99,7 +100,8 @@ def test_identical_providers_form_one_segment(spark):
 def test_risk_ranks_about_as_well_as_silence_or_better(spark, sample_dir):
     scored = queries.cancellation_risk(spark, sample_dir).toPandas().set_index("tax_id")
     silence = -provider_totals(sample_dir).groupby("tax_id")["step"].max()
-    labelled = {row[0] for row in table(sample_dir, "providers") if row[5] in ("ATIVA", "CANCELADA")}
+    providers = table(sample_dir, "providers")
+    labelled = {tax_id for tax_id, *_, status in providers if status in ("ATIVA", "CANCELADA")}
     assert sorted(scored.index) == sorted(labelled & set(silence.index))
     assert scored["risk_score"].between(0, 1).all()
     naive = area_under_roc(scored["is_cancelled"], silence[scored.index])
@@ -111,7 +113,8 @@ def test_a_providers_own_status_does_not_reach_its_score(spark, odd_dir):
     chosen = F.col("tax_id") == table(odd_dir, "providers")[0][0]
     scores = []
     for status in ("ATIVA", "CANCELADA"):
-        relabelled = providers.withColumn("status", F.when(chosen, status).otherwise(F.col("status")))
+        label = F.when(chosen, status).otherwise(F.col("status"))
+        relabelled = providers.withColumn("status", label)
         scored = cancellation.score_providers(expenses, relabelled, folds=2)
         scores.append(scored.where(chosen).first()["risk_score"])
     assert scores[0] == pytest.approx(scores[1])
@@ -138,7 +141,8 @@ def test_wordings_are_labelled_by_most_of_their_codes(spark, odd_dir):
 
 
 def test_a_wordings_own_label_does_not_reach_its_prediction(spark):
-    known = [("411", f"consulta tipo {n}") for n in "abcde"] + [("31", f"renda {n}") for n in "abcde"]
+    known = [("411", f"consulta tipo {letter}") for letter in "abcde"]
+    known += [("31", f"renda {letter}") for letter in "abcde"]
     for code in ("411", "31", None):
         coded = [*known, (code, "Consulta única e rara"), (code, "123")]
         lines = ledger_lines(spark, [("a.csv", "1", *line, "1") for line in coded])
@@ -149,7 +153,10 @@ def test_a_wordings_own_label_does_not_reach_its_prediction(spark):
 
 def test_planted_statements_are_the_most_suspicious(spark):
     random = Random(4)
-    mixes = {"Odontologia": {"31": 100, "41": 30, "46": 50}, "Seguradora": {"31": 100, "41": 85, "46": 5}}
+    mixes = {
+        "Odontologia": {"31": 100, "41": 30, "46": 50},
+        "Seguradora": {"31": 100, "41": 85, "46": 5},
+    }
     categories = {str(filer): list(mixes)[filer % 2] for filer in range(160)}
     balances = {filer: dict(mixes[category]) for filer, category in categories.items()}
     balances["0"]["41"] *= 100
@@ -162,9 +169,10 @@ def test_planted_statements_are_the_most_suspicious(spark):
         for code, balance in accounts.items():
             amount = int(balance * size * random.uniform(0.95, 1.05))
             lines.append(("1T2025.csv", filer, code, None, str(amount)))
-    entries = [(filer, None, None, kind, None, "ATIVA", day(0)) for filer, kind in categories.items()]
+    rows = [(filer, None, None, kind, None, "ATIVA", day(0)) for filer, kind in categories.items()]
+    entries = frame(spark, REGISTRY_ROWS, rows)
 
-    scored = anomalies.score_statements(ledger_lines(spark, lines), frame(spark, REGISTRY_ROWS, entries))
+    scored = anomalies.score_statements(ledger_lines(spark, lines), entries)
     ranked = scored.toPandas().sort_values("rank_no").set_index("reg_id")
     assert list(ranked["rank_no"]) == list(range(1, 161))
     assert set(ranked.index[:4]) == {"0", "1", "2", "3"}

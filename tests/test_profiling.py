@@ -17,7 +17,8 @@ def test_quantiles_are_real_amounts_of_nearly_the_right_rank(spark, data_dir):
             amounts[line["fiscal_year"], line["fiscal_quarter"]].append(line["closing"])
 
     estimates = rows_of(queries.approx_amount_quantiles(spark, data_dir))
-    assert sorted(row[:3] for row in estimates) == [(*k, p) for k in sorted(amounts) for p in PERCENTILES]
+    keys = [(*period, percentile) for period in sorted(amounts) for percentile in PERCENTILES]
+    assert sorted(row[:3] for row in estimates) == keys
     for year, quarter, percentile, count, amount in estimates:
         ordered = sorted(amounts[year, quarter])
         first, last = bisect_left(ordered, amount) + 1, bisect_right(ordered, amount)

@@ -6,7 +6,8 @@ from collections import Counter, defaultdict
 import pytest
 
 from quarterbook.errors import MissingInputError
-from quarterbook.jobs.intake import extract_archives, keep_usable_rows, read_registry
+from quarterbook.jobs.intake import extract_archives, keep_usable_rows, read_archives, read_registry
+from quarterbook.operators.records import LEDGER_HEADERS, usable_rows
 from quarterbook.plans.batch import queries as batch
 from quarterbook.plans.intake import queries as intake
 from quarterbook.plans.streams.queries import ingest_new_archives
@@ -20,6 +21,7 @@ from quarterbook.schemas import (
 )
 from quarterbook.sources import archives, ledger_files
 from quarterbook.sources.folders import lay_out_files
+from quarterbook.sources.tables import read_table
 from tests import brute_force
 from tests.brute_force import LedgerFile
 from tests.builders import LEDGER_HEADER, arrow_table, day, frame, text_file, workbook, zip_file
@@ -62,7 +64,8 @@ def test_archive_members(spark, data_dir):
             facts = (len(content), hashlib.sha256(content).hexdigest(), *brute_force.period(path))
             expected.append((delivery, name, "extracted", path, *facts))
         if not members:
-            expected.append((delivery, name, "corrupt" if members is None else "empty", *[None] * 5))
+            outcome = "corrupt" if members is None else "empty"
+            expected.append((delivery, name, outcome, *[None] * 5))
     assert_rows(intake.extract_archive_members(spark, data_dir), expected)
 
 
@@ -154,7 +157,7 @@ def test_members_cut_into_blocks_lose_nothing(spark):
         rebuilt[path] += content
     assert rebuilt == members
     records = ledger_files.read_ledger_contents(archives.member_files(blocks))
-    assert_rows(ledger_files.usable_rows(records).select(*ledger_files.LEDGER_HEADERS), rows * 2)
+    assert_rows(usable_rows(records).select(*LEDGER_HEADERS), rows * 2)
 
 
 def test_nothing_is_stored_from_a_corrupt_archive(spark, out):
@@ -166,6 +169,13 @@ def test_nothing_is_stored_from_a_corrupt_archive(spark, out):
     assert_rows(stored.select("outcome", "content"), [("corrupt", None)])
 
 
+def test_every_skipped_archive_is_reported_with_its_reason(spark, odd_dir, out):
+    read_archives(read_table(spark, odd_dir, LEDGER_ARCHIVES), out)
+    report = spark.read.parquet(f"{out}/reports/skipped_archives").select("delivery_id", "outcome")
+    reasons = {"name_seen_before": [1, 3], "corrupt": [2, 5, 8], "empty": [4]}
+    assert_rows(report, [(delivery, reason) for reason in reasons for delivery in reasons[reason]])
+
+
 def test_a_file_split_over_tasks_keeps_its_header(spark, tmp_path, out, configure):
     configure({"spark.sql.files.maxPartitionBytes": "2000"})
     tree = tmp_path / "tree"

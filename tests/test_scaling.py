@@ -16,7 +16,7 @@ from quarterbook.operators.ranking import with_running_sums
 from quarterbook.operators.relational import keep_best, lookup_join
 from quarterbook.schemas import EXPENSES
 from tests.builders import facts, frame
-from tests.compare import assert_matches_sql, assert_rows
+from tests.compare import assert_matches_sql, assert_rows, rows_of
 
 QUERIES = ready_made_queries()
 
@@ -76,7 +76,8 @@ def test_a_hot_key_is_spread_over_tasks_in_a_lookup_join(spark, as_if_large, pla
     key = F.when(F.col("id") % 4 > 0, 0).otherwise(F.col("id")).alias("key")
     rows = spark.range(0, 40_000, 1, 16).select(key)
     joined = lookup_join(rows, rows.groupBy("key").count(), "key")
-    per_task = [row[1] for row in joined.groupBy(F.spark_partition_id()).agg(F.count("count")).collect()]
+    matched = joined.groupBy(F.spark_partition_id()).agg(F.count("count"))
+    per_task = [count for _, count in matched.collect()]
     assert "Broadcast" not in plan_of(joined)
     assert sum(per_task) == 40_000 and max(per_task) < 15_000
 
@@ -95,7 +96,17 @@ def test_a_lookup_that_measures_small_spares_the_rows_a_shuffle(spark, plan_of):
 
 def test_a_large_batch_of_searches_finds_the_same_matches(spark, odd_dir, monkeypatch):
     monkeypatch.setattr(search, "_FEW_GRAMS", 1)
-    assert_matches_sql(QUERIES["search_match_counts"](spark, odd_dir), "search_match_counts", odd_dir)
+    name = "search_match_counts"
+    assert_matches_sql(QUERIES[name](spark, odd_dir), name, odd_dir)
+
+
+@pytest.mark.parametrize("shallow_rows", [0, 100])
+def test_deep_and_shallow_pages_agree(spark, monkeypatch, shallow_rows):
+    monkeypatch.setattr(search, "_SHALLOW_ROWS", shallow_rows)
+    providers = frame(spark, "tax_id string, legal_name string", zip("54321", "ZÁBBA"))
+    assert rows_of(search.page_of_providers(providers, 2, 2)) == [("3", "B"), ("5", "Z")]
+    assert rows_of(search.page_of_providers(providers, 2, 2, "UNICODE")) == [("2", "B"), ("3", "B")]
+    assert search.page_of_providers(providers, 2**31, 100).isEmpty()
 
 
 def test_the_best_row_is_lowest_as_text_with_nulls_last(spark):

@@ -17,7 +17,7 @@ from tests.builders import facts, frame
 from tests.compare import assert_rows
 
 PLAIN = Table("plain", "key string, value int")
-KEYED = Table("keyed", "key string, value int", upsert_key=("key",))
+KEYED = Table("keyed", "key string, value int", key=("key",))
 
 
 def test_writes_appear_together_and_only_on_commit(spark, store):
@@ -51,6 +51,16 @@ def test_upserts_keep_the_newest_row_across_a_rewrite(spark, store, monkeypatch)
     assert len(store.snapshot().folders[KEYED.name]) == 2
 
 
+def test_changes_to_an_additive_table_add_up_across_a_rewrite(spark, store, monkeypatch):
+    monkeypatch.setattr(store_module, "MAX_UPSERT_SEGMENTS", 2)
+    sums = Table("sums", KEYED.ddl, key=("key",), is_additive=True)
+    for rows in ([("a", 1), ("a", 2)], [("b", None)], [("a", -5)], [("a", 10), ("b", None)]):
+        draft = store.begin()
+        draft.upsert(sums, frame(spark, sums, rows))
+        draft.commit()
+    assert_rows(store.snapshot().read(sums), [("a", 8), ("b", None)])
+
+
 def test_replacing_a_partition_leaves_the_files_of_the_others(spark, store):
     draft = store.begin()
     draft.replace(EXPENSES, facts(spark, [("a", 2024, 4, 1), ("a", 2025, 1, 2)]))
@@ -60,6 +70,18 @@ def test_replacing_a_partition_leaves_the_files_of_the_others(spark, store):
     assert_rows(draft.read(EXPENSES).select("tax_id", "amount"), [("a", 1), ("b", 3)])
 
 
+def test_only_superseded_segments_are_listed_as_unused(spark, store):
+    written = []
+    for is_committed in (True, False, True, False):
+        draft = store.begin()
+        draft.replace(PLAIN, frame(spark, PLAIN, [("a", 1)]))
+        written.append(f"{store.root}/plain/{draft.folders['plain'][0]}")
+        if is_committed:
+            draft.commit()
+    assert store.unused_segments(versions_kept=1) == written[:2]
+    assert store.unused_segments(versions_kept=2) == written[1:2]
+
+
 def test_a_lease_is_renewed_while_held_and_free_afterwards(store):
     with exclusive_lease(store.folder, seconds=2):
         time.sleep(2.5)
