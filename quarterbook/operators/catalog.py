@@ -49,9 +49,10 @@ def latest_archives(pages: DataFrame, count: int = 3) -> DataFrame:
         )
     )
     archive_links = F.filter(links, lambda href: has_suffix(href, ARCHIVE_SUFFIXES))
-    candidates = year_folders.join(pages, "url").select(
-        "root_url", "folder_year", "url", F.explode(archive_links).alias("href")
+    offers = pages.where(F.col("url").rlike(r"/[0-9]{4}/\z")).select(
+        "url", F.explode(archive_links).alias("href")
     )
+    candidates = year_folders.join(offers, "url")
     newest_first = [F.desc("folder_year"), F.desc("href")]
     picks = materialize(top_k_per_group(candidates, ["root_url"], newest_first, count, "pick_no"))
     if picks.isEmpty():

@@ -103,7 +103,7 @@ def filers_without_entry(lines: DataFrame, entries: DataFrame) -> DataFrame:
             sum_or_zero("amount").alias("amount"),
             F.max("received_at").alias("last_received_at"),
         )
-        .join(entries, "reg_id", "left_anti")
+        .join(entries.select("reg_id").distinct(), "reg_id", "left_anti")
     )
 
 

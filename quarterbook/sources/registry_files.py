@@ -99,5 +99,6 @@ def drop_header_lines(entries: DataFrame) -> DataFrame:
 def _entries(lines: DataFrame, positions: dict[str, Column] | dict[str, int]) -> DataFrame:
     status = F.when(F.col("file_name").contains(CANCELLED_MARK), CANCELLED).otherwise(ACTIVE)
     fields = {name: field_at("fields", position) for name, position in positions.items()}
-    split = with_computed_once(lines.withColumn("fields", raw_fields("line")), fields)
-    return split.select("file_name", status.alias("status"), *fields)
+    # Most of a registry comes in one file, so its lines are spread over tasks before parsing.
+    split = lines.hint("rebalance").withColumn("fields", raw_fields("line"))
+    return with_computed_once(split, fields).select("file_name", status.alias("status"), *fields)

@@ -93,6 +93,15 @@ def test_file_audit(spark, data_dir, files):
     assert_rows(intake.ledger_file_audit(spark, data_dir), expected)
 
 
+def test_cutting_large_files_changes_no_report(spark, odd_dir, monkeypatch):
+    queries = (intake.ledger_file_audit, intake.ledger_header_layouts)
+    whole = [rows_of(query(spark, odd_dir)) for query in queries]
+    monkeypatch.setattr(ledger_files, "LARGE_FILE_BYTES", 1)
+    monkeypatch.setattr(ledger_files, "LINES_PER_PIECE", 3)
+    for query, expected in zip(queries, whole):
+        assert_rows(query(spark, odd_dir), expected)
+
+
 def test_header_layouts(spark, data_dir, files):
     layouts = defaultdict(list)
     for file in files:
