@@ -17,13 +17,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarterbook import plans
-from quarterbook.errors import ConstraintError, MissingInputError, QuarterbookError
+from quarterbook.errors import (
+    ConstraintError,
+    InvalidArgumentError,
+    MissingInputError,
+    QuarterbookError,
+)
 from quarterbook.jobs import intake, refresh, stages
 from quarterbook.operators import lookup, reports, search
 from quarterbook.operators.ledger import EXPENSE_KEYWORDS
 from quarterbook.schemas import ACTIVE, CANCELLED, EXPENSES, PROVIDERS, UNKNOWN
 from quarterbook.session import build_session
 from quarterbook.sources.downloads import scan_archives, scan_registry_files, watch_archives
+from quarterbook.sources.filesystem import Folder
 from quarterbook.sources.store import Snapshot, TableStore
 from quarterbook.streaming import archive_intake
 
@@ -53,8 +59,12 @@ def main(arguments: Sequence[str] | None = None) -> int:
     options = _parser().parse_args(arguments)
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("quarterbook").setLevel(logging.INFO)
+    spark = SparkSession.getActiveSession() or build_session()
     try:
-        result = options.run(SparkSession.getActiveSession() or build_session(), options)
+        for path in filter(None, (options.out, options.save)):
+            if Folder(spark, path).has_files():
+                raise InvalidArgumentError(f"{path} is in use, and nothing is ever overwritten.")
+        result = options.run(spark, options)
     except QuarterbookError as error:
         print(f"error: {error}", file=sys.stderr)
         return 1
@@ -184,7 +194,7 @@ def _parser() -> argparse.ArgumentParser:
 
     def add(name: str, run: Callable, *arguments: str) -> argparse.ArgumentParser:
         command = commands.add_parser(name, help=run.__doc__, description=run.__doc__)
-        command.set_defaults(run=run)
+        command.set_defaults(run=run, out=None, save=None)
         for argument in arguments:
             command.add_argument(argument, help=_ARGUMENTS[argument])
         return command

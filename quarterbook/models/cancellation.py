@@ -19,7 +19,7 @@ from quarterbook.schemas import ACTIVE, CANCELLED
 from quarterbook.session import materialize, run_together
 
 
-def score_providers(expenses: DataFrame, providers: DataFrame, folds: int = 5) -> DataFrame:
+def score_providers(expenses: DataFrame, providers: DataFrame, folds: int = 3) -> DataFrame:
     """Each filing provider's ``risk_score``, from a logistic regression that never saw it.
 
     Providers are dealt into folds by a hash of their tax id, and each fold is scored by a model
@@ -35,7 +35,7 @@ def score_providers(expenses: DataFrame, providers: DataFrame, folds: int = 5) -
         seen = {row["label"] for row in labels if row["fold"] != fold}
         if len(seen) < 2:
             return held_out.withColumn("risk_score", F.lit(max(seen, default=0.5)))
-        learner = LogisticRegression(regParam=0.02, elasticNetParam=0.5, maxIter=25, tol=1e-4)
+        learner = LogisticRegression(regParam=0.02, elasticNetParam=0.5, maxIter=15, tol=1e-4)
         scored = learner.fit(examples.where(F.col("fold") != fold)).transform(held_out)
         return scored.withColumn("risk_score", vector_to_array(F.col("probability"))[1])
 

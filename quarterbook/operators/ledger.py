@@ -97,11 +97,11 @@ def judge_files(tally: DataFrame) -> DataFrame:
     )
 
 
-def accepted_tally(tally: DataFrame, files: DataFrame) -> DataFrame:
-    """The part of a tally that is left without the files that ``judge_files`` rejected."""
-    identity = _file_identity(tally)
+def without_rejected(rows: DataFrame, files: DataFrame) -> DataFrame:
+    """A tally or lines, less the rows of the files that ``judge_files`` rejected."""
+    identity = _file_identity(rows)
     rejected = files.where(F.col("outcome") != ACCEPTED).select(*identity)
-    return lookup_join(tally, rejected, identity, "left_anti")
+    return lookup_join(rows, rejected, identity, "left_anti")
 
 
 def filer_expenses(tally: DataFrame) -> DataFrame:

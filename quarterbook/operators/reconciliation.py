@@ -1,4 +1,4 @@
-"""Where rows and money are lost, counted twice, or told apart between ledger and warehouse."""
+"""Where rows and money are lost or changed on the way between ledger and warehouse."""
 
 from __future__ import annotations
 
@@ -9,14 +9,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quarterbook.functions.amounts import brazilian_amount, sum_or_zero
-from quarterbook.functions.periods import period_key
+from quarterbook.functions.periods import in_periods, period_key
+from quarterbook.functions.text import first_label
 from quarterbook.operators import ledger
 from quarterbook.operators.accounts import filed_lines
 from quarterbook.operators.columns import union_by_name
-from quarterbook.operators.loading import fact_values, is_attributable
+from quarterbook.operators.facts import periods_of, totals_by
+from quarterbook.operators.loading import FILING_KEY, fact_values, is_attributable
 from quarterbook.operators.records import landed_records
 from quarterbook.operators.registry import company_per_registration
-from quarterbook.operators.relational import best_of, lookup_join, rows_of
+from quarterbook.operators.relational import lookup_join, rows_of
 from quarterbook.operators.validation import KEPT, judge_expenses
 from quarterbook.session import materialize
 
@@ -27,7 +29,7 @@ def stage_counts(lines: DataFrame, entries: DataFrame) -> DataFrame:
     """The rows and money left after each stage from ledger to facts, from one ledger pass."""
     all_amounts = F.sum(brazilian_amount("closing_amount")).alias("ledger_amount")
     tally = materialize(ledger.tally_files(landed_records(lines), extra=[all_amounts]))
-    accepted = ledger.accepted_tally(tally, ledger.judge_files(tally))
+    accepted = ledger.without_rejected(tally, ledger.judge_files(tally))
     companies = company_per_registration(entries).withColumn("is_registered", F.lit(True))
     totals = ledger.quarterly_totals(accepted).join(companies, "reg_id", "left")
 
@@ -107,53 +109,20 @@ def filers_without_entry(lines: DataFrame, entries: DataFrame) -> DataFrame:
     )
 
 
-def resent_files(lines: DataFrame) -> DataFrame:
-    """Files with the same lines, in any order, as a file that arrived before them.
-
-    Fingerprints single out the suspects, and only their lines are shuffled, to be compared
-    exactly with those of their presumed original.
-    """
-    suspects = _lookalike_files(lines)
-    contents = materialize(
-        lookup_join(lines, suspects, "source_file", "inner")
-        .groupBy(*suspects.columns, F.struct(*ledger.LINE_CONTENT).alias("line"))
-        .count()
+def totals_against_facts(totals: DataFrame, expenses: DataFrame) -> DataFrame:
+    """The filings on which quarterly totals and live facts disagree, in the totals' periods."""
+    totals = materialize(totals)
+    facts = totals_by(expenses.where(in_periods(periods_of(totals))), *FILING_KEY)
+    in_ledger, in_facts = F.col("ledger_amount"), F.col("fact_amount")
+    finding = first_label(
+        {"ledger_only": in_facts.isNull(), "facts_only": in_ledger.isNull()}, otherwise="differs"
     )
-    is_original = F.col("source_file") == F.col("original_file")
-    same_line = ["original_file", "line", "count"]
-    originals = contents.where(is_original).select(*same_line, F.lit(True).alias("found"))
     return (
-        lookup_join(contents.where(~is_original), originals, same_line)
-        .groupBy(*suspects.columns)
-        .agg(F.bool_and(F.col("found").isNotNull()).alias("is_copy"))
-        .where("is_copy")
-        .drop("is_copy")
-    )
-
-
-def _lookalike_files(lines: DataFrame) -> DataFrame:
-    """The files that share their size and fingerprint with another, and the earliest of those.
-
-    A fingerprint is the sum of the lines' hashes, which ignores order and adds up task by task.
-    """
-    # The hash skips nulls, so where they stand has to be hashed as well.
-    line_hash = F.xxhash64(*ledger.LINE_CONTENT, *map(F.isnull, ledger.LINE_CONTENT))
-    files = materialize(
-        lines.groupBy("source_file").agg(
-            F.sum(line_hash.cast("decimal(20,0)")).alias("fingerprint"),
-            F.count("*").alias("line_count"),
-            F.min("received_at").alias("received_at"),
-        )
-    )
-    alike = ["fingerprint", "line_count"]
-    earliest = best_of(["source_file"], order=["received_at", "source_file"])["source_file"]
-    originals = (
-        files.groupBy(*alike)
-        .agg(earliest.alias("original_file"), F.count("*").alias("copies"))
-        .where(F.col("copies") > 1)
+        totals.withColumnRenamed("amount", "ledger_amount")
+        .join(facts.withColumnRenamed("amount", "fact_amount"), list(FILING_KEY), "full")
+        .where(~in_ledger.eqNullSafe(in_facts))
+        .select(*FILING_KEY, in_ledger, in_facts, finding.alias("finding"))
     )
-    paired = lookup_join(files, originals, alike, "inner")
-    return paired.select("source_file", "original_file", "line_count")
 
 
 def name_conflicts(expenses: DataFrame, providers: DataFrame) -> DataFrame:

@@ -4,10 +4,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from quarterbook.operators import accounts, profiling, reconciliation, registry
+from quarterbook.operators import accounts, profiling, reconciliation, registry, resends
 from quarterbook.operators.constraints import staging_violations
 from quarterbook.operators.loading import unknown_companies
 from quarterbook.operators.validation import tax_id_verdicts
+from quarterbook.plans.batch.queries import quarterly_expense_totals
 from quarterbook.schemas import (
     EXPENSES,
     LEDGER_LINES,
@@ -72,6 +73,12 @@ def ledger_stage_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return reconciliation.stage_counts(lines, _clean_registry(spark, data_dir))
 
 
+def ledger_fact_differences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The filings whose live facts are missing, surplus or unequal to the landed ledger's."""
+    totals = quarterly_expense_totals(spark, data_dir)
+    return reconciliation.totals_against_facts(totals, read_table(spark, data_dir, EXPENSES))
+
+
 def unregistered_filers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Registrations that file medical expenses but are not in the registry."""
     lines = read_table(spark, data_dir, LEDGER_LINES)
@@ -80,7 +87,7 @@ def unregistered_filers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def resent_ledger_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Files that repeat an earlier file under another name, and so count twice."""
-    return reconciliation.resent_files(read_table(spark, data_dir, LEDGER_LINES))
+    return resends.resent_files(read_table(spark, data_dir, LEDGER_LINES))
 
 
 def leaf_expense_totals(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from quarterbook.jobs import stages
-from quarterbook.operators import ledger, registry, validation
+from quarterbook.operators import ledger, registry, resends, validation
 from quarterbook.operators.ledger import EXPENSE_KEYWORDS
 from quarterbook.operators.records import landed_records
 from quarterbook.schemas import (
@@ -37,6 +37,11 @@ def quarterly_expense_totals(
     return write_table(stages.sum_accepted_files(records, out, keywords).totals, f"{out}/totals")
 
 
+def latest_version_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The quarterly totals without the files that were sent again or amended later."""
+    return resends.totals_of_latest_versions(read_table(spark, data_dir, LEDGER_LINES))
+
+
 def landed_file_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which files of the landed ledger count towards the totals, and their row counts."""
     records = landed_records(read_table(spark, data_dir, LEDGER_LINES))
@@ -51,6 +56,12 @@ def consolidate_expenses(spark: SparkSession, data_dir: str) -> DataFrame:
     return stages.run_consolidation(stages.sum_accepted_files(records, out).totals, entries, out)
 
 
+def consolidate_as_of_quarter(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The quarterly totals, each credited to the company that held the registration then."""
+    entries = registry.clean_entries(read_table(spark, data_dir, REGISTRY_ROWS))
+    return validation.consolidate_as_of(quarterly_expense_totals(spark, data_dir), entries)
+
+
 def validate_and_summarize(spark: SparkSession, data_dir: str) -> DataFrame:
     """Total, mean and deviation of the valid staged expenses per name and state, exported."""
     staged = read_table(spark, data_dir, STAGED_EXPENSES)

@@ -47,6 +47,6 @@ def _apply(lines: DataFrame, draft: Draft) -> None:
 
     withdrawn = lookup_join(draft.read(CONTRIBUTIONS), newly_bad, "source_file", "left_semi")
     debits = withdrawn.withColumns({name: -F.col(name) for name in ("line_count", "amount")})
-    arrived = ledger.filer_expenses(ledger.accepted_tally(tally, draft.read(REJECTED_FILES)))
+    arrived = ledger.filer_expenses(ledger.without_rejected(tally, draft.read(REJECTED_FILES)))
     credits = draft.append(CONTRIBUTIONS, arrived.withColumnRenamed("expense_rows", "line_count"))
     draft.upsert(TOTALS, credits.unionByName(debits))

@@ -128,10 +128,13 @@ def _ledger_lines(random: Random) -> list[tuple]:
         "reordered": [other, one, one],
         "same_day": [one, other, one],
         "recounted": [one, other, other],
+        "amended": [one, other, (*one[:4], "3")],
+        "unsound": [one, other, (*one[:4], "x")],
         "shifted": [one, shifted, other],
     }
+    delays = {"reordered": 1, "amended": 2, "unsound": 3}
     for name, content in copies.items():
-        rows += [(*line, f"1T2023_{name}.csv", day(name == "reordered")) for line in content]
+        rows += [(*line, f"1T2023_{name}.csv", day(delays.get(name, 0))) for line in content]
     random.shuffle(rows)
     return rows
 

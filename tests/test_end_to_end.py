@@ -168,7 +168,8 @@ def test_bad_requests_fail_with_a_message(home, capsys):
     assert run("search", home / "warehouse", "--page-size", 101) == 1
     assert run("provider", home / "warehouse", "1234567000195") == 1
     assert run("report", home / "nowhere", "growth") == 1
-    assert capsys.readouterr().err.count("error: ") == 3
+    assert run("batch", home / "downloads", home / "run") == 1
+    assert capsys.readouterr().err.count("error: ") == 4
 
 
 def test_each_stage_runs_alone_from_the_files_before_it(spark, home, tmp_path):
