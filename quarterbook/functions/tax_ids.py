@@ -5,9 +5,10 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from quarterbook.functions.text import ColumnOrName, first_label
+from quarterbook.functions.text import ColumnOrName, as_column, first_label, is_blank
 
 TAX_ID_LENGTH = 14
+VALID = "valid"
 
 # The weights of the digits that precede each check digit.
 FIRST_CHECK_WEIGHTS = (5, 4, 3, 2, 9, 8, 7, 6, 5, 4, 3, 2)
@@ -19,30 +20,33 @@ def has_tax_id_length(digits: ColumnOrName) -> Column:
     return F.length(digits).eqNullSafe(TAX_ID_LENGTH)
 
 
-def tax_id_verdict(column: str) -> Column:
-    """Judge a column of digits: missing, wrong_length, same_digits, bad_check_digit or valid."""
-    digits = F.col(column)
-    checks_hold = _check_holds(column, FIRST_CHECK_WEIGHTS) & _check_holds(
-        column, SECOND_CHECK_WEIGHTS
-    )
+def tax_id_number(digits: ColumnOrName) -> Column:
+    """A string of digits as a number, if it is as long as a tax id; otherwise null."""
+    return F.when(has_tax_id_length(digits), as_column(digits).try_cast("bigint"))
+
+
+def tax_id_verdict(digits: ColumnOrName, number_column: str) -> Column:
+    """Judge a tax id: missing, wrong_length, same_digits, bad_check_digit or valid.
+
+    ``number_column`` names its ``tax_id_number``. Taking the digits from that by division is
+    several times faster than cutting them out of the text.
+    """
+    number = F.col(number_column)
+    first_holds = _check_holds(number_column, FIRST_CHECK_WEIGHTS)
+    second_holds = _check_holds(number_column, SECOND_CHECK_WEIGHTS)
     return first_label(
         {
-            "missing": digits.isNull() | (digits == ""),
-            "wrong_length": ~has_tax_id_length(digits),
-            "same_digits": digits == F.repeat(digits.substr(1, 1), TAX_ID_LENGTH),
-            "bad_check_digit": ~checks_hold,
+            "missing": is_blank(digits),
+            "wrong_length": number.isNull(),
+            "same_digits": number % int("1" * TAX_ID_LENGTH) == 0,
+            "bad_check_digit": ~(first_holds & second_holds),
         },
-        otherwise="valid",
+        otherwise=VALID,
     )
 
 
-def is_valid_tax_id(column: str) -> Column:
-    """Whether a column of digits holds a tax id with the right check digits. Never null."""
-    return tax_id_verdict(column) == "valid"
-
-
-def _check_holds(column: str, weights: tuple[int, ...]) -> Column:
+def _check_holds(number_column: str, weights: tuple[int, ...]) -> Column:
     """Whether the digit after the weighted ones is 11 less their remainder, 10 and 11 being 0."""
-    values = [f"(ascii(substr(`{column}`, {at + 1}, 1)) - 48)" for at in range(len(weights) + 1)]
-    weighted = " + ".join(f"{weight} * {value}" for weight, value in zip(weights, values))
-    return F.expr(f"{values[-1]} = pmod(-({weighted}), 11) % 10")
+    digits = [f"(`{number_column}` div {10**power} % 10)" for power in range(TAX_ID_LENGTH)][::-1]
+    weighted = " + ".join(f"{weight} * {digit}" for weight, digit in zip(weights, digits))
+    return F.expr(f"{digits[len(weights)]} = pmod(-({weighted}), 11) % 10")

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+import string
 from collections.abc import Sequence
 
 from pyspark.sql import Column
@@ -64,7 +65,8 @@ def repaired_or_null(text: ColumnOrName) -> Column:
 def two_letter_state(text: ColumnOrName) -> Column:
     """The first two ASCII letters in upper case (``r.j.`` is RJ); null if there are fewer."""
     letters = F.regexp_replace(text, "[^A-Za-z]+", "")
-    return F.upper(F.regexp_substr(letters, F.lit(r"\A..")))
+    first_two = F.regexp_substr(letters, F.lit(r"\A.."))
+    return F.translate(first_two, string.ascii_lowercase, string.ascii_uppercase)
 
 
 def contains_any(text: ColumnOrName, keywords: Sequence[str]) -> Column:

@@ -8,8 +8,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quarterbook.functions.tax_ids import is_valid_tax_id
-from quarterbook.operators.relational import lookup_join, rows_of, with_computed_once
+from quarterbook.functions.tax_ids import VALID
+from quarterbook.operators.relational import lookup_join, rows_of
+from quarterbook.operators.validation import with_tax_id_verdict
 from quarterbook.session import materialize, ship_with_tasks
 
 
@@ -19,10 +20,8 @@ def identity_groups(entries: DataFrame) -> DataFrame:
     The holders of a registration are each linked to the lowest of them instead of to one
     another, so a widely shared number costs one link per holder.
     """
-    tax_ids = with_computed_once(entries, {"tax_id": F.col("tax_id")})
-    holdings = materialize(
-        tax_ids.where(is_valid_tax_id("tax_id")).select("tax_id", "reg_id").distinct()
-    )
+    valid = with_tax_id_verdict(entries, "tax_id").where(F.col("verdict") == VALID)
+    holdings = materialize(valid.select("tax_id", "reg_id").distinct())
     lowest_holders = holdings.dropna().groupBy("reg_id").agg(F.min("tax_id").alias("parent"))
     links = lookup_join(holdings, lowest_holders, "reg_id", "inner")
     roots = component_roots(links.select(F.col("tax_id").alias("node"), "parent"))

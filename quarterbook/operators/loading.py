@@ -15,7 +15,7 @@ from quarterbook.functions.tax_ids import has_tax_id_length
 from quarterbook.functions.text import blank_to_null, digits_only, first_label, two_letter_state
 from quarterbook.operators.columns import union_by_name, union_tagged
 from quarterbook.operators.registry import side_by_side
-from quarterbook.operators.relational import best_of, lookup_join
+from quarterbook.operators.relational import best_of, lookup_join, with_computed_once
 from quarterbook.schemas import ACTIVE, NO_MATCH, PERIOD, PROVIDER_ATTRIBUTES, UNKNOWN
 
 FACT_COLUMNS = ("reg_id", "tax_id", "legal_name", *PERIOD, "amount")
@@ -39,7 +39,7 @@ def fact_values() -> dict[str, Column]:
 
 def expense_facts(staged: DataFrame) -> DataFrame:
     """The staged expenses whose six values are all usable, typed."""
-    return staged.withColumns(fact_values()).select(*FACT_COLUMNS).dropna()
+    return with_computed_once(staged, fact_values()).select(*FACT_COLUMNS).dropna()
 
 
 def is_attributable() -> Column:

@@ -7,8 +7,9 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from quarterbook.functions import amounts, periods, tax_ids, text
+from quarterbook.functions import amounts, periods, text
 from quarterbook.functions.delimited import header_fields
+from quarterbook.operators.validation import with_tax_id_verdict
 from tests.builders import frame, valid_tax_id
 from tests.compare import rows_of
 
@@ -25,6 +26,11 @@ def check(spark, function, cases: dict, kind: str = "string") -> None:
     assert dict(rows_of(inputs.select("value", function("value")))) == cases
 
 
+def verdicts(spark, tax_ids) -> dict:
+    inputs = frame(spark, "digits string", [(digits,) for digits in tax_ids])
+    return dict(rows_of(with_tax_id_verdict(inputs, "digits")))
+
+
 def test_brazilian_amounts(spark):
     parsed = {"1.234,56": "1234.56", "1.234": "1234", " -0,505 ": "-0.51", "+7": "7"}
     refused = ["abc", "NaN", "1e3", "R$ 5", ",5", "5,", "1,2,3", "5\n", "9" * 21, "", None]
@@ -77,13 +83,14 @@ def test_tax_id_verdicts(spark):
         "": "missing",
         None: "missing",
     }
-    check(spark, tax_ids.tax_id_verdict, cases)
+    assert verdicts(spark, cases) == cases
 
 
 def test_only_one_ending_makes_a_tax_id_valid(spark):
     valid = {valid_tax_id(number * 32_452_843_007) for number in range(1, 30)}
     endings = [f"{tax_id[:12]}{ending:02d}" for tax_id in valid for ending in range(100)]
-    check(spark, tax_ids.is_valid_tax_id, {tax_id: tax_id in valid for tax_id in endings})
+    expected = {tax_id: "valid" if tax_id in valid else "bad_check_digit" for tax_id in endings}
+    assert verdicts(spark, endings) == expected
 
 
 def test_file_periods(spark):
