@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from quarterbook.functions.tax_ids import VALID
 from quarterbook.operators.relational import lookup_join, rows_of
 from quarterbook.operators.validation import with_tax_id_verdict
-from quarterbook.session import materialize, ship_with_tasks
+from quarterbook.session import materialize, materialize_as_table, ship_with_tasks
 
 
 def identity_groups(entries: DataFrame) -> DataFrame:
@@ -49,13 +49,14 @@ def component_roots(links: DataFrame) -> DataFrame:
     Links run from a node to a lower or equal parent, and a component's lowest node gets no row.
     This is the alternating star algorithm of Kiveris et al., "Connected Components in MapReduce
     and Beyond" (2014), whose passes grow with the logarithm of a chain's length. Each pass also
-    collapses the links that happen to share a batch, and ends in a reliable checkpoint.
+    collapses the links that happen to share a batch, and is saved to the shared folder.
     """
     ship_with_tasks(_collapse_batches)
     while True:
         # Sorted, so that a task that is run again cuts the same batches and gives the same links.
         batches = links.distinct().sortWithinPartitions("parent", "node")
-        links = materialize(batches.mapInArrow(_collapse_batches, batches.schema).distinct())
+        collapsed = batches.mapInArrow(_collapse_batches, batches.schema)
+        links = materialize_as_table(collapsed.distinct())
         if _forms_stars(links):
             return links
         links = _small_star(_large_star(links))

@@ -56,7 +56,7 @@ def _rarest_first(names: DataFrame) -> DataFrame:
     """Each name's distinct trigrams as ``grams``, the rarest over all names first."""
     trigrams = F.array_distinct(F.regexp_extract_all("name", F.lit("(?s)(?=(...))."), 1))
     own = F.when(F.length("name") < 3, F.array("name")).otherwise(trigrams)
-    uses = names.select("name_id", F.explode(own).alias("gram"))
+    uses = names.select("name_id", F.explode(own).alias("gram")).withColumn("gram", _packed("gram"))
     by_rarity = F.sort_array(F.collect_list(F.struct("count", "gram")))
     return (
         lookup_join(uses, uses.groupBy("gram").count(), "gram")
@@ -65,6 +65,13 @@ def _rarest_first(names: DataFrame) -> DataFrame:
     )
 
 
+def _packed(gram: str) -> Column:
+    """Up to three characters as one number, 21 bits each, which compares much faster than text."""
+    characters = [F.substring(gram, place, 1) for place in (1, 2, 3)]
+    codes = [(F.ascii(character) + F.length(character)).cast("bigint") for character in characters]
+    return sum(F.shiftleft(code, 21 * place) for place, code in enumerate(codes))
+
+
 def _buckets(names: DataFrame, minimum: Fraction, block_size: int) -> DataFrame:
     """Each name once per ``bucket`` in which it may meet a similar one.
 
@@ -73,13 +80,13 @@ def _buckets(names: DataFrame, minimum: Fraction, block_size: int) -> DataFrame:
     """
     size = F.size("grams")
     overlap = F.ceil(size * minimum.numerator / minimum.denominator).cast("int")
-    entries = materialize(names).withColumns({"bucket": F.lit(""), "place": F.lit(0)})
+    entries = materialize(names).withColumns({"bucket": F.lit(0), "place": F.lit(0)})
     settled = []
     for depth in range(1, MAX_DEPTH + 1):
         next_places = F.sequence(F.col("place") + 1, F.least(size - overlap + depth, size))
         entries = (
             entries.withColumn("place", F.explode(next_places))
-            .withColumn("bucket", F.concat("bucket", F.element_at("grams", F.col("place"))))
+            .withColumn("bucket", F.xxhash64("bucket", F.element_at("grams", F.col("place"))))
             .withColumn("depth", F.lit(depth))
         )
         crowded = materialize(

@@ -44,13 +44,14 @@ def read_ledger_workbooks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ledger_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every loose file, whether it is used or why not, and its row counts."""
-    files = ledger.judge_files(ledger.tally_files(_loose_records(spark, data_dir)))
+    records = ledger_files.read_whole_files(_loose_files(spark, data_dir))
+    files = ledger.judge_files(ledger.tally_files(records))
     return files.withColumnRenamed("source_file", "file_path")
 
 
 def ledger_header_layouts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The header layouts in use, so that a drifting one is noticed before its data is lost."""
-    return header_layouts(_loose_records(spark, data_dir))
+    return header_layouts(ledger_files.read_whole_files(_loose_files(spark, data_dir)))
 
 
 def read_registry_by_header(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -80,8 +81,3 @@ def stage_file_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _loose_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, LEDGER_FILES).toDF("source_file", "content")
-
-
-def _loose_records(spark: SparkSession, data_dir: str) -> DataFrame:
-    files = ledger_files.split_large_files(_loose_files(spark, data_dir))
-    return ledger_files.read_ledger_contents(files)

@@ -2,7 +2,10 @@
 
 import hashlib
 from collections import Counter, defaultdict
+from pathlib import Path
+from random import Random
 
+import pyarrow.parquet as pq
 import pytest
 
 from quarterbook.errors import MissingInputError
@@ -96,8 +99,7 @@ def test_file_audit(spark, data_dir, files):
 def test_cutting_large_files_changes_no_report(spark, odd_dir, monkeypatch):
     queries = (intake.ledger_file_audit, intake.ledger_header_layouts)
     whole = [rows_of(query(spark, odd_dir)) for query in queries]
-    monkeypatch.setattr(ledger_files, "LARGE_FILE_BYTES", 1)
-    monkeypatch.setattr(ledger_files, "LINES_PER_PIECE", 3)
+    monkeypatch.setattr(ledger_files, "PIECE_BYTES", 1)
     for query, expected in zip(queries, whole):
         assert_rows(query(spark, odd_dir), expected)
 
@@ -169,6 +171,15 @@ def test_members_cut_into_blocks_lose_nothing(spark):
     assert_rows(usable_rows(records).select(*LEDGER_HEADERS), rows * 2)
 
 
+def test_a_huge_member_is_stored_for_several_tasks(spark, out):
+    members = {f"{number}.csv": b"x" for number in range(300)}
+    members["1T2025.csv"] = Random(1).randbytes(20 << 20)
+    delivery = (1, "a.zip", day(0), zip_file(members, compression=0))
+    extract_archives(frame(spark, LEDGER_ARCHIVES, [delivery]), out)
+    parts = Path(out, "members").glob("part-*")
+    assert sum(pq.ParquetFile(part).num_row_groups for part in parts) >= 3
+
+
 def test_nothing_is_stored_from_a_corrupt_archive(spark, out):
     # A made-up archive whose second member is damaged on purpose.
     sound = zip_file({"1T2025.csv": text_file(LEDGER_HEADER), "b.txt": b"intact"}, compression=0)
