@@ -102,7 +102,10 @@ class Snapshot:
 
 
 class Draft(Snapshot):
-    """Writes that only this object can read, so they can be checked before ``commit``."""
+    """Writes that only this object can read, so they can be checked before ``commit``.
+
+    Different tables may be written from different threads.
+    """
 
     def replace(self, table: Table, rows: DataFrame) -> None:
         """Make ``rows`` the whole table."""
@@ -122,8 +125,7 @@ class Draft(Snapshot):
         self.folders[table.name] = kept + written
 
     def upsert(self, table: Table, rows: DataFrame) -> None:
-        """Apply changed ``rows`` by key. Unless the table is additive, a version may hold only
-        one change per key.
+        """Apply changed ``rows`` by key: one per key and version, unless the table is additive.
 
         Just the changes are written, and readers merge them. Every so often the table is
         rewritten, which bounds the work that readers have to do.

@@ -15,8 +15,8 @@ def deliveries(
 ) -> Iterator[DataFrame]:
     """Split all rows into ``count`` deliveries, and yield the inbox's stream as each arrives.
 
-    Running a job on every yield makes it stop and resume between deliveries. They are mixed at
-    random, unless ``in_order_of`` names a timestamp column by which they must follow each other.
+    Running a job on every yield makes it stop and resume between deliveries. Rows are dealt out
+    by a hash, unless ``in_order_of`` names a timestamp column that the deliveries must follow.
     """
     spark = rows.sparkSession
     if in_order_of:

@@ -19,8 +19,9 @@ def rows_of(result: DataFrame) -> list[tuple]:
     return [_frozen(row) for row in result.collect()]
 
 
-def assert_rows(actual: DataFrame | Iterable, expected: Iterable) -> None:
+def assert_rows(actual: DataFrame | pa.Table | Iterable, expected: Iterable) -> None:
     """Equal as bags of rows. Floats may differ by their last few digits, nothing else may."""
+    actual = actual.to_pylist() if isinstance(actual, pa.Table) else actual
     actual = rows_of(actual) if isinstance(actual, DataFrame) else map(_frozen, actual)
     got, wanted = Counter(actual), Counter(map(_frozen, expected))
     surplus = sorted((got - wanted).elements(), key=_order)
@@ -40,10 +41,10 @@ def run_sql(name: str, data_dir: str, **replacements: pa.Table) -> pa.Table:
         return database.sql(statement).to_arrow_table()
 
 
-def assert_matches_sql(result: DataFrame, name: str, data_dir: str) -> None:
+def assert_matches_sql(result: DataFrame | pa.Table, name: str, data_dir: str) -> None:
     """Equal in column names, types and rows to the query's SQL over the same tables."""
     expected = run_sql(name, data_dir)
-    actual = result.toArrow()
+    actual = result.toArrow() if isinstance(result, DataFrame) else result
     assert actual.column_names == expected.column_names
     for got, wanted in zip(actual.schema, expected.schema):
         assert got.type.num_fields or got.type == wanted.type, f"{got} != {wanted}"

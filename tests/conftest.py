@@ -3,9 +3,12 @@
 from __future__ import annotations
 
 import os
+from concurrent.futures import ThreadPoolExecutor
 
+import pyarrow as pa
 import pytest
 
+from quarterbook.cli import ready_made_queries
 from quarterbook.operators import relational
 from quarterbook.session import CHECKPOINT_DIR, build_session
 from quarterbook.sources.store import TableStore
@@ -42,6 +45,31 @@ def data_dir(request) -> str:
     return request.getfixturevalue(request.param)
 
 
+@pytest.fixture(scope="module")
+def running_queries(request, spark):
+    """The queries of this module's selected tests, a few at a time: one leaves most cores idle."""
+    queries = ready_made_queries()
+
+    def run(name: str, folder: str) -> pa.Table:
+        return queries[name](spark, folder).toArrow()
+
+    tests = [test for test in request.session.items if "result" in test.fixturenames]
+    cases = [_query_case(test) for test in tests if test.module is request.module]
+    pool = ThreadPoolExecutor(6)
+    yield {case: pool.submit(run, case[0], request.getfixturevalue(case[1])) for case in cases}
+    pool.shutdown(cancel_futures=True)
+
+
+@pytest.fixture
+def result(request, running_queries, data_dir) -> pa.Table:
+    """What the query named by the test's ``query`` mark returns for its ``data_dir``."""
+    return running_queries[_query_case(request.node)].result()
+
+
+def _query_case(test: pytest.Item) -> tuple[str, str]:
+    return test.get_closest_marker("query").args[0], test.callspec.params["data_dir"]
+
+
 @pytest.fixture
 def store(spark, tmp_path) -> TableStore:
     return TableStore(spark, str(tmp_path / "store"))

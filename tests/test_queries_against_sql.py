@@ -1,33 +1,17 @@
 """Every query that has SQL beside it must return the same rows, on sample and on odd tables."""
 
-from concurrent.futures import ThreadPoolExecutor
-
 import pytest
 
-from quarterbook.cli import ready_made_queries
 from quarterbook.plans.expected import sql_files
 from tests.compare import assert_matches_sql
 
-QUERIES = ready_made_queries()
-STATED = [name for name, path in sql_files().items() if path.parent.name != "shared"]
-
-
-@pytest.fixture(scope="module")
-def comparisons(request, spark, sample_dir, odd_dir):
-    """The selected comparisons, started a few at a time because one leaves most cores idle."""
-    folders = {"sample": sample_dir, "odd": odd_dir}
-
-    def compare(name, tables):
-        assert_matches_sql(QUERIES[name](spark, folders[tables]), name, folders[tables])
-
-    items = [item for item in request.session.items if "comparisons" in item.fixturenames]
-    cases = [(item.callspec.params["name"], item.callspec.params["tables"]) for item in items]
-    pool = ThreadPoolExecutor(4)
-    yield {case: pool.submit(compare, *case) for case in cases}
-    pool.shutdown(cancel_futures=True)
+STATED = [
+    pytest.param(name, marks=pytest.mark.query(name))
+    for name, path in sql_files().items()
+    if path.parent.name != "shared"
+]
 
 
-@pytest.mark.parametrize("tables", ["sample", "odd"])
 @pytest.mark.parametrize("name", STATED)
-def test_query_matches_its_sql(comparisons, name, tables):
-    comparisons[name, tables].result()
+def test_query_matches_its_sql(result, name, data_dir):
+    assert_matches_sql(result, name, data_dir)

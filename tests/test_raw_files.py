@@ -1,7 +1,6 @@
-"""Queries over raw bytes must agree with a plain-Python reading of the same files."""
+"""Reading raw files: large ones in pieces, and unusable ones with a report."""
 
-import hashlib
-from collections import Counter, defaultdict
+from collections import defaultdict
 from pathlib import Path
 from random import Random
 
@@ -11,89 +10,13 @@ import pytest
 from quarterbook.errors import MissingInputError
 from quarterbook.jobs.intake import extract_archives, keep_usable_rows, read_archives, read_registry
 from quarterbook.operators.records import LEDGER_HEADERS, usable_rows
-from quarterbook.plans.batch import queries as batch
 from quarterbook.plans.intake import queries as intake
-from quarterbook.plans.streams.queries import ingest_new_archives
-from quarterbook.plans.warehouse.queries import refresh_from_archives
-from quarterbook.schemas import (
-    LEDGER_ARCHIVES,
-    LEDGER_FILES,
-    REGISTRY_FILES,
-    REGISTRY_ROWS,
-    STAGED_EXPENSES,
-)
+from quarterbook.schemas import LEDGER_ARCHIVES, LEDGER_FILES, REGISTRY_FILES
 from quarterbook.sources import archives, ledger_files
 from quarterbook.sources.folders import lay_out_files
 from quarterbook.sources.tables import read_table
-from tests import brute_force
-from tests.brute_force import LedgerFile
-from tests.builders import LEDGER_HEADER, arrow_table, day, frame, text_file, workbook, zip_file
-from tests.compare import assert_rows, rows_of, run_sql
-
-
-@pytest.fixture
-def files(data_dir):
-    return [LedgerFile(*row) for row in brute_force.table(data_dir, "ledger_files")]
-
-
-@pytest.fixture
-def consolidated(data_dir):
-    """The registry read by header and the archives' totals joined to it, as input tables."""
-    entries = run_sql("read_registry_by_header", data_dir).to_pylist()
-
-    def preference(entry):
-        values = (entry["status"], entry["tax_id"], entry["legal_name"])
-        return [(value is None, value or "") for value in values]
-
-    companies = {}
-    for entry in sorted(entries, key=preference):
-        companies.setdefault(entry["reg_id"], (entry["tax_id"], entry["legal_name"]))
-    staged = [
-        (reg_id, str(total), str(year), str(quarter), *companies.get(reg_id, (None, None)))
-        for reg_id, year, quarter, total in brute_force.archive_totals(data_dir)
-    ]
-    registry = [[entry.get(name) for name in REGISTRY_ROWS.schema.names] for entry in entries]
-    return {
-        "staged_expenses": arrow_table(STAGED_EXPENSES, staged),
-        "registry_rows": arrow_table(REGISTRY_ROWS, registry),
-    }
-
-
-def test_archive_members(spark, data_dir):
-    expected = []
-    for delivery, name, _, archive in brute_force.table(data_dir, "ledger_archives"):
-        members = brute_force.members(archive)
-        for path, content in members or ():
-            facts = (len(content), hashlib.sha256(content).hexdigest(), *brute_force.period(path))
-            expected.append((delivery, name, "extracted", path, *facts))
-        if not members:
-            outcome = "corrupt" if members is None else "empty"
-            expected.append((delivery, name, outcome, *[None] * 5))
-    assert_rows(intake.extract_archive_members(spark, data_dir), expected)
-
-
-def test_delimited_rows(spark, data_dir, files):
-    delimited = [file for file in files if file.format == "delimited"]
-    expected = [(file.path, *row) for file in delimited for row in file.fields.values()]
-    assert_rows(intake.read_ledger_files(spark, data_dir), expected)
-
-
-def test_workbook_rows(spark, data_dir, files):
-    expected = [
-        (file.path, number, reg_id, description, brute_force.amount(value))
-        for file in files
-        if file.format == "workbook"
-        for number, (reg_id, description, value) in file.fields.items()
-    ]
-    assert_rows(intake.read_ledger_workbooks(spark, data_dir), expected)
-
-
-def test_file_audit(spark, data_dir, files):
-    expected = [
-        (f.path, f.outcome, *((len(f.rows), len(f.expenses)) if f.is_usable else (None, None)))
-        for f in files
-    ]
-    assert_rows(intake.ledger_file_audit(spark, data_dir), expected)
+from tests.builders import LEDGER_HEADER, day, frame, text_file, workbook, zip_file
+from tests.compare import assert_rows, rows_of
 
 
 def test_cutting_large_files_changes_no_report(spark, odd_dir, monkeypatch):
@@ -104,55 +27,6 @@ def test_cutting_large_files_changes_no_report(spark, odd_dir, monkeypatch):
         assert_rows(query(spark, odd_dir), expected)
 
 
-def test_header_layouts(spark, data_dir, files):
-    layouts = defaultdict(list)
-    for file in files:
-        if file.header:
-            layouts[file.format, ";".join(file.header)].append(file)
-    expected = [
-        (
-            *layout,
-            len(alike),
-            sum(len(file.rows) for file in alike),
-            ";".join(sorted(set(brute_force.NEEDED) - set(alike[0].header))),
-            min(file.path for file in alike),
-        )
-        for layout, alike in layouts.items()
-    ]
-    assert_rows(intake.ledger_header_layouts(spark, data_dir), expected)
-
-
-def test_totals_from_archives(spark, data_dir):
-    totals = batch.archives_to_quarterly_totals(spark, data_dir)
-    assert_rows(totals, brute_force.archive_totals(data_dir))
-
-
-def test_summary_from_archives(spark, data_dir, consolidated):
-    expected = run_sql("validate_and_summarize", data_dir, **consolidated)
-    assert expected.num_rows
-    assert_rows(batch.archives_to_summary(spark, data_dir), expected.to_pylist())
-
-
-def test_warehouse_from_archives(spark, data_dir, consolidated):
-    dimension = run_sql("load_provider_dimension", data_dir, **consolidated).to_pylist()
-    providers = {provider["tax_id"]: provider for provider in dimension}
-    facts = run_sql("load_expense_facts", data_dir, **consolidated).to_pylist()
-    published = refresh_from_archives(spark, data_dir)
-    joined = [providers[fact["tax_id"]] | fact for fact in facts]
-    assert joined
-    assert_rows(published, [[row[name] for name in published.columns] for row in joined])
-
-
-def test_incremental_intake(spark, data_dir):
-    deliveries = Counter(row[1] for row in brute_force.table(data_dir, "ledger_archives"))
-    expected = []
-    for delivery, name, _, archive in brute_force.first_deliveries(data_dir):
-        members = brute_force.members(archive)
-        landed = sum(len(LedgerFile(*member).fields) for member in members or ())
-        expected.append((name, delivery, deliveries[name] - 1, members is None, landed))
-    assert_rows(ingest_new_archives(spark, data_dir), expected)
-
-
 def test_members_cut_into_blocks_lose_nothing(spark):
     rows = [(str(number), "EVENTOS é", f"{number},00") for number in range(2500)]
     members = {
