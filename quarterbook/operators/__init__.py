@@ -1 +1,5 @@
-"""DataFrame-to-DataFrame transformations. None of them reads or writes a path."""
+"""DataFrame-to-DataFrame transformations.
+
+None takes a path. Those that need a result twice, or its size, compute it into the session's
+shared folder when they are called.
+"""

@@ -80,7 +80,10 @@ def _buckets(names: DataFrame, minimum: Fraction, block_size: int) -> DataFrame:
     """
     size = F.size("grams")
     overlap = F.ceil(size * minimum.numerator / minimum.denominator).cast("int")
-    entries = materialize(names).withColumns({"bucket": F.lit(0), "place": F.lit(0)})
+    # A name meets the shorter ones in their own band of sizes. That keeps the few very long names,
+    # which would be split a great many ways, out of the crowded buckets.
+    bands = F.sequence(F.floor(F.log(4.0, overlap)), F.floor(F.log(4.0, size)))
+    entries = materialize(names).withColumns({"bucket": F.explode(bands), "place": F.lit(0)})
     settled = []
     for depth in range(1, MAX_DEPTH + 1):
         next_places = F.sequence(F.col("place") + 1, F.least(size - overlap + depth, size))

@@ -25,6 +25,7 @@ class Folder:
         return uri.getScheme(), uri.getAuthority() or "", uri.getPath()
 
     def exists(self, name: str = ".") -> bool:
+        """Whether there is a file or folder of that name."""
         return self._files.exists(self._path(name))
 
     def has_files(self) -> bool:
@@ -41,6 +42,7 @@ class Folder:
         return self._name(matches[len(matches) - 1]) if matches else None
 
     def read_text(self, name: str) -> str:
+        """The content of a small UTF-8 file."""
         stream = self._files.open(self._path(name))
         try:
             return bytes(stream.readAllBytes()).decode()
@@ -73,6 +75,7 @@ class Folder:
         return self._files.getFileStatus(self._path(name)).getModificationTime() / 1000
 
     def touch(self, name: str) -> None:
+        """Set the file's modification time to now."""
         self._files.setTimes(self._path(name), int(time.time() * 1000), -1)
 
     def remove_created(self, name: str) -> None:
