@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quarterbook.functions.text import ColumnOrName, as_column
-from quarterbook.session import materialize
+from quarterbook.session import SHUFFLE_PARTITIONS, materialize
 
 BROADCAST_LIMIT_BYTES = 32 << 20
 
@@ -53,7 +53,7 @@ def _salted_join(rows: DataFrame, lookup: DataFrame, keys: list[str], how: str)
     """A shuffled join that spreads each hot key over all tasks, with a copy of its lookup rows."""
     key_hash = F.xxhash64(*keys)
     hot_keys = rows.select(key_hash.alias("key")).freqItems(["key"], HOT_KEY_SHARE).first()[0]
-    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    tasks = int(rows.sparkSession.conf.get(SHUFFLE_PARTITIONS))
     spread = F.when(key_hash.isin(hot_keys), tasks).otherwise(1)
     # The input partition separates even identical rows and, unlike a random salt, is the same
     # when a task is run again.

@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from quarterbook.errors import InvalidArgumentError
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
+SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 
 DEFAULT_SETTINGS = {
     "spark.ui.enabled": "false",
@@ -38,7 +39,10 @@ def build_session(
     builder = SparkSession.builder.appName("quarterbook")
     if master:
         builder = builder.master(master)
-    return builder.config(map={**DEFAULT_SETTINGS, **(settings or {})}).getOrCreate()
+    spark = builder.config(map={**DEFAULT_SETTINGS, **(settings or {})}).getOrCreate()
+    if _is_local(spark) and spark.conf.get(SHUFFLE_PARTITIONS, None) is None:
+        spark.conf.set(SHUFFLE_PARTITIONS, spark.sparkContext.defaultParallelism)
+    return spark
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -49,7 +53,7 @@ def shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     folder = spark.conf.get(CHECKPOINT_DIR, None) or context.getCheckpointDir()
     if not folder:
-        if context.master.partition("[")[0] != "local":
+        if not _is_local(spark):
             raise InvalidArgumentError(f"Set {CHECKPOINT_DIR} to a folder shared by the cluster.")
         folder = tempfile.mkdtemp(prefix="quarterbook-")
     if context.getCheckpointDir() is None:
@@ -95,3 +99,7 @@ def run_together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
 def ship_with_tasks(function: Callable) -> None:
     """Send a function's module along with the tasks, so that executors need no install."""
     cloudpickle.register_pickle_by_value(sys.modules[function.__module__])
+
+
+def _is_local(spark: SparkSession) -> bool:
+    return spark.sparkContext.master.partition("[")[0] == "local"

@@ -46,7 +46,7 @@ def _apply(lines: DataFrame, draft: Draft) -> None:
     newly_bad = draft.append(REJECTED_FILES, bad_files.join(known_bad, "source_file", "left_anti"))
 
     withdrawn = lookup_join(draft.read(CONTRIBUTIONS), newly_bad, "source_file", "left_semi")
-    debits = withdrawn.withColumns({name: -F.col(name) for name in ("line_count", "amount")})
+    taken_out = withdrawn.withColumns({name: -F.col(name) for name in ("line_count", "amount")})
     arrived = ledger.filer_expenses(ledger.without_rejected(tally, draft.read(REJECTED_FILES)))
-    credits = draft.append(CONTRIBUTIONS, arrived.withColumnRenamed("expense_rows", "line_count"))
-    draft.upsert(TOTALS, credits.unionByName(debits))
+    added = draft.append(CONTRIBUTIONS, arrived.withColumnRenamed("expense_rows", "line_count"))
+    draft.upsert(TOTALS, added.unionByName(taken_out))

@@ -6,6 +6,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
+from quarterbook.errors import MissingInputError
 from quarterbook.sources.store import Draft, TableStore
 
 
@@ -24,9 +25,13 @@ def process_available(
 
     def publish(batch: DataFrame, batch_id: int) -> None:
         draft = store.begin()
+        # Batch numbers start again with every checkpoint, so they only count with its query's id.
+        stream_id = store.spark.sparkContext.getLocalProperty("sql.streaming.queryId")
+        if draft.notes.get("stream_id", stream_id) != stream_id:
+            raise MissingInputError(f"The checkpoint of the stream that fed {store.root} is gone.")
         if batch_id > draft.notes.get("batch_id", -1):
             apply_batch(batch, draft)
-            draft.commit(batch_id=batch_id)
+            draft.commit(stream_id=stream_id, batch_id=batch_id)
         else:
             # A stateful stream only saves its state when the batch is read to the end.
             batch.write.format("noop").mode("append").save()
