@@ -179,6 +179,19 @@ def test_planted_statements_are_the_most_suspicious(spark):
     assert ranked.loc["2", "oddest_account"] == "46"
 
 
+def test_every_statement_with_a_balance_is_ranked_once(spark, data_dir):
+    statement = ["filer", "fiscal_year", "fiscal_quarter"]
+    lines = run_sql("parsed_lines", data_dir).to_pandas().dropna(subset="closing")
+    balances = lines.groupby([*statement, "code"])["closing"].sum()
+    expected = balances[balances != 0].index.droplevel("code").unique()
+
+    ranked = queries.suspicious_filing_scores(spark, data_dir).sort("rank_no").collect()
+    scores = [row["suspicion_score"] for row in ranked]
+    assert_rows([row[:3] for row in ranked], expected)
+    assert [row["rank_no"] for row in ranked] == list(range(1, len(ranked) + 1))
+    assert all(map(math.isfinite, scores)) and scores == sorted(scores, reverse=True)
+
+
 def test_models_accept_empty_input(spark):
     nothing = facts(spark, [])
     assert trends.expense_index(nothing).isEmpty()
