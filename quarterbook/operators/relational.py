@@ -4,13 +4,14 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarterbook.functions.text import ColumnOrName, as_column
-from quarterbook.session import SHUFFLE_PARTITIONS, materialize
+from quarterbook.session import SHUFFLE_PARTITIONS, materialize, size_of
 
-BROADCAST_LIMIT_BYTES = 32 << 20
+BROADCAST_LIMIT = "spark.quarterbook.broadcastLimitBytes"
+DEFAULT_BROADCAST_LIMIT = 32 << 20
 
 # A key with this share of the rows is hot. The sketch that finds them keeps 1 / share keys.
 HOT_KEY_SHARE = 0.002
@@ -33,33 +34,58 @@ def best_of(columns: Sequence[ColumnOrName], order: Sequence[ColumnOrName]) -> C
 
 
 def lookup_join(
-    rows: DataFrame, lookup: DataFrame, on: str | Sequence[str], how: str = "left"
+    rows: DataFrame,
+    lookup: DataFrame,
+    on: str | Sequence[str],
+    how: str = "left",
+    counted_by: str | None = None,
 ) -> DataFrame:
     """Join ``rows``, whose key may be skewed, to a lookup table that has few rows per key.
 
     The lookup is computed and measured first, because Spark's estimates of aggregated, filtered
     or exploded tables are far off. A small one is broadcast, so that ``rows`` are not shuffled at
-    all. Otherwise the hot keys are salted. ``how`` is inner, left, left_semi or left_anti.
+    all. Otherwise the hot keys are salted. Finding them takes a pass over the keys of ``rows``,
+    unless the lookup's column ``counted_by`` already says how many rows each key has.
+    ``how`` is inner, left, left_semi or left_anti.
     """
     keys = [on] if isinstance(on, str) else list(on)
     lookup = materialize(lookup)
-    row_bytes = F.octet_length(F.to_json(F.struct("*"), {"ignoreNullFields": "false"}))
-    if (lookup.agg(F.sum(row_bytes)).first()[0] or 0) <= BROADCAST_LIMIT_BYTES:
+    if size_of(lookup).bytes <= broadcast_limit(rows.sparkSession):
         return rows.join(F.broadcast(lookup), keys, how)
-    return _salted_join(rows, lookup, keys, how)
+    key_hash = F.xxhash64(*keys)
+    if counted_by:
+        commonest = lookup.orderBy(F.desc(counted_by)).limit(round(1 / HOT_KEY_SHARE))
+        hot_keys = [key for (key,) in commonest.select(key_hash).collect()]
+    else:
+        hot_keys = rows.select(key_hash.alias("key")).freqItems(["key"], HOT_KEY_SHARE).first()[0]
+    return _salted_join(rows, lookup, keys, how, hot_keys)
+
 
+def broadcast_limit(spark: SparkSession) -> int:
+    """The most bytes that a job may send to every executor, as the session sets it."""
+    return int(spark.conf.get(BROADCAST_LIMIT, str(DEFAULT_BROADCAST_LIMIT)))
 
-def _salted_join(rows: DataFrame, lookup: DataFrame, keys: list[str], how: str) -> DataFrame:
+
+def _salted_join(
+    rows: DataFrame, lookup: DataFrame, keys: list[str], how: str, hot_keys: list[int]
+) -> DataFrame:
     """A shuffled join that spreads each hot key over all tasks, with a copy of its lookup rows."""
-    key_hash = F.xxhash64(*keys)
-    hot_keys = rows.select(key_hash.alias("key")).freqItems(["key"], HOT_KEY_SHARE).first()[0]
     tasks = int(rows.sparkSession.conf.get(SHUFFLE_PARTITIONS))
-    spread = F.when(key_hash.isin(hot_keys), tasks).otherwise(1)
+    spread = F.when(F.xxhash64(*keys).isin(hot_keys), tasks).otherwise(1)
+    salt = unused_name("_salt", rows, lookup)
     # The input partition separates even identical rows and, unlike a random salt, is the same
     # when a task is run again.
-    salted = rows.withColumn("_salt", F.spark_partition_id() % spread)
-    copies = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), spread - 1)))
-    return salted.join(copies.hint("merge"), [*keys, "_salt"], how).drop("_salt")
+    salted = rows.withColumn(salt, F.spark_partition_id() % spread)
+    copies = lookup.withColumn(salt, F.explode(F.sequence(F.lit(0), spread - 1)))
+    return salted.join(copies.hint("merge"), [*keys, salt], how).drop(salt)
+
+
+def unused_name(name: str, *tables: DataFrame) -> str:
+    """``name``, lengthened until no column of the tables has it in any letter case."""
+    taken = {column.lower() for table in tables for column in table.columns}
+    while name.lower() in taken:
+        name += "_"
+    return name
 
 
 def with_computed_once(rows: DataFrame, columns: Mapping[str, Column]) -> DataFrame:

@@ -7,11 +7,13 @@ import tempfile
 import uuid
 from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
-from typing import Any
-from weakref import WeakSet
+from typing import Any, NamedTuple
+from weakref import WeakKeyDictionary
 
 from pyspark import cloudpickle, inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StringType, StructType
 
 from quarterbook.errors import InvalidArgumentError
 
@@ -29,7 +31,15 @@ DEFAULT_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
-_materialized: WeakSet[DataFrame] = WeakSet()
+
+class Size(NamedTuple):
+    """A table's number of rows, and about how many bytes they take in memory."""
+
+    rows: int
+    bytes: int
+
+
+_materialized: WeakKeyDictionary[DataFrame, Observation] = WeakKeyDictionary()
 
 
 def build_session(
@@ -70,11 +80,21 @@ def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into the shared folder, for plans that use them repeatedly."""
     if rows not in _materialized:
         shared_folder(rows.sparkSession)
-        rows = rows.checkpoint()
-        _materialized.add(rows)
+        seen = Observation()
+        row_bytes = sum((_width(rows[f"`{f.name}`"], f.dataType) for f in rows.schema), F.lit(24))
+        rows = rows.observe(
+            seen, F.count(F.lit(1)).alias("rows"), F.sum(row_bytes).alias("bytes")
+        ).checkpoint()
+        _materialized[rows] = seen
     return rows
 
 
+def size_of(materialized: DataFrame) -> Size:
+    """The size of what ``materialize`` returned. It was taken while writing, so no job runs."""
+    seen = _materialized[materialized].get
+    return Size(seen["rows"], seen["bytes"] or 0)
+
+
 def materialize_as_table(rows: DataFrame) -> DataFrame:
     """Like ``materialize``, but as Parquet, for the state of a loop.
 
@@ -101,5 +121,20 @@ def ship_with_tasks(function: Callable) -> None:
     cloudpickle.register_pickle_by_value(sys.modules[function.__module__])
 
 
+def _width(value: Column, kind: DataType) -> Column | int:
+    if isinstance(kind, (StringType, BinaryType)):
+        return F.coalesce(F.octet_length(value).cast("long"), F.lit(0)) + 12
+    if isinstance(kind, StructType):
+        return sum((_width(value[field.name], field.dataType) for field in kind), 16)
+    if isinstance(kind, MapType):
+        keys = _width(F.map_keys(value), ArrayType(kind.keyType))
+        return keys + _width(F.map_values(value), ArrayType(kind.valueType))
+    if isinstance(kind, ArrayType):
+        empty = F.lit(24).cast("long")
+        total = F.aggregate(value, empty, lambda sum_, item: sum_ + _width(item, kind.elementType))
+        return F.coalesce(total, empty)
+    return 8
+
+
 def _is_local(spark: SparkSession) -> bool:
     return spark.sparkContext.master.partition("[")[0] == "local"

@@ -49,7 +49,7 @@ class Folder:
         finally:
             stream.close()
 
-    def create(self, name: str, text: str = "") -> None:
+    def create(self, name: str, content: str | bytes = "") -> None:
         """Write a new file, or raise ``FileExistsError``. Nothing is ever overwritten."""
         try:
             stream = self._files.create(self._path(name), False)
@@ -59,7 +59,7 @@ class Folder:
             raise
         self._created.add(name)
         try:
-            stream.write(text.encode())
+            stream.write(content.encode() if isinstance(content, str) else content)
         finally:
             stream.close()
 

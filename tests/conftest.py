@@ -9,7 +9,7 @@ import pyarrow as pa
 import pytest
 
 from quarterbook.cli import ready_made_queries
-from quarterbook.operators import relational
+from quarterbook.operators.relational import BROADCAST_LIMIT
 from quarterbook.session import CHECKPOINT_DIR, build_session
 from quarterbook.sources.store import TableStore
 from tests.odd_tables import write_odd_tables
@@ -87,20 +87,23 @@ def configure(spark):
 
     def change(settings: dict[str, str]) -> None:
         for key, value in settings.items():
-            before.setdefault(key, spark.conf.get(key))
+            before.setdefault(key, spark.conf.get(key, None))
             spark.conf.set(key, value)
 
     yield change
     for key, value in before.items():
-        spark.conf.set(key, value)
+        if value is None:
+            spark.conf.unset(key)
+        else:
+            spark.conf.set(key, value)
 
 
 @pytest.fixture
-def as_if_large(configure, monkeypatch):
+def as_if_large(configure):
     """Make small inputs take the paths of large ones: no broadcasts, and many small partitions."""
-    monkeypatch.setattr(relational, "BROADCAST_LIMIT_BYTES", 0)
     configure(
         {
+            BROADCAST_LIMIT: "0",
             "spark.sql.autoBroadcastJoinThreshold": "-1",
             "spark.sql.adaptive.coalescePartitions.enabled": "false",
         }
