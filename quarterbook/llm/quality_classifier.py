@@ -49,7 +49,7 @@ class Hashing:
         return 2**self.bits + self.longest * _REPEAT_CLASSES + 1
 
     def features(self, texts: pa.Array) -> SparseRows:
-        """Damped n-gram counts of unit length, and the share of n-grams in each repeat class.
+        """N-gram counts scaled to unit length, and the share of n-grams in each repeat class.
 
         Without the shares, good prose pasted ten times over would look like good prose.
         """
@@ -58,15 +58,15 @@ class Hashing:
         blocks = [(np.arange(count), np.full(count, self.width - 1), np.ones(count))]
         for size in range(1, self.longest + 1):
             places, bounds = words.windows(size)
-            grams = phrase_hashes(hashes, size).take(places).view(np.int64) & (1 << row_shift) - 1
+            grams = phrase_hashes(hashes, size).take(places).view(np.int64) & (2**row_shift - 1)
             keys = np.sort(owners_of(bounds) << row_shift | grams)
             runs = run_bounds(keys)
             keys, times = keys.take(runs[:-1]), np.diff(runs)
-            rows, damped = keys >> row_shift, 1 + np.log2(times)
-            lengths = np.sqrt(np.bincount(rows, damped**2, count))
-            blocks.append((rows, keys & 2**self.bits - 1, damped / lengths.take(rows)))
+            rows = keys >> row_shift
+            lengths = np.sqrt(np.bincount(rows, times**2, count))
+            blocks.append((rows, keys & (2**self.bits - 1), times / lengths.take(rows)))
 
-            classes = np.minimum(damped.astype(np.int64), _REPEAT_CLASSES) - 1
+            classes = np.minimum(np.log2(times).astype(np.int64), _REPEAT_CLASSES - 1)
             totals = np.bincount(rows * _REPEAT_CLASSES + classes, times)
             rows, classes = np.divmod(np.flatnonzero(totals), _REPEAT_CLASSES)
             columns = 2**self.bits + (size - 1) * _REPEAT_CLASSES + classes
@@ -78,8 +78,8 @@ class Hashing:
 class Ftrl:
     """The per-column learning rates (``alpha``, ``beta``) and the penalties of the updates."""
 
-    alpha: float = 1.0
-    beta: float = 0.3
+    alpha: float = 6.0
+    beta: float = 1.0
     l1: float = 0.02
     l2: float = 0.001
 
