@@ -59,9 +59,12 @@ class ByteBpe:
         forced[texts.bounds] = forced[opens] = forced[closes] = True
 
         starts = forced.copy()
-        leaves_space = (kinds[:-1] == _SPACE) & (kinds[1:] != _SPACE) & ~forced[1 : len(data)]
         starts[1 : len(data)] |= (kinds[1:] != kinds[:-1]) & (data[:-1] != _BLANK)
-        starts[: len(leaves_space)] |= leaves_space
+        # The last white space before a word leaves its run. It may be several bytes long.
+        last = np.flatnonzero((kinds[:-1] == _SPACE) & (kinds[1:] != _SPACE) & ~forced[1:-3])
+        while (inside := data.take(last) & 0xC0 == 0x80).any():
+            last -= inside
+        starts[last] = True
         quotes = np.flatnonzero(data == _APOSTROPHE)
         quotes = quotes[starts[quotes]]
         for ending in CONTRACTIONS:
