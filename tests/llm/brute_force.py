@@ -108,3 +108,20 @@ def line_removal(docs, min_length: int = 20, min_documents: int = 3) -> list[tup
         kept = [line for line in lines if keepers.get(key(line), doc_id) == doc_id]
         rows.append((doc_id, len(lines), len(lines) - len(kept), "\n".join(kept)))
     return rows
+
+
+def plain_secrets(text: str | None) -> list[tuple]:
+    """The kind, start and end of each secret that is not encoded."""
+    assignment = r"""(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)"""
+    rules = [
+        ("assign", re.compile(assignment, re.ASCII | re.IGNORECASE), 2, 6),
+        ("access", re.compile("AKIA[A-Z0-9]+"), 0, 20),
+        ("hex", re.compile("[0-9a-f]+"), 0, 24),
+    ]
+    found = [
+        (kind, *match.span())
+        for kind, pattern, group, least in rules
+        for match in pattern.finditer(text or "")
+        if len(match[group]) >= least
+    ]
+    return sorted(found, key=lambda secret: secret[1])
