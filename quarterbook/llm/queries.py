@@ -7,13 +7,16 @@ from pyspark.sql import functions as F
 
 from quarterbook.llm.decontamination import find_contamination
 from quarterbook.llm.examples import is_held_out
+from quarterbook.llm.license_scan import find_licenses
 from quarterbook.llm.line_dedup import drop_repeated_lines
 from quarterbook.llm.near_duplicates import group_near_duplicates
 from quarterbook.llm.quality_classifier import score_quality, train_quality_model
 from quarterbook.llm.quality_rules import REPETITIVE, TOO_SHORT, apply_quality_rules
+from quarterbook.llm.secret_scan import PATTERNS, find_secrets
 from quarterbook.llm.substring_dedup import remove_repeated_passages
 from quarterbook.llm.tables import BENCHMARK, DOCUMENTS, LABELS
 from quarterbook.llm.tokenization import encode_texts, load_tokenizer
+from quarterbook.llm.toxicity import score_toxicity, train_toxicity_model
 from quarterbook.sources.tables import read_table
 
 
@@ -22,6 +25,18 @@ def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     return group_near_duplicates(_texts(spark, data_dir), shingle_words=2, min_percent=80)
 
 
+def license_findings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The licenses that each document states, where, and how fully the best one is quoted."""
+    found = F.col("licenses")
+    return find_licenses(_texts(spark, data_dir)).select(
+        "doc_id",
+        F.size(found).cast("long").alias("n_matches"),
+        F.array_join(F.array_sort(F.array_distinct(found["license"])), ",").alias("license_ids"),
+        F.coalesce(F.array_max(found["coverage"]), F.lit(0.0)).alias("best_coverage"),
+        F.array_join(_spelled_spans(found, "license"), ",").alias("spans"),
+    )
+
+
 def quality_rule_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's basic measures, whether it is too short or repetitive, and its verdict."""
     measures = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
@@ -30,6 +45,21 @@ def quality_rule_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return judged.select("doc_id", *measures, base_failed.alias("base_failed"), "kept")
 
 
+def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's plain secrets per kind with a digest of them, and the spans of all layers."""
+    plain = F.filter("secrets", lambda secret: F.size(secret["layers"]) == 0)
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter(plain, lambda secret: secret["kind"] == kind)).cast("long")
+
+    return find_secrets(_texts(spark, data_dir)).select(
+        "doc_id",
+        *(count(kind).alias(f"n_{kind}") for kind in PATTERNS),
+        _digest_of_list(_spelled_spans(plain, "kind")).alias("base_sha256"),
+        F.array_join(_spelled_spans(F.col("secrets"), "kind"), ",").alias("spans"),
+    )
+
+
 def token_round_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's number of BPE tokens, with digests of the ids and of the text they spell."""
     return encode_texts(_texts(spark, data_dir), load_tokenizer(), round_trip=True).select(
@@ -53,6 +83,13 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's learned probability of being toxic, and whether that is at least a half."""
+    docs = _texts(spark, data_dir)
+    model = train_toxicity_model(docs, _training_labels(spark, data_dir, "toxic"))
+    return _predictions(score_toxicity(docs, model), 0.5)
+
+
 def repeated_passage_removal(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words each document loses to 35-word passages that recur, and what is left."""
     cleaned = remove_repeated_passages(_texts(spark, data_dir))
@@ -86,6 +123,10 @@ def _predictions(scored: DataFrame, threshold: float) -> DataFrame:
     return scored.select("doc_id", is_held_out().alias("held_out"), "score", predicted)
 
 
+def _spelled_spans(spans: Column, name: str) -> Column:
+    return F.transform(spans, lambda span: F.concat_ws(":", span[name], span["start"], span["end"]))
+
+
 def _digest_of_list(values: Column) -> Column:
     return F.sha2(F.array_join(values, ","), 256)
 
