@@ -16,6 +16,12 @@ DEFAULT_BROADCAST_LIMIT = 32 << 20
 # A key with this share of the rows is hot. The sketch that finds them keeps 1 / share keys.
 HOT_KEY_SHARE = 0.002
 
+# Up to this many wanted keys are written into a filter, which Parquet can use to skip data.
+FEW_KEYS = 200
+
+# The most 64-bit words, and so rows, of a Bloom filter. That bounds its broadcast at 20 MB.
+SIEVE_WORDS = 1 << 19
+
 
 def keep_best(rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName]) -> DataFrame:
     """One row per key: the lowest by ``order``, nulls last.
@@ -44,34 +50,31 @@ def lookup_join(
 
     The lookup is computed and measured first, because Spark's estimates of aggregated, filtered
     or exploded tables are far off. A small one is broadcast, so that ``rows`` are not shuffled at
-    all. Otherwise the hot keys are salted. Finding them takes a pass over the keys of ``rows``,
-    unless the lookup's column ``counted_by`` already says how many rows each key has.
-    ``how`` is inner, left, left_semi or left_anti.
+    all, and any other gets a ``salted_join``. ``how`` is inner, left, left_semi or left_anti.
     """
     keys = [on] if isinstance(on, str) else list(on)
     lookup = materialize(lookup)
-    if size_of(lookup).bytes <= broadcast_limit(rows.sparkSession):
+    if is_small(lookup):
         return rows.join(F.broadcast(lookup), keys, how)
-    key_hash = F.xxhash64(*keys)
+    return salted_join(rows, lookup, keys, how, counted_by)
+
+
+def salted_join(
+    rows: DataFrame, lookup: DataFrame, keys: list[str], how: str, counted_by: str | None = None
+) -> DataFrame:
+    """A shuffled join that spreads each hot key over all tasks, with a copy of its lookup rows.
+
+    Finding the hot keys takes a pass over the keys of ``rows``, unless the lookup's column
+    ``counted_by`` already says how many rows each key has.
+    """
+    lookup, key_hash = materialize(lookup), F.xxhash64(*keys)
     if counted_by:
         commonest = lookup.orderBy(F.desc(counted_by)).limit(round(1 / HOT_KEY_SHARE))
         hot_keys = [key for (key,) in commonest.select(key_hash).collect()]
     else:
         hot_keys = rows.select(key_hash.alias("key")).freqItems(["key"], HOT_KEY_SHARE).first()[0]
-    return _salted_join(rows, lookup, keys, how, hot_keys)
-
-
-def broadcast_limit(spark: SparkSession) -> int:
-    """The most bytes that a job may send to every executor, as the session sets it."""
-    return int(spark.conf.get(BROADCAST_LIMIT, str(DEFAULT_BROADCAST_LIMIT)))
-
-
-def _salted_join(
-    rows: DataFrame, lookup: DataFrame, keys: list[str], how: str, hot_keys: list[int]
-) -> DataFrame:
-    """A shuffled join that spreads each hot key over all tasks, with a copy of its lookup rows."""
     tasks = int(rows.sparkSession.conf.get(SHUFFLE_PARTITIONS))
-    spread = F.when(F.xxhash64(*keys).isin(hot_keys), tasks).otherwise(1)
+    spread = F.when(key_hash.isin(hot_keys), tasks).otherwise(1)
     salt = unused_name("_salt", rows, lookup)
     # The input partition separates even identical rows and, unlike a random salt, is the same
     # when a task is run again.
@@ -80,6 +83,57 @@ def _salted_join(
     return salted.join(copies.hint("merge"), [*keys, salt], how).drop(salt)
 
 
+def is_small(materialized: DataFrame) -> bool:
+    """Whether a measured table is within what the session allows one task or broadcast to hold."""
+    limit = materialized.sparkSession.conf.get(BROADCAST_LIMIT, str(DEFAULT_BROADCAST_LIMIT))
+    return size_of(materialized).bytes <= int(limit)
+
+
+def with_keys(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
+    """A semi-join for when few of the rows are wanted. The others are dropped where they are read.
+
+    If the keys are too many to broadcast, only the rows that pass their Bloom filter are shuffled.
+    """
+    wanted = materialize(wanted.select(key))
+    if not is_small(wanted):
+        rows = _sifted(rows, _sieve(wanted, key), key, caught=True)
+    elif size_of(wanted).rows <= FEW_KEYS:
+        return rows.where(F.col(key).isin([value for (value,) in wanted.dropna().collect()]))
+    return lookup_join(rows, wanted, key, "left_semi")
+
+
+def with_most_keys(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
+    """A semi-join for when most of the rows are wanted, and too wide to be shuffled.
+
+    If the keys are too many to broadcast, all rows pass that a Bloom filter of the other keys does
+    not catch. Only the few that it catches by mistake are joined.
+    """
+    wanted = materialize(wanted.select(key))
+    if is_small(wanted):
+        return lookup_join(rows, wanted, key, "left_semi")
+    unwanted = _sieve(rows.select(key).distinct().join(wanted, key, "left_anti"), key)
+    mistaken = with_keys(rows, _sifted(wanted, unwanted, key, caught=True), key)
+    return _sifted(rows, unwanted, key, caught=False).unionByName(mistaken)
+
+
+def _sieve(keys: DataFrame, key: str) -> DataFrame:
+    word, bits = _sieve_place(key)
+    return materialize(keys.groupBy(word.alias("word")).agg(F.bit_or(bits).alias("bits")))
+
+
+def _sifted(rows: DataFrame, sieve: DataFrame, key: str, caught: bool) -> DataFrame:
+    (word, bits), name = _sieve_place(key), unused_name("_sieve", rows)
+    words = F.broadcast(sieve.select(F.struct("word", "bits").alias(name)))
+    is_caught = F.col(name)["bits"].bitwiseAND(bits).eqNullSafe(bits)
+    return rows.join(words, word == F.col(name)["word"], "left").where(is_caught == caught).drop(name)
+
+
+def _sieve_place(key: str) -> tuple[Column, Column]:
+    one = F.lit(1).cast("long")
+    first, second = (F.call_function("shiftleft", one, F.hash(F.lit(n), key)) for n in range(2))
+    return F.pmod(F.xxhash64(key), F.lit(SIEVE_WORDS)), first.bitwiseOR(second)
+
+
 def unused_name(name: str, *tables: DataFrame) -> str:
     """``name``, lengthened until no column of the tables has it in any letter case."""
     taken = {column.lower() for table in tables for column in table.columns}
