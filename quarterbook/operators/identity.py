@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
+from contextlib import ExitStack
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -11,7 +12,7 @@ from pyspark.sql import functions as F
 from quarterbook.functions.tax_ids import VALID
 from quarterbook.operators.relational import lookup_join, rows_of
 from quarterbook.operators.validation import with_tax_id_verdict
-from quarterbook.session import materialize, materialize_as_table, ship_with_tasks
+from quarterbook.session import materialize, scratch_table, ship_with_tasks
 
 
 def identity_groups(entries: DataFrame) -> DataFrame:
@@ -52,14 +53,17 @@ def component_roots(links: DataFrame) -> DataFrame:
     collapses the links that happen to share a batch, and is saved to the shared folder.
     """
     ship_with_tasks(_collapse_batches)
-    while True:
-        # Sorted, so that a task that is run again cuts the same batches and gives the same links.
-        batches = links.distinct().sortWithinPartitions("parent", "node")
-        collapsed = batches.mapInArrow(_collapse_batches, batches.schema)
-        links = materialize_as_table(collapsed.distinct())
-        if _forms_stars(links):
-            return links
-        links = _small_star(_large_star(links))
+    with ExitStack() as stored:
+        while True:
+            # Sorted, so that a task that is run again cuts the same batches into the same links.
+            batches = links.distinct().sortWithinPartitions("parent", "node")
+            collapsed = batches.mapInArrow(_collapse_batches, batches.schema)
+            # The table of the pass before goes as soon as this one is written.
+            with stored.pop_all():
+                links = stored.enter_context(scratch_table(collapsed.distinct()))
+            if _forms_stars(links):
+                return materialize(links)
+            links = _small_star(_large_star(links))
 
 
 def _large_star(links: DataFrame) -> DataFrame:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quarterbook.functions.text import ColumnOrName, as_column
@@ -125,7 +125,8 @@ def _sifted(rows: DataFrame, sieve: DataFrame, key: str, caught: bool) -> DataFr
     (word, bits), name = _sieve_place(key), unused_name("_sieve", rows)
     words = F.broadcast(sieve.select(F.struct("word", "bits").alias(name)))
     is_caught = F.col(name)["bits"].bitwiseAND(bits).eqNullSafe(bits)
-    return rows.join(words, word == F.col(name)["word"], "left").where(is_caught == caught).drop(name)
+    probed = rows.join(words, word == F.col(name)["word"], "left")
+    return probed.where(is_caught == caught).drop(name)
 
 
 def _sieve_place(key: str) -> tuple[Column, Column]:

@@ -5,13 +5,14 @@ from __future__ import annotations
 import sys
 import tempfile
 import uuid
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import Any, NamedTuple
 from weakref import WeakKeyDictionary
 
 from pyspark import cloudpickle, inheritable_thread_target
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StringType, StructType
 
@@ -39,7 +40,7 @@ class Size(NamedTuple):
     bytes: int
 
 
-_materialized: WeakKeyDictionary[DataFrame, Observation] = WeakKeyDictionary()
+_materialized: WeakKeyDictionary[DataFrame, Size] = WeakKeyDictionary()
 
 
 def build_session(
@@ -80,19 +81,45 @@ def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into the shared folder, for plans that use them repeatedly."""
     if rows not in _materialized:
         shared_folder(rows.sparkSession)
-        seen = Observation()
-        row_bytes = sum((_width(rows[f"`{f.name}`"], f.dataType) for f in rows.schema), F.lit(24))
-        rows = rows.observe(
-            seen, F.count(F.lit(1)).alias("rows"), F.sum(row_bytes).alias("bytes")
-        ).checkpoint()
-        _materialized[rows] = seen
+        widths = (_width(rows[place], field.dataType) for place, field in enumerate(rows.schema))
+        row_bytes = sum(widths, F.lit(24))
+        # By name: once it has seen an Observation, a session cannot apply fitted MLlib models.
+        seen = rows.observe("size", F.count(F.lit(1)), F.coalesce(F.sum(row_bytes), F.lit(0)))
+        rows = seen.checkpoint()
+        figures = seen._jdf.queryExecution().observedMetrics().apply("size")
+        _materialized[rows] = Size(figures.getLong(0), figures.getLong(1))
     return rows
 
 
 def size_of(materialized: DataFrame) -> Size:
     """The size of what ``materialize`` returned. It was taken while writing, so no job runs."""
-    seen = _materialized[materialized].get
-    return Size(seen["rows"], seen["bytes"] or 0)
+    return _materialized[materialized]
+
+
+@contextmanager
+def scratch_folder(spark: SparkSession, label: str) -> Iterator[str]:
+    """A new folder of this job's own making, which is removed again when the block ends."""
+    path = work_folder(spark, label)
+    made = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
+    files = made.getFileSystem(spark._jsc.hadoopConfiguration())
+    files.mkdirs(made)
+    try:
+        yield path
+    finally:
+        files.delete(made, True)
+
+
+@contextmanager
+def scratch_table(rows: DataFrame) -> Iterator[DataFrame]:
+    """Like ``materialize``, but as Parquet, which lasts only for the block.
+
+    That suits large intermediates, which are then read by column and freed early, and the state of
+    a loop: a checkpoint inherits its plan's size estimate, which repeated joins blow up until the
+    planner stalls, whereas a table has its real size.
+    """
+    with scratch_folder(rows.sparkSession, "scratch") as folder:
+        rows.write.parquet(f"{folder}/table")
+        yield rows.sparkSession.read.schema(rows.schema).parquet(f"{folder}/table")
 
 
 def materialize_as_table(rows: DataFrame) -> DataFrame:

@@ -9,7 +9,7 @@ from quarterbook.jobs.intake import extract_deliveries
 from quarterbook.operators.ledger import first_deliveries
 from quarterbook.operators.records import usable_rows
 from quarterbook.schemas import Table
-from quarterbook.session import materialize, work_folder
+from quarterbook.session import materialize, scratch_folder
 from quarterbook.sources.archives import CORRUPT, archive_outcomes, member_files
 from quarterbook.sources.ledger_files import read_ledger_contents
 from quarterbook.sources.store import Draft, TableStore
@@ -37,7 +37,11 @@ def _apply(archives: DataFrame, draft: Draft) -> None:
     seen = draft.read(SEEN_ARCHIVES).select("archive_name", F.struct("*").alias("seen"))
     names = materialize(first_deliveries(archives).join(seen, "archive_name", "left"))
     new = names.where(F.col("seen").isNull())
-    blocks = extract_deliveries(archives, new, work_folder(draft.store.spark, "members"))
+    with scratch_folder(draft.store.spark, "members") as folder:
+        _land(extract_deliveries(archives, new, folder), names, draft)
+
+
+def _land(blocks: DataFrame, names: DataFrame, draft: Draft) -> None:
     landed = draft.append(LANDED_LEDGER, usable_rows(read_ledger_contents(member_files(blocks))))
 
     first_sight = {

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+import re
 from collections import Counter
 from collections.abc import Iterable
 from pathlib import Path
@@ -51,6 +52,20 @@ def assert_matches_sql(result: DataFrame | pa.Table, name: str, data_dir: str) -
     assert_rows(actual.to_pylist(), expected.to_pylist())
 
 
+def paths_up_from(plans: Iterable[str], leaf: str) -> list[list[str]]:
+    """For each node that matches the pattern ``leaf``: it and the nodes above it, upwards."""
+    paths = []
+    for plan in plans:
+        above: dict[int, str] = {}
+        for line in plan.splitlines():
+            node = re.sub(r"^[ :+-]*(\*\(\d+\) )?", "", line)
+            depth = len(line) - len(line.lstrip(" :+-"))
+            above = {at: parent for at, parent in above.items() if at < depth} | {depth: node}
+            if re.match(leaf, node):
+                paths.append(list(above.values())[::-1])
+    return paths
+
+
 def _frozen(value):
     if isinstance(value, dict):
         value = list(value.values())

@@ -4,13 +4,15 @@ from __future__ import annotations
 
 import os
 from concurrent.futures import ThreadPoolExecutor
+from pathlib import Path
 
 import pyarrow as pa
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from quarterbook.cli import ready_made_queries
 from quarterbook.operators.relational import BROADCAST_LIMIT
-from quarterbook.session import CHECKPOINT_DIR, build_session
+from quarterbook.session import CHECKPOINT_DIR, build_session, shared_folder
 from quarterbook.sources.store import TableStore
 from tests.odd_tables import write_odd_tables
 
@@ -46,7 +48,7 @@ def data_dir(request) -> str:
 
 
 @pytest.fixture(scope="module")
-def running_queries(request, spark):
+def running_queries(request, spark, module_plans):
     """The queries of this module's selected tests, a few at a time: one leaves most cores idle."""
     queries = ready_made_queries()
 
@@ -108,3 +110,50 @@ def as_if_large(configure):
             "spark.sql.adaptive.coalescePartitions.enabled": "false",
         }
     )
+
+
+@pytest.fixture
+def plans(spark, configure):
+    """The physical plan of everything that the test stores or fetches, checkpoints included."""
+    configure({"spark.sql.maxMetadataStringLength": "2000"})
+    yield from _recorded_plans(spark)
+
+
+@pytest.fixture(scope="module")
+def module_plans(spark):
+    yield from _recorded_plans(spark)
+
+
+def _recorded_plans(spark):
+    recorded = []
+
+    def recording(action):
+        def act(self, *arguments, **options):
+            rows = self._df if isinstance(self, DataFrameWriter) else self
+            recorded.append(rows._jdf.queryExecution().executedPlan().toString())
+            return action(self, *arguments, **options)
+
+        return act
+
+    actions = {
+        type(spark.range(0)): ("checkpoint", "collect", "toArrow"),
+        DataFrameWriter: ("parquet", "csv", "json"),
+    }
+    with pytest.MonkeyPatch.context() as patch:
+        for owner, names in actions.items():
+            for name in names:
+                patch.setattr(owner, name, recording(getattr(owner, name)))
+        yield recorded
+
+
+@pytest.fixture
+def left_behind(spark):
+    """Find the one path matching a pattern that the test's jobs added to the shared folder."""
+    folder = Path(shared_folder(spark), "quarterbook")
+    before = set(folder.glob("*"))
+
+    def find(label: str, path: str = "") -> Path:
+        (added,) = set(folder.glob(f"{label}-*")) - before
+        return added / path
+
+    return find

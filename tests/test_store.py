@@ -9,7 +9,7 @@ import pytest
 
 from quarterbook.errors import ConcurrentWriteError, InvalidArgumentError, MissingInputError
 from quarterbook.schemas import EXPENSES, Table
-from quarterbook.session import CHECKPOINT_DIR, shared_folder, work_folder
+from quarterbook.session import CHECKPOINT_DIR, scratch_table, shared_folder, work_folder
 from quarterbook.sources import store as store_module
 from quarterbook.sources.lease import exclusive_lease
 from quarterbook.sources.tables import read_table
@@ -115,3 +115,13 @@ def test_a_cluster_is_never_given_a_local_folder():
 def test_a_missing_table_is_named(spark, tmp_path):
     with pytest.raises(MissingInputError, match="expenses"):
         read_table(spark, str(tmp_path), EXPENSES)
+
+
+def test_a_scratch_table_goes_with_its_block_and_takes_nothing_else_along(spark):
+    lasting = Path(work_folder(spark, "scratch"))
+    lasting.mkdir(parents=True)
+    with pytest.raises(ZeroDivisionError), scratch_table(spark.range(3)) as table:
+        files = [Path(uri.removeprefix("file:")) for uri in table.inputFiles()]
+        assert table.count() == 3 and all(file.exists() for file in files)
+        raise ZeroDivisionError
+    assert lasting.exists() and not any(file.exists() for file in files)
