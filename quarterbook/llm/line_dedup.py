@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from quarterbook.llm.batches import append_results, attach, require, whole_text
 from quarterbook.llm.words import WHITE_SPACE
 from quarterbook.operators.relational import lookup_join, unused_name, with_computed_once
-from quarterbook.session import materialize_as_table
+from quarterbook.session import scratch_table
 
 _LINE = ["hash_a", "hash_b"]
 
@@ -36,7 +36,13 @@ def drop_repeated_lines(docs: DataFrame, min_length: int = 20, min_documents: in
         "row_id": F.coalesce(F.col("doc_id"), F.lit(0)),
         "row_hash": F.xxhash64(F.col("doc_id").isNull(), "text"),
     }
-    lines = materialize_as_table(_hashed_lines(docs, row_key, min_length))
+    with scratch_table(_hashed_lines(docs, row_key, min_length)) as lines:
+        dropped = _dropped_lines(lines, min_documents).groupBy(*row_key)
+        marked, found = attach(docs, row_key, dropped.agg(F.collect_set("position").alias("at")))
+    return _reassembled(marked, F.col(found)["at"]).drop(found)
+
+
+def _dropped_lines(lines: DataFrame, min_documents: int) -> DataFrame:
     repeated = (
         lines.groupBy(*_LINE, "doc_id")
         .agg(F.count("*").alias("lines"))
@@ -48,14 +54,8 @@ def drop_repeated_lines(docs: DataFrame, min_length: int = 20, min_documents: in
         )
         .where(F.col("documents") >= min_documents)
     )
-    dropped = (
-        lookup_join(lines, repeated.drop("documents"), _LINE, "inner", counted_by="lines")
-        .where(~F.col("doc_id").eqNullSafe(F.col("keeper")))
-        .groupBy(*row_key)
-        .agg(F.collect_set("position").alias("positions"))
-    )
-    marked, found = attach(docs, row_key, dropped)
-    return _reassembled(marked, F.col(found)["positions"]).drop(found)
+    shared = lookup_join(lines, repeated.drop("documents"), _LINE, "inner", counted_by="lines")
+    return shared.where(~F.col("doc_id").eqNullSafe(F.col("keeper")))
 
 
 def _hashed_lines(docs: DataFrame, row_key: dict[str, Column], min_length: int) -> DataFrame:

@@ -34,8 +34,9 @@ from quarterbook.llm.hyperminhash import (
     sketch,
 )
 from quarterbook.operators.identity import component_roots
-from quarterbook.operators.relational import keep_best, lookup_join
-from quarterbook.session import materialize, materialize_as_table, size_of
+from quarterbook.operators.ranking import top_k_per_group
+from quarterbook.operators.relational import lookup_join, unused_name, with_keys
+from quarterbook.session import materialize, scratch_table, size_of
 
 # A pair is verified unless its estimate is this many standard errors below the threshold.
 _DOUBT = 6.0
@@ -64,25 +65,19 @@ def group_near_duplicates(
     require(shingle_words >= 1, "A shingle has at least one word.")
     require(0 < min_percent <= 100, "The similarity must be above 0 and at most 100 percent.")
     texts = docs.select("doc_id", "text")
-    sign = partial(_signatures, shingle_words, rows_per_band(min_percent / 100, miss_rate))
-    signed = annotate(texts, sign, "n_shingles long, digest binary, bands array<long>")
-    signatures = materialize_as_table(signed.drop("text"))
-
-    distinct, links = _fold_equal_sets(signatures)
-    candidates = _candidates(distinct)
+    banding = shingle_words, rows_per_band(min_percent / 100, miss_rate)
+    ddl = "n_shingles long, digest binary, bands array<long>"
+    signed = annotate(texts, partial(_signatures, *banding), ddl)
+    with scratch_table(signed.drop("text")) as signatures:
+        distinct, links = _fold_equal_sets(signatures)
+        candidates = _candidates(distinct)
+        sizes = materialize(signatures.select("doc_id", "n_shingles"))
     if size_of(candidates).rows:
-        needed = lookup_join(texts, candidates.select("doc_id"), "doc_id", "left_semi")
-        needed = materialize_as_table(needed.distinct())
-        kernel = partial(_link_tile, *sign.args, min_percent)
-
-        def compare(seats: DataFrame, tile: list[str]) -> DataFrame:
-            ddl = "doc_id long, label long, parent long, tile long"
-            return materialize(per_group(seats.join(needed, "doc_id"), tile, kernel, ddl))
-
-        links = links.unionByName(_confirmed_links(candidates, compare, block_shingles))
+        link_tile = partial(_link_tile, *banding, min_percent)
+        with scratch_table(with_keys(texts, candidates, "doc_id").distinct()) as needed:
+            links = links.union(_confirmed_links(candidates, needed, link_tile, block_shingles))
 
     roots = component_roots(links.where("parent < doc_id").toDF("node", "parent"))
-    sizes = signatures.select("doc_id", "n_shingles")
     return lookup_join(sizes, roots.withColumnRenamed("node", "doc_id"), "doc_id").select(
         *sizes.columns,
         F.coalesce("parent", "doc_id").alias("component_id"),
@@ -108,7 +103,9 @@ def drop_near_duplicates(docs: DataFrame, **settings) -> DataFrame:
     if special.where("kept").isEmpty():
         return plain
     repeated, _ = attach(docs, key, special.where("kept"), "left_semi")
-    return plain.unionByName(keep_best(repeated, ["doc_id"], [fingerprint(F.col("text"))]))
+    rank = unused_name("_rank", docs)
+    first = top_k_per_group(repeated, ["doc_id"], [fingerprint(F.col("text"))], 1, rank)
+    return plain.unionByName(first.drop(rank))
 
 
 def _signatures(shingle_words: int, band_width: int, texts: pa.Array) -> list:
@@ -120,9 +117,10 @@ def _signatures(shingle_words: int, band_width: int, texts: pa.Array) -> list:
 def _fold_equal_sets(signatures: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The signature of each set's lowest document, and a link from every other one to that."""
     linkable = signatures.where("doc_id IS NOT NULL AND n_shingles > 0")
-    copied = linkable.groupBy("digest").agg(F.min("doc_id").alias("parent"), F.count("*").alias("n"))
-    folded = lookup_join(linkable, copied.where("n > 1"), "digest", counted_by="n")
-    return folded.where("parent IS NULL OR parent = doc_id"), folded.select("doc_id", "parent")
+    sets = linkable.groupBy("digest").agg(F.min("doc_id").alias("parent"), F.count("*").alias("n"))
+    folded = lookup_join(linkable, sets.where("n > 1"), "digest", counted_by="n")
+    copies = materialize(folded.where("parent < doc_id").select("doc_id", "parent"))
+    return folded.where("parent IS NULL OR parent = doc_id"), copies
 
 
 def _candidates(signatures: DataFrame) -> DataFrame:
@@ -143,14 +141,18 @@ def _candidates(signatures: DataFrame) -> DataFrame:
 
 
 def _confirmed_links(
-    candidates: DataFrame, compare: Callable[[DataFrame, list[str]], DataFrame], capacity: int
+    candidates: DataFrame, texts: DataFrame, link_tile: Callable, capacity: int
 ) -> DataFrame:
+    def compare(seats: DataFrame, tile: list[str]) -> DataFrame:
+        ddl = "doc_id long, label long, parent long, tile long"
+        return materialize(per_group(seats.join(texts, "doc_id"), tile, link_tile, ddl))
+
     members = candidates.select("doc_id", "weight", "pull", F.explode("buckets").alias("bucket"))
     settled = compare(_hub_seats(members, capacity), ["shard", "part"])
     links = settled.select("doc_id", "parent")
 
     # A hub sits in several tiles. Any one of its labels is true of it.
-    labels = settled.groupBy("doc_id").agg(F.min("label").alias("label"), F.min("tile").alias("tile"))
+    labels = settled.groupBy("doc_id").agg(*(F.min(name).alias(name) for name in ("label", "tile")))
     labelled = materialize(candidates.join(labels, "doc_id"))
     members = labelled.withColumn("bucket", F.explode("buckets")).drop("buckets")
     unsettled = _unsettled_buckets(members, capacity)
@@ -193,8 +195,9 @@ def _unsettled_buckets(members: DataFrame, capacity: int) -> DataFrame:
 
 def _block_seats(members: DataFrame, unsettled: DataFrame) -> DataFrame:
     """Seats in a tile for every two blocks of a bucket that are not both of its core."""
-    in_core, strays, spread = F.col("label") == F.col("core"), F.col("stray_blocks"), F.hash("doc_id")
-    block = F.when(in_core, strays + F.pmod(spread, "core_blocks")).otherwise(F.pmod(spread, strays))
+    in_core, strays = F.col("label") == F.col("core"), F.col("stray_blocks")
+    core_block = strays + F.pmod(F.hash("doc_id"), "core_blocks")
+    block = F.when(in_core, core_block).otherwise(F.pmod(F.hash("doc_id"), strays))
     partners = F.sequence(F.lit(0), F.when(in_core, strays).otherwise(F.col("blocks")) - 1)
     return (
         lookup_join(members, unsettled, "bucket", "inner", counted_by="blocks")

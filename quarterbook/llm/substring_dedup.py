@@ -36,7 +36,7 @@ from quarterbook.llm.batches import (
 from quarterbook.llm.spans import SPANS, describe_spans, flat_spans, merge_spans
 from quarterbook.llm.words import Words, phrase_hashes
 from quarterbook.operators.relational import lookup_join
-from quarterbook.session import materialize_as_table
+from quarterbook.session import materialize, scratch_table
 
 _PART = ["shard", "part"]
 
@@ -62,16 +62,10 @@ def remove_repeated_passages(
     require(window >= 1, "A window has at least one word.")
     require(1 <= part_words <= _MAX_PART_WORDS, f"A part has 1 to {_MAX_PART_WORDS} words.")
     key = {"text_key": fingerprint(whole_text())}
-    stretches = _suspect_stretches(docs.select("text").withColumns(key), window)
-    stretches = deal(stretches, "owner", "n_words", "stretch", part_words)
-    located = per_group(
-        stretches.unionByName(_phrases(stretches, window), allowMissingColumns=True),
-        _PART,
-        partial(_locate, window),
-        "text_key binary, start long, end long",
-    )
-    spans = located.groupBy("text_key").agg(F.collect_set(F.struct("start", "end")).alias("spans"))
-    marked, found = attach(docs, key, spans)
+    texts = docs.select("text").withColumns(key)
+    with scratch_table(_suspect_stretches(texts, window)) as stretches:
+        dealt = deal(stretches, "owner", "n_words", "stretch", part_words)
+        marked, found = attach(docs, key, _repeated_spans(dealt, window))
     marked = marked.withColumn(found, F.struct("text", F.col(found)["spans"].alias("spans")))
     results = f"n_words long, n_removed long, word_spans {SPANS}, spans {SPANS}, kept_text string"
     return annotate(marked, _cut_out, results, found).drop(found)
@@ -83,14 +77,22 @@ def _suspect_stretches(texts: DataFrame, window: int) -> DataFrame:
     An anchor's owner stands for the first text that has it, so a copied passage stays in one run.
     """
     ddl = "text_key binary, anchor long, first int, after int, times int"
-    anchors = materialize_as_table(expand(texts, partial(_anchors, window), ddl))
+    with scratch_table(expand(texts, partial(_anchors, window), ddl)) as anchors:
+        runs = materialize(_recurring_runs(anchors))
+    ddl = "text_key binary, owner int, first long, n_words long, text binary"
+    cut = expand(lookup_join(texts, runs, "text_key", "inner"), partial(_cut_runs, window), ddl)
+    return cut.withColumn("stretch", F.monotonically_increasing_id())
+
+
+def _recurring_runs(anchors: DataFrame) -> DataFrame:
+    """Per text, the first window, the window after the last, and the owner of each run."""
     recurring = (
         anchors.groupBy("anchor")
         .agg(F.sum("times").alias("total"), F.min(F.hash("text_key")).alias("owner"))
         .where("total > 1")
     )
     firsts, afters = F.collect_set("first"), F.collect_set("after")
-    runs = (
+    return (
         lookup_join(anchors, recurring, "anchor", "inner", counted_by="total")
         .groupBy("text_key", "owner")
         .agg(
@@ -101,9 +103,13 @@ def _suspect_stretches(texts: DataFrame, window: int) -> DataFrame:
         .groupBy("text_key")
         .agg(F.collect_list(F.struct("first", "after", "owner")).alias("runs"))
     )
-    ddl = "text_key binary, owner int, first long, n_words long, text binary"
-    cut = expand(lookup_join(texts, runs, "text_key", "inner"), partial(_cut_runs, window), ddl)
-    return materialize_as_table(cut.withColumn("stretch", F.monotonically_increasing_id()))
+
+
+def _repeated_spans(stretches: DataFrame, window: int) -> DataFrame:
+    both = stretches.unionByName(_phrases(stretches, window), allowMissingColumns=True)
+    ddl = "text_key binary, start long, end long"
+    located = per_group(both, _PART, partial(_locate, window), ddl)
+    return located.groupBy("text_key").agg(F.collect_set(F.struct("start", "end")).alias("spans"))
 
 
 def _phrases(stretches: DataFrame, window: int) -> DataFrame:
