@@ -12,7 +12,6 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -22,27 +21,36 @@ from quarterbook.llm.fm_index import FmIndex
 from quarterbook.llm.spans import SPANS, describe_spans, flat_spans
 from quarterbook.llm.words import FIRST_SYMBOL, UNPUNCTUATED, Words
 from quarterbook.operators.relational import unused_name
-from quarterbook.session import materialize, materialize_as_table, size_of
+from quarterbook.session import materialize, size_of
 
 _RESULTS = f"n_words long, n_hit long, word_spans {SPANS}, spans {SPANS}, item_ids array<string>"
 
 
 class Phrases:
-    """The windows of a block of test items: words ``starts[i]:ends[i]`` of item ``items[i]``."""
+    """The distinct windows of a block of test items. Phrase ``i`` is words ``starts[i]:ends[i]``.
+
+    ``holders[i]`` lists the items that have it, as places in ``item_ids``.
+    """
 
     def __init__(self, block: pa.Table, window: int) -> None:
         words = Words(block["text"], UNPUNCTUATED)
         lengths = np.minimum(words.counts, window)
         windows = np.where(lengths > 0, words.counts - lengths + 1, 0)
+        items, starts = np.arange(len(block)).repeat(windows), ranges(words.bounds[:-1], windows)
+        steps = np.arange(window)
+        spelled = words.ids.take(starts[:, None] + steps, mode="clip")
+        spelled[steps >= lengths[items, None]] = -1
+        as_bytes = spelled.view(f"V{spelled.itemsize * window}")[:, 0]
+        _, firsts, numbers = np.unique(as_bytes, return_index=True, return_inverse=True)
+        pairs = np.unique(numbers << 32 | items)
         self.ids, self.vocabulary = words.ids, words.vocabulary
+        self.starts, self.ends = starts[firsts], starts[firsts] + lengths[items[firsts]]
+        self.holders = lists_of(pairs % 2**32, pairs >> 32, len(firsts))
         self.item_ids = block["item_id"].combine_chunks()
-        self.items = np.repeat(np.arange(len(block)), windows)
-        self.starts = ranges(words.bounds[:-1], windows)
-        self.ends = self.starts + lengths[self.items]
 
 
 def find_contamination(
-    docs: DataFrame, benchmark: DataFrame, window: int = 10, block_bytes: int = 8 << 20
+    docs: DataFrame, benchmark: DataFrame, window: int = 10, block_bytes: int = 4 << 20
 ) -> DataFrame:
     """Append what each text shares with the ``item_id`` and ``text`` of a benchmark.
 
@@ -57,13 +65,13 @@ def find_contamination(
     searched alone, whatever its other columns hold. With an empty benchmark nothing is hit.
     """
     require(window >= 1 and block_bytes >= 1, "The window and the block size must be positive.")
-    context, state = docs.sparkSession.sparkContext, unused_name("_state", docs)
+    state = unused_name("_state", docs)
     nothing = {"item_ids": F.array().cast("array<string>"), "word_spans": F.array().cast(SPANS)}
     found = docs.drop(*nothing).withColumns(nothing)
     for number, block in enumerate(_blocks(benchmark, block_bytes)):
-        found = materialize_as_table(found) if number else found
+        found = materialize(found) if number else found
         so_far = found.withColumn(state, F.struct("text", *nothing))
-        search = partial(_search_shard, context.broadcast(block), window, {})
+        search = partial(_search_shard, Phrases(block, window))
         found = annotate(so_far, search, _RESULTS, state).drop(state)
     listed = F.array_sort(F.array_distinct(F.array_compact("item_ids")))
     return append_results(
@@ -78,15 +86,16 @@ def _blocks(benchmark: DataFrame, block_bytes: int) -> Iterator[pa.Table]:
         yield items.where(F.pmod(F.xxhash64("item_id", "text"), count) == block).toArrow()
 
 
-def _search_shard(block: Broadcast, window: int, cache: dict, shard: pa.StructArray) -> list:
-    if not cache:
-        cache["phrases"] = Phrases(block.value, window)
-    phrases, words = cache["phrases"], Words(shard.field("text"), UNPUNCTUATED)
+def _search_shard(phrases: Phrases, shard: pa.StructArray) -> list:
+    words = Words(shard.field("text"), UNPUNCTUATED)
     matched, starts = _occurrences(words, phrases)
     ends = starts + phrases.ends[matched] - phrases.starts[matched]
 
-    pairs = np.unique(words.owners(starts) << 32 | phrases.items[matched])
-    listed = lists_of(phrases.item_ids.take(pairs & 0xFFFFFFFF), pairs >> 32, len(shard))
+    texts, held = np.divmod(np.unique(words.owners(starts) << 32 | matched), 2**32)
+    items = phrases.holders.take(held)
+    texts = texts.repeat(pc.list_value_length(items))
+    texts, items = np.divmod(np.unique(texts << 32 | items.flatten().to_numpy()), 2**32)
+    listed = lists_of(phrases.item_ids.take(items), texts, len(shard))
     item_ids = map(list.__add__, shard.field("item_ids").to_pylist(), listed.to_pylist())
 
     hit = np.append([starts, ends], flat_spans(words, shard.field("word_spans")), axis=1)
@@ -100,6 +109,7 @@ def _occurrences(words: Words, phrases: Phrases) -> tuple[np.ndarray, np.ndarray
     possible = np.flatnonzero(unknown_before[phrases.starts] == unknown_before[phrases.ends])
 
     index = FmIndex(words.symbols())
-    first, after = index.search(known + FIRST_SYMBOL, phrases.starts[possible], phrases.ends[possible])
+    starts, ends = phrases.starts[possible], phrases.ends[possible]
+    first, after = index.search(known + FIRST_SYMBOL, starts, ends)
     positions = index.locate(ranges(first, after - first))
     return np.repeat(possible, after - first), words.places_of_symbols(positions)
