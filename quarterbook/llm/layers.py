@@ -12,7 +12,7 @@ import io
 import lzma
 import re
 import zlib
-from bisect import bisect_left, bisect_right
+from bisect import bisect_right
 from collections.abc import Callable, Iterator
 from contextlib import suppress
 from dataclasses import dataclass
@@ -92,8 +92,10 @@ def inner_layers(layer: Layer, budget: Callable[[], int]) -> Iterator[Layer]:
         yield from _base64_runs(_substituted(layer, "line wrap", _WRAP, 0, len(layer.text)))
     yield from _base64_runs(layer)
     if layer.parent:
+        packed = io.BytesIO(layer.text.encode("latin-1", "replace"))
         for magic in _MAGIC.finditer(layer.text):
-            if content := _inflated(magic.lastgroup, layer.text[magic.start() :], budget()):
+            packed.seek(magic.start())
+            if content := _inflated(magic.lastgroup, packed, budget()):
                 stream = magic.start(), len(layer.text)
                 yield Layer(content, magic.lastgroup, layer, lambda *_, stream=stream: stream)
 
@@ -109,17 +111,21 @@ def _unescaped_lines(layer: Layer, encoding: str, pattern: re.Pattern) -> Iterat
 
 def _substituted(layer: Layer, encoding: str, pattern: re.Pattern, start: int, end: int) -> Layer:
     # From each of these offsets of the decoded text on, the parent's are greater by that shift.
-    offsets, shifts, parts, done = [0], [start], [], start
+    offsets, shifts = [0], [start]
+    parts, escape_ends, done = [], {}, start
     for escape in pattern.finditer(layer.text, start, end):
-        parts += [layer.text[done : escape.start()], _meaning(escape[0])]
-        offsets.append(offsets[-1] + len(parts[-2]) + len(parts[-1]))
-        shifts.append(escape.end() - offsets[-1])
-        done = escape.end()
+        plain, meaning, done = layer.text[done : escape.start()], _meaning(escape[0]), escape.end()
+        parts.append(plain + meaning)
+        offsets.append(offsets[-1] + len(parts[-1]))
+        shifts.append(done - offsets[-1])
+        if meaning:
+            escape_ends[offsets[-1]] = done
+
+    def shifted(offset: int) -> int:
+        return offset + shifts[bisect_right(offsets, offset) - 1]
 
     def parent_span(first: int, after: int) -> Span:
-        last = bisect_left(offsets, after)
-        last -= offsets[last : last + 1] != [after] or (last > 0 and not parts[2 * last - 1])
-        return first + shifts[bisect_right(offsets, first) - 1], after + shifts[last]
+        return shifted(first), escape_ends.get(after) or shifted(after - 1) + 1
 
     return Layer("".join(parts) + layer.text[done:end], encoding, layer, parent_span)
 
@@ -134,7 +140,7 @@ def _meaning(escape: str) -> str:
 
 
 def _base64_runs(layer: Layer) -> Iterator[Layer]:
-    """Each run from each of its first four digits, as a path or a word may be glued to its front."""
+    """Each run from each of its first four digits, as a path or word may be glued to its front."""
     for run in _BASE64.finditer(layer.text):
         if _NOT_A_WORD.search(run[0], 1):
             for skipped in range(4):
@@ -149,15 +155,23 @@ def _base64_span(run_start: int, run_end: int, start: int, end: int) -> Span:
     return run_start + start // 3 * 4, min(run_start + (end + 2) // 3 * 4, run_end)
 
 
-def _inflated(kind: str, stream: str, budget: int) -> str:
+def _inflated(kind: str, packed: io.BytesIO, budget: int) -> str:
     """As much as inflates without an error, but hardly more than the budget."""
-    packed, content = stream.encode("latin-1", "replace"), bytearray()
-    openers = {"gzip": gzip.open, "zstd": zstandard.open, "bzip2": bz2.open, "xz": lzma.open}
+    content = bytearray()
     with suppress(OSError, EOFError, zlib.error, lzma.LZMAError, zstandard.ZstdError):
-        if kind == "zlib":
-            content += zlib.decompressobj().decompress(packed, budget + 1)
-        else:
-            with openers[kind](io.BytesIO(packed)) as reader:
-                while len(content) <= budget and (more := reader.read1(1 << 16)):
-                    content += more
+        for chunk in _chunks(kind, packed):
+            content += chunk
+            if len(content) > budget:
+                break
     return content.decode("latin-1")
+
+
+def _chunks(kind: str, packed: io.BytesIO) -> Iterator[bytes]:
+    if kind == "zlib":
+        inflater = zlib.decompressobj()
+        while not inflater.eof and (data := packed.read(1024)):
+            yield inflater.decompress(data)
+    else:
+        openers = {"gzip": gzip.open, "zstd": zstandard.open, "bzip2": bz2.open, "xz": lzma.open}
+        with openers[kind](packed) as reader:
+            yield from iter(partial(reader.read1, 1 << 16), b"")

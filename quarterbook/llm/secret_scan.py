@@ -22,7 +22,9 @@ from quarterbook.llm.layers import MAY_BE_ENCODED, Layer, inner_layers
 
 # Per kind of secret, in the order of reporting: its pattern, whose last group is the secret value.
 PATTERNS = {
-    "assign": r"""(?i:password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)""",
+    "assign": (
+        r"""(?i:password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)"""
+    ),
     "access": r"(AKIA[A-Z0-9]{16,})",
     "hex": r"([0-9a-f]{24,})",
 }
@@ -94,7 +96,8 @@ def _matches(layer: Layer) -> Iterator[Secret]:
         for match in pattern.finditer(layer.text):
             if len(match[1]) >= MIN_VALUE_LENGTH:
                 value_start, _ = layer.source_span(*match.span(1))
-                yield Secret(kind, *layer.source_span(*match.span()), value_start, layer.encodings())
+                start, end = layer.source_span(*match.span())
+                yield Secret(kind, start, end, value_start, layer.encodings())
 
 
 def _scan_batch(unfold_budget: int, texts: pa.Array) -> list:

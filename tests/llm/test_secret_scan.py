@@ -21,7 +21,7 @@ from tests.llm import brute_force
 from tests.llm.corpora import documents
 
 SECRET = "password = hunter2-made-up"
-PIECES = ["Token", "api_key", "toKen", "=", ":", " ", '"', "abc", "AKIA", "A1" * 4, "0f" * 6, "é"]
+PIECES = ["Token", "api_key", "to\u212aen", *'=: "é', "abc", "AKIA", "A1" * 4, "0f" * 6]
 
 
 def packed(compress):
@@ -47,7 +47,8 @@ def scan(text, budget=1 << 20):
 @settings(deadline=None, max_examples=300)
 @given(st.lists(st.sampled_from(PIECES), max_size=30).map("".join))
 def test_plain_secrets_are_all_reported_as_such(text):
-    assert [found[:3] for found in scan(text) if not found.layers] == brute_force.plain_secrets(text)
+    plain = [found[:3] for found in scan(text) if not found.layers]
+    assert plain == brute_force.plain_secrets(text)
 
 
 def test_every_nesting_is_unwrapped_and_mapped_to_its_place(spark):
@@ -67,13 +68,13 @@ def test_every_nesting_is_unwrapped_and_mapped_to_its_place(spark):
     [
         (quote(SECRET), ["url"]),
         (quote(quote(quote(SECRET))), ["url"] * 3),
-        ("&#112;ass​word＝\\x61bcde&#x66;", ["unicode"]),
+        ("&#112;ass\u200bword\uff1d\\x61bcde&#x66;", ["unicode"]),
         (base64.urlsafe_b64encode(b"token=abcdef").decode(), ["base64"]),
         (WRAPPERS["url"](WRAPPERS["base64 gzip"](quote(SECRET))), ["url", "base64", "gzip", "url"]),
     ],
 )
 def test_a_span_covers_exactly_the_characters_that_encode_the_secret(hidden, layers):
-    (found,) = scan(f"é%20 ​{hidden}​, %41")
+    (found,) = scan(f"é%20 \u200b{hidden}\u200b, %41")
     assert (found.kind, found.start, found.end) == ("assign", 6, 6 + len(hidden))
     assert found.layers == layers
 
@@ -103,5 +104,7 @@ def test_a_bomb_is_reported_and_hides_nothing_beside_it(name):
 def test_damaged_encodings_and_ordinary_text_give_nothing(spark):
     # Cut short on purpose.
     texts = [wrap("nothing to see here " * 5)[:-9] for wrap in WRAPPERS.values()]
-    texts += ["100% \\uZZZZ \\UFFFFFFFF &#9999999; \\ud800", "Donaudampfschifffahrt", "token: short"]
-    assert_rows(find_secrets(documents(spark, enumerate(texts))).select("secrets"), [([],)] * 11)
+    texts += [r"100% \uZZZZ \UFFFFFFFF &#9999999; \ud800", "Donaudampfschifffahrt", "token: short"]
+    texts += ["%20" + "x^" * 50_000, "\u200b"]
+    found = find_secrets(documents(spark, enumerate(texts)))
+    assert_rows(found.select("secrets"), [([],)] * len(texts))
