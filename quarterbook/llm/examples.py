@@ -1,4 +1,4 @@
-"""Labelled examples for the classifiers: the held-out fold, and a training sample of bounded size."""
+"""Labelled examples for the classifiers: the held-out fold, and a bounded training sample."""
 
 from __future__ import annotations
 
@@ -19,7 +19,8 @@ def is_held_out() -> Column:
 def labelled_examples(docs: DataFrame, labels: DataFrame, max_examples: int) -> DataFrame:
     """Distinct pairs of ``text`` and ``label``, stored, for about ``max_examples`` ids at most.
 
-    The ids are chosen by their hash. One whose ``label`` is not 0 or 1, or is both, is not used.
+    The ids are chosen by their hash. One whose ``label`` is not 0 or 1, or is both, is not used,
+    and one with several texts gives the lowest of them.
     """
     require(max_examples >= 1, "Training needs room for at least one example.")
     agreed = materialize(
@@ -32,7 +33,8 @@ def labelled_examples(docs: DataFrame, labels: DataFrame, max_examples: int) ->
     if (count := size_of(agreed).rows) > max_examples:
         agreed = agreed.where(F.pmod(F.xxhash64("doc_id"), F.lit(count)) < max_examples)
     texts = docs.select("doc_id", whole_text().alias("text"))
-    return materialize(lookup_join(texts, agreed, "doc_id", "inner").drop("doc_id").distinct())
+    per_id = lookup_join(texts, agreed, "doc_id", "inner").groupBy("doc_id", "label")
+    return materialize(per_id.agg(F.min("text").alias("text")).select("text", "label").distinct())
 
 
 def probability(log_odds: np.ndarray) -> np.ndarray:

@@ -24,7 +24,8 @@ def labelled(spark, texts):
 
 
 def test_examples_leave_out_doubtful_labels_and_count_repeats_once(spark):
-    docs = documents(spark, [(1, "a"), (1, "a"), (2, "b"), (3, "c"), (4, None), (None, "e"), (6, "a")])
+    rows = [(1, "a"), (1, "a"), (1, "z"), (2, "b"), (3, "c"), (4, None), (None, "e"), (6, "a")]
+    docs = documents(spark, rows)
     labels = [(1, 1), (1, 1), (2, 0), (2, 1), (3, None), (3, 7), (4, 0), (None, 1), (6, 1), (9, 1)]
     examples = labelled_examples(docs, frame(spark, "doc_id bigint, label int", labels), 100)
     assert_rows(examples, [("a", 1), ("", 0)])
@@ -44,9 +45,11 @@ def test_updates_follow_the_published_recurrence():
         return -(pull[at] - math.copysign(0.3, pull[at])) / ((1 + squares[at] ** 0.5) / 0.5 + 0.1)
 
     for _ in range(50):
-        example, label = {at: random.random() for at in random.sample(range(5), 3)}, random.randrange(2)
+        example = {at: random.random() for at in random.sample(range(5), 3)}
+        label = random.randrange(2)
         learner.learn(state, np.array(list(example)), np.array(list(example.values())), label)
-        error = 1 / (1 + math.exp(-sum(weight(at) * value for at, value in example.items()))) - label
+        margin = sum(weight(at) * value for at, value in example.items())
+        error = 1 / (1 + math.exp(-margin)) - label
         for at, value in example.items():
             grown = squares[at] + (error * value) ** 2
             pull[at] += error * value - (grown**0.5 - squares[at] ** 0.5) / 0.5 * weight(at)
@@ -61,7 +64,8 @@ def test_quality_is_learned_from_word_order_and_repetition(spark, monkeypatch):
     def text(number: int) -> str:
         if number % 4 == 0:
             return f"{prose(random, 8)} well put " * 3
-        return " ".join(f"{prose(random, 8)} {'well put' if number % 2 else 'put well'}" for _ in "abc")
+        phrase = "well put" if number % 2 else "put well"
+        return " ".join(f"{prose(random, 8)} {phrase}" for _ in range(3))
 
     texts = list(map(text, range(500)))
     model = train_quality_model(*labelled(spark, texts[:400]), hashing=Hashing(bits=16))
