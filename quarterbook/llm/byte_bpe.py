@@ -70,7 +70,8 @@ class ByteBpe:
         for ending in CONTRACTIONS:
             found = quotes
             for step, byte in enumerate(ending, 1):
-                found = found[~forced[found + step] & (data.take(found + step, mode="clip") == byte)]
+                follows = data.take(found + step, mode="clip") == byte
+                found = found[follows & ~forced[found + step]]
             starts[found + 1], starts[found + 1 + len(ending)] = False, True
         starts[ranges(opens + 1, closes - opens - 1)] = False
 
@@ -78,7 +79,7 @@ class ByteBpe:
         return *numbered(data, cuts[:-1], cuts[1:]), cuts.searchsorted(texts.bounds)
 
     def merge(self, words: pa.Array) -> pa.ListArray:
-        """Each word's ids: its bytes, merged by lowest rank and then leftmost until none applies."""
+        """Each word's ids: its bytes, merged lowest rank and leftmost first while any applies."""
         is_added = pc.is_in(words, pa.array(self.added, words.type))
         singly = pc.or_(is_added, pc.greater(pc.binary_length(words), SHORT_WORD))
         together = self._merge_together(Texts(words.filter(pc.invert(singly))))
@@ -92,7 +93,7 @@ class ByteBpe:
         spelled = Texts(self._spellings.take(pa.array(ids, mask=unknown)))
         lengths = pc.list_value_length(id_lists).fill_null(0)
         offsets = [0, *spelled.bounds[np.cumsum(lengths)]]
-        return [str(spelled.data[start:end], "utf-8", "replace") for start, end in pairwise(offsets)]
+        return [str(spelled.data[a:b], "utf-8", "replace") for a, b in pairwise(offsets)]
 
     def _kinds(self, texts: Texts) -> np.ndarray:
         """The class of the character that each byte belongs to."""

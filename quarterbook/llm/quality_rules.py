@@ -88,7 +88,7 @@ MEASURES = {
 
 @dataclass(frozen=True)
 class Rule:
-    """Limits on one of the ``MEASURES``: as a count, or in percent of the measure ``percent_of``."""
+    """Limits on one of the ``MEASURES``: as a count, or as a ``percent_of`` another."""
 
     name: str
     measure: str

@@ -16,7 +16,7 @@ SPANS = "array<struct<start: long, end: long>>"
 
 
 def without_spans(spans: Column) -> Column:
-    """The ``text`` less its sorted, separate ``spans`` of code points, with a line break for each."""
+    """The ``text`` with a line break in place of each of its sorted ``spans`` of code points."""
     text = whole_text()
     starts = F.concat(F.array(F.lit(0)), spans["end"])
     ends = F.concat(spans["start"], F.array(F.length(text)))

@@ -1,4 +1,4 @@
-"""Toxicity by compression distance: does a window shrink more with the toxic or the ordinary dictionary?
+"""Toxicity by compression distance: which of two dictionaries shrinks a window of text more?
 
 Each class gets a zstandard dictionary. Trained on raw text, both fill up with the same everyday
 words, and their accidental differences drown the few words that matter. So Spark counts the words
@@ -65,7 +65,7 @@ class Dictionaries:
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """Dictionaries, the saving that a window must exceed, and a logistic curve over the evidence."""
+    """Dictionaries, the saving that a window must exceed, and a logistic curve of the evidence."""
 
     dictionaries: Dictionaries
     threshold: int
@@ -101,7 +101,8 @@ def train_toxicity_model(
     table = np.array(sorted([label, *evidence] for label, evidence in measured))
     truth, *evidence = table.reshape(-1, 1 + len(THRESHOLDS)).T
     _, threshold, curve = min(_fit_curve(evidence[at], truth, at) for at in THRESHOLDS)
-    return ToxicityModel(_dictionaries(counts.select("fragment", "all.*"), window), threshold, *curve)
+    final = _dictionaries(counts.select("fragment", "all.*"), window)
+    return ToxicityModel(final, threshold, *curve)
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
@@ -151,7 +152,8 @@ def _dictionaries(counts: DataFrame, window: int) -> Dictionaries:
     sizes = {name: (total or 0) + 1 for name, total in totals.asDict().items()}
     rates = {name: F.col(name) / size for name, size in sizes.items()}
     overall = (F.col("toxic") + F.col("ordinary")) / sum(sizes.values())
-    surprise = 2 * sum(F.zeroifnull(F.col(n) * F.log(F.try_divide(rates[n], overall))) for n in sizes)
+    terms = (F.col(name) * F.log(F.try_divide(rate, overall)) for name, rate in rates.items())
+    surprise = 2 * sum(map(F.zeroifnull, terms))
 
     def best(wanted: Column, merit: Column, count: int) -> list[bytes]:
         chosen = counts.where(wanted).orderBy(merit.desc(), "fragment").limit(count).toArrow()
@@ -197,7 +199,8 @@ def _compressed_sizes(windows: Texts, content: bytes) -> np.ndarray:
     dictionary.precompute_compress(compression_params=settings)
     compressor = zstandard.ZstdCompressor(dict_data=dictionary, compression_params=settings)
     segments = np.column_stack([windows.bounds[:-1], np.diff(windows.bounds)]).tobytes()
-    frames = compressor.multi_compress_to_buffer(zstandard.BufferWithSegments(windows.data, segments))
+    buffer = zstandard.BufferWithSegments(windows.data, segments)
+    frames = compressor.multi_compress_to_buffer(buffer)
     return np.fromiter(map(len, frames), np.int64, len(windows))
 
 
@@ -208,7 +211,8 @@ def _evidence(savings: np.ndarray, bounds: np.ndarray, threshold: int) -> np.nda
 
 def _measure(dictionaries: Dictionaries, batch: pa.RecordBatch) -> list:
     savings, bounds = dictionaries.savings(batch["text"])
-    return [batch["label"], list(np.column_stack([_evidence(savings, bounds, t) for t in THRESHOLDS]))]
+    evidence = [_evidence(savings, bounds, threshold) for threshold in THRESHOLDS]
+    return [batch["label"], list(np.column_stack(evidence))]
 
 
 def _fit_curve(evidence: np.ndarray, truth: np.ndarray, threshold: int) -> tuple:

@@ -91,7 +91,7 @@ class Words:
         return positions - separators.searchsorted(positions)
 
     def windows(self, size: int) -> tuple[np.ndarray, np.ndarray]:
-        """The first word of each run of ``size`` words in a text, and the texts' bounds in these."""
+        """The first word of each run of ``size`` words in a text, and the texts' bounds in them."""
         counts = np.maximum(self.counts - size + 1, 0)
         return ranges(self.bounds[:-1], counts), bounds_of(counts)
 

@@ -36,7 +36,8 @@ def shingles(text: str | None, size: int) -> set[tuple]:
 def near_duplicates(docs, size: int, min_percent: int = 80) -> list[tuple]:
     sets = [(doc_id, shingles(text, size)) for doc_id, text in docs]
     group = {doc_id: {doc_id} for doc_id, _ in docs}
-    linkable = sorted((row for row in sets if row[0] is not None and row[1]), key=lambda r: len(r[1]))
+    linkable = [(doc_id, own) for doc_id, own in sets if doc_id is not None and own]
+    linkable.sort(key=lambda row: len(row[1]))
     for (one, small), (other, large) in combinations(linkable, 2):
         if 100 * len(small) >= min_percent * len(large) and group[one] is not group[other]:
             common = len(small & large)
@@ -112,7 +113,9 @@ def line_removal(docs, min_length: int = 20, min_documents: int = 3) -> list[tup
 
 def plain_secrets(text: str | None) -> list[tuple]:
     """The kind, start and end of each secret that is not encoded."""
-    assignment = r"""(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)"""
+    assignment = (
+        r"""(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)"""
+    )
     rules = [
         ("assign", re.compile(assignment, re.ASCII | re.IGNORECASE), 2, 6),
         ("access", re.compile("AKIA[A-Z0-9]+"), 0, 20),

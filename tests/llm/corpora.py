@@ -13,9 +13,9 @@ from quarterbook.llm.tables import BENCHMARK, DOCUMENTS, LABELS
 from tests.builders import arrow_table, frame
 
 # The most frequent come first, so that a short prefix makes a vocabulary full of repeats.
-WORDS = ["a", "The", "é", "b,", "ÉCOLE", "x y", "日本", "🙂", *(f"w{n}rd" for n in range(3000))]
+WORDS = ["a", "The", "é", "b,", "ÉCOLE", "x\u00a0y", "日本", "🙂", *(f"w{n}rd" for n in range(3000))]
 
-ODD_TEXTS = [None, "", " \t\r\n\x0b\x0c", "\n", "one", "\x00", "  \x1c\x85", "İß K 🙂\r\n"]
+ODD_TEXTS = [None, "", " \t\r\n\x0b\x0c", "\n", "one", "\x00", "\u00a0\u2028\x1c\x85", "İß K 🙂\r\n"]
 
 
 def prose(random: Random, length: int, vocabulary: int = len(WORDS)) -> str:

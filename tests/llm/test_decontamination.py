@@ -55,6 +55,7 @@ def test_a_benchmark_of_any_number_of_blocks_finds_the_same(spark, count, block_
     texts = [*ODD_TEXTS, *(prose(random, random.randrange(3, 9), 6) for _ in range(32))][:count]
     items = [(number % 30, text) for number, text in enumerate(texts)]
     rows = list(enumerate([*ODD_TEXTS, *(prose(random, 60, 6) for _ in range(30))]))
-    found = find_contamination(documents(spark, rows), frame(spark, BENCHMARK, items), 5, block_bytes)
+    benchmark = frame(spark, BENCHMARK, items)
+    found = find_contamination(documents(spark, rows), benchmark, 5, block_bytes)
     expected = brute_force.contamination(rows, items, 5)
     assert_rows(found.select("doc_id", "n_words", "n_hit", "item_ids"), expected)

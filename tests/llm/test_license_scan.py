@@ -23,7 +23,8 @@ def scanned(spark, texts, **settings) -> list[list]:
 @settings(deadline=None)
 @given(st.permutations(range(7)))
 def test_the_increasing_subsequence_is_a_longest_one(values):
-    runs = [run for size in range(8) for run in combinations(values, size) if list(run) == sorted(run)]
+    choices = (run for size in range(8) for run in combinations(values, size))
+    runs = [run for run in choices if list(run) == sorted(run)]
     found = tuple(value for _, value in longest_increasing(list(enumerate(values))))
     assert found in runs and len(found) == len(runs[-1])
 
@@ -72,6 +73,7 @@ def test_edits_lower_the_coverage_and_look_alikes_are_not_matches(spark):
 
 
 def test_own_templates_and_coverage(spark):
-    own = [Template("first", "do as you like"), Template("tied", "do as you like"), Template("", "")]
+    own = [*(Template(name, "do as you like") for name in ("first", "tied")), Template("blank", "")]
     texts = ["Do as you wish", "do as", "you like"]
-    assert scanned(spark, texts, templates=own, min_coverage=0.75) == [[("first", 0.75, 0, 9)], [], []]
+    found = scanned(spark, texts, templates=own, min_coverage=0.75)
+    assert found == [[("first", 0.75, 0, 9)], [], []]

@@ -29,7 +29,8 @@ def test_hashed_shingles_overlap_exactly_as_the_shingles_do(size):
     shingles, bounds = hyperminhash.shingle_sets(column(texts), size)
     hashed = [set(members) for members in np.split(shingles, bounds[1:-1])]
     plain = [brute_force.shingles(text, size) for text in texts]
-    assert [len(a & b) for a in hashed for b in hashed] == [len(a & b) for a in plain for b in plain]
+    found, expected = ([len(a & b) for a in sets for b in sets] for sets in (hashed, plain))
+    assert found == expected
 
 
 def test_a_register_holds_the_leading_zeros_and_mantissa_of_its_lowest_hash():
@@ -43,7 +44,8 @@ def test_chance_collisions_are_predicted_and_taken_off():
     registers = sketches(*(random_hashes(seed, 3000) for seed in range(300)))
     sizes = np.full(300, 3000)
     matches = np.concatenate([(registers[:at] == registers[at]).sum(axis=1) for at in range(300)])
-    assert matches.mean() == pytest.approx(hyperminhash.expected_collisions(3000, sizes)[0], rel=0.1)
+    predicted = hyperminhash.expected_collisions(3000, sizes)[0]
+    assert matches.mean() == pytest.approx(predicted, rel=0.1)
     estimates, _ = hyperminhash.estimate_jaccard(registers[0], 3000, registers, sizes)
     assert estimates[0] == 1
     assert estimates[1:].sum() < (registers[1:] == registers[0]).sum() / hyperminhash.BUCKETS

@@ -94,6 +94,7 @@ def test_stages_have_a_defined_result_on_odd_rows_and_on_none(spark, odd_corpus,
 def test_operators_replace_columns_named_like_results_and_keep_all_others(spark, as_if_large):
     text = "token=made-up under the MIT License"
     docs = documents(spark, [(1, text), (1, text), (2, text), (3, text), (4, "other")])
+    dictionaries = Dictionaries(b"toxic words", b"other words", window=6)
     operators = [
         apply_quality_rules,
         drop_near_duplicates,
@@ -104,11 +105,12 @@ def test_operators_replace_columns_named_like_results_and_keep_all_others(spark,
         lambda rows: find_contamination(rows, with_clashes(frame(spark, BENCHMARK, [(1, "mit")]))),
         lambda rows: remove_repeated_passages(rows, window=3),
         lambda rows: score_quality(rows, QualityModel(Hashing(), np.zeros(Hashing().width))),
-        lambda rows: score_toxicity(rows, ToxicityModel(Dictionaries(b"a" * 9, b"b" * 9, 6), 0, 0, 1)),
+        lambda rows: score_toxicity(rows, ToxicityModel(dictionaries, 0, 0.0, 1.0)),
     ]
 
     def compare(operator) -> None:
-        plain, crowded = side_by_side(lambda rows: operator(rows).toArrow(), [docs, with_clashes(docs)])
+        inputs = [docs, with_clashes(docs)]
+        plain, crowded = side_by_side(lambda rows: operator(rows).toArrow(), inputs)
         passed = [name for name in CLASHING if name.lower() not in plain.column_names]
         assert crowded.column_names == ["doc_id", "text", *passed, *plain.column_names[2:]]
         assert_rows(crowded.select(plain.column_names), plain.to_pylist())

@@ -22,7 +22,11 @@ JUNK = {
     "numbers": " ".join(map(str, range(100, 200))),
     "duplicate_lines": " ".join(PLAIN) + "\nmenu" * 4,
 }
-AT_THE_LIMITS = [" ".join(PLAIN[:50]), " ".join(PLAIN[:75] + PLAIN[:25]), " ".join(PLAIN) + "#" * 10]
+AT_THE_LIMITS = [
+    " ".join(PLAIN[:50]),
+    " ".join(PLAIN[:75] + PLAIN[:25]),
+    " ".join(PLAIN) + "#" * 10,
+]
 
 
 def test_measures_equal_plain_counts():

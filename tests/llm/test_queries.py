@@ -59,7 +59,7 @@ def test_near_duplicate_groups(runs):
 def test_license_findings(runs):
     for rows, docs, _ in runs("license_findings"):
         expected = [
-            (doc_id, ",".join(n for n in NOTICES if NOTICES[n].lower() in brute_force.lowered(text)))
+            (doc_id, ",".join(n for n in NOTICES if NOTICES[n].lower() in (text or "").lower()))
             for doc_id, text in docs
         ]
         assert_rows([(row["doc_id"], row["license_ids"]) for row in rows], expected)

@@ -14,7 +14,8 @@ from tests.llm.corpora import altered, documents, prose
 
 
 def test_a_shared_line_stays_only_in_the_last_document(spark, as_if_large):
-    shared, short, accented = "twenty code points é", "nineteen codepointé", "É is not lowered at all"
+    shared, short = "twenty code points é", "nineteen codepointé"
+    accented = "É is not lowered at all"
     twice = "twice in one text, once in another"
     rows = [
         (1, f"{shared}\n{short}\n\n \t{shared.title()[:-1]}é\r\n{accented}\n"),

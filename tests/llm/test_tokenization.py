@@ -15,7 +15,7 @@ from tests.builders import frame
 from tests.compare import assert_rows
 from tests.llm.corpora import ODD_TEXTS, column, documents, prose
 
-AWKWARD = [*" \n\t \x1c\x85'!1²aSé日🙂", *"s t re ve m ll d <|endoftext|> <|endof".split(), "  "]
+AWKWARD = [*" \n\t\u00a0\x1c\x85'!1²aSé日🙂", *"s t re ve m ll d <|endoftext|> <|endof".split(), "  "]
 TEXTS = st.lists(st.sampled_from(AWKWARD), max_size=12).map("".join) | st.text(max_size=20)
 
 
@@ -42,7 +42,8 @@ def test_splitting_and_merging_give_the_ids_of_the_library(ours, library, texts)
 def test_the_lexicon_maps_its_words_and_no_others(tmp_path, count):
     random = Random(count)
     words = [bytes(word) for size in range(5) for word in product(b"\x00a\xc3", repeat=size)]
-    entries = {w: random.choices(range(3), k=random.randrange(4)) for w in random.sample(words, count)}
+    chosen = random.sample(words, count)
+    entries = {word: random.choices(range(3), k=random.randrange(4)) for word in chosen}
     known, ids = mapped(tmp_path, entries).look_up(pa.array(words))
     assert list(known) == [word in entries for word in words]
     assert ids.to_pylist() == [entries[word] for word in words if word in entries]
