@@ -122,17 +122,6 @@ def scratch_table(rows: DataFrame) -> Iterator[DataFrame]:
         yield rows.sparkSession.read.schema(rows.schema).parquet(f"{folder}/table")
 
 
-def materialize_as_table(rows: DataFrame) -> DataFrame:
-    """Like ``materialize``, but as Parquet, for the state of a loop.
-
-    A checkpoint inherits its plan's size estimate. Joins multiply estimates, so in a loop they
-    grow to millions of digits and stall the planner, whereas a table has its real size.
-    """
-    path = work_folder(rows.sparkSession, "step")
-    rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
-
-
 def run_together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     """Run independent Spark actions side by side, and return their results in order.
 
