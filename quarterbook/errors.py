@@ -23,3 +23,7 @@ class ConstraintError(QuarterbookError):
 
 class ConcurrentWriteError(QuarterbookError):
     """Another job is writing to the same store, or published to it first."""
+
+
+class ConvergenceError(QuarterbookError):
+    """A model's fit did not settle."""

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from functools import partial
+from typing import NamedTuple
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
@@ -12,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quarterbook.functions.periods import quarter_index
+from quarterbook.models.fitting import MAX_ITERATIONS, converged
 from quarterbook.models.trends import log_run_rate
 from quarterbook.operators.columns import union_by_name
 from quarterbook.operators.facts import provider_quarters, with_provider
@@ -19,7 +21,14 @@ from quarterbook.schemas import ACTIVE, CANCELLED
 from quarterbook.session import materialize, run_together
 
 
-def score_providers(expenses: DataFrame, providers: DataFrame, folds: int = 3) -> DataFrame:
+class Risks(NamedTuple):
+    """The providers' scores, and the iterations that each fold's model took to converge."""
+
+    scores: DataFrame
+    iterations: list[int]
+
+
+def score_providers(expenses: DataFrame, providers: DataFrame, folds: int = 3) -> Risks:
     """Each filing provider's ``risk_score``, from a logistic regression that never saw it.
 
     Providers are dealt into folds by a hash of their tax id, and each fold is scored by a model
@@ -30,17 +39,21 @@ def score_providers(expenses: DataFrame, providers: DataFrame, folds: int = 3) -
     )
     labels = examples.select("fold", "label").distinct().take(2 * folds)
 
-    def score_fold(fold: int) -> DataFrame:
+    def score_fold(fold: int) -> tuple[DataFrame, int]:
         held_out = examples.where(F.col("fold") == fold)
         seen = {row["label"] for row in labels if row["fold"] != fold}
         if len(seen) < 2:
-            return held_out.withColumn("risk_score", F.lit(max(seen, default=0.5)))
-        learner = LogisticRegression(regParam=0.02, elasticNetParam=0.5, maxIter=15, tol=1e-4)
-        scored = learner.fit(examples.where(F.col("fold") != fold)).transform(held_out)
-        return scored.withColumn("risk_score", vector_to_array(F.col("probability"))[1])
+            return held_out.withColumn("risk_score", F.lit(max(seen, default=0.5))), 0
+        learner = LogisticRegression(regParam=0.02, elasticNetParam=0.5, tol=1e-4)
+        model = learner.setMaxIter(MAX_ITERATIONS).fit(examples.where(F.col("fold") != fold))
+        risk_score = vector_to_array(F.col("probability"))[1]
+        iterations = converged(model.summary.totalIterations, "cancellation")
+        return model.transform(held_out).withColumn("risk_score", risk_score), iterations
 
-    scored = run_together(expenses.sparkSession, *(partial(score_fold, f) for f in range(folds)))
-    return union_by_name(scored).select("tax_id", "is_cancelled", "risk_score", "silent_quarters")
+    fits = run_together(expenses.sparkSession, *(partial(score_fold, f) for f in range(folds)))
+    scored, iterations = zip(*fits)
+    columns = ("tax_id", "is_cancelled", "risk_score", "silent_quarters")
+    return Risks(union_by_name(scored).select(*columns), list(iterations))
 
 
 def area_under_roc(scored: DataFrame, score: str) -> float:

@@ -2,13 +2,17 @@
 
 The pro-rata forecast assumes that the run rate stays as it is. The model learns how it moves
 instead: a regression of the next change in log run rate on the season, the provider's latest
-change and its drift over past years.
+change, its drift over past years and how far it is off that course. Every past change trains it.
+The Huber loss keeps mistyped and doubled filings from steering the fit, and a ridge pulls it
+towards pro rata, the more so the less history there is.
 """
 
 from __future__ import annotations
 
-from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import LinearRegression
+from itertools import count
+from typing import NamedTuple
+
+import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -17,38 +21,45 @@ from quarterbook.models.trends import log_run_rate
 from quarterbook.operators.facts import provider_quarters
 from quarterbook.session import materialize
 
-# Changes in log run rate beyond this come from mistyped or doubled filings, not from growth.
-LARGEST_REAL_CHANGE = 0.4
+# In log run rate: errors beyond the first count linearly, and changes beyond the second are jumps.
+HUBER_WIDTH = 0.05
+USUAL_CHANGE = 0.4
+
+RIDGE = 0.01
+TOLERANCE = 1e-3
+
+_FEATURES = 13
+
+
+class Backtest(NamedTuple):
+    """The forecasts, how many past changes were learned from (0: pro rata), and the passes."""
 
-# With fewer past changes than this, or none that differ, the forecast stays pro rata.
-MIN_EXAMPLES = 100
+    forecasts: DataFrame
+    examples: int
+    iterations: int
 
 
-def backtest_latest_quarter(expenses: DataFrame) -> DataFrame:
+def backtest_latest_quarter(expenses: DataFrame) -> Backtest:
     """Forecast the latest quarter from earlier ones alone, beside pro rata and what was filed."""
     totals = materialize(provider_quarters(expenses).withColumn("index", quarter_index()))
     target = F.lit(totals.agg(F.max("index")).first()[0])
     past = materialize(_examples(totals.where((F.col("index") < target) & (F.col("amount") > 0))))
-    training = past.where(F.abs("label") < LARGEST_REAL_CHANGE)
-    latest = past.where(F.col("index") == target - 1)
-    examples, spread = training.agg(F.count("*"), F.stddev_pop("label")).first()
-    if examples < MIN_EXAMPLES or spread < 1e-6:
-        predicted = latest.withColumn("prediction", F.lit(0.0))
-    else:
-        regression = LinearRegression(solver="normal", fitIntercept=False, regParam=1e-4)
-        predicted = regression.fit(training).transform(latest)
+    training = past.where(F.col("label").isNotNull())
+    coefficients, iterations = _fit_huber(training)
 
     pro_rata = F.exp("rate") * (F.col("fiscal_quarter") % 4 + 1)
     actuals = totals.where(F.col("index") == target).select(
         "tax_id", F.col("amount").alias("actual_amount")
     )
-    return predicted.join(actuals, "tax_id", "left").select(
+    latest = past.where(F.col("index") == target - 1)
+    forecasts = latest.join(actuals, "tax_id", "left").select(
         "tax_id",
         F.col("amount").alias("previous_amount"),
         "actual_amount",
-        (pro_rata * F.exp(_clipped(F.col("prediction")))).alias("forecast_amount"),
+        (pro_rata * F.exp(_prediction(coefficients))).alias("forecast_amount"),
         pro_rata.alias("pro_rata_amount"),
     )
+    return Backtest(forecasts, training.count(), iterations)
 
 
 def forecast_errors(backtest: DataFrame) -> dict[str, float | None]:
@@ -68,26 +79,61 @@ def _examples(totals: DataFrame) -> DataFrame:
     def change_until(offset: int) -> Column:
         return F.max("rate").over(timeline.rangeBetween(offset, offset)) - F.col("rate")
 
-    latest, drift = F.col("latest"), F.avg("yearly").over(timeline)
+    changed = totals.withColumn("rate", log_run_rate()).withColumns(
+        {"label": change_until(1), "latest": -change_until(-1), "yearly": -change_until(-4)}
+    )
+    level = F.col("rate") - _seasonal_level(changed)
+    latest, yearly = F.col("latest"), _damped(F.col("yearly"))
+    drift = F.avg(yearly).over(timeline)
     # The latest change holds its own season's effect, so its absence needs terms of its own.
     seasons = [
         ((F.col("fiscal_quarter") == quarter) & has_latest).cast("double")
         for quarter in (1, 2, 3, 4)
         for has_latest in (latest.isNotNull(), latest.isNull())
     ]
-    features = F.array(
-        *seasons, F.zeroifnull(latest), F.zeroifnull(drift), drift.isNull().cast("double")
-    )
-    return (
-        totals.withColumn("rate", log_run_rate())
-        .withColumns(
-            {"label": change_until(1), "latest": -change_until(-1), "yearly": -change_until(-4)}
-        )
-        .withColumns({"latest": _clipped(latest), "yearly": _clipped(F.col("yearly"))})
-        .withColumn("features", array_to_vector(features))
-    )
+    # A filing far from the provider's recent level tends to be a slip that the next one undoes.
+    excess = level - F.percentile(level, 0.5).over(timeline.rowsBetween(-4, 0))
+    off_course = [yearly - drift, excess - _damped(excess)]
+    changes = map(F.zeroifnull, [_damped(latest), *off_course])
+    features = F.array(*seasons, *changes, F.zeroifnull(drift), drift.isNull().cast("double"))
+    return changed.withColumn("features", features)
+
+
+def _seasonal_level(changes: DataFrame) -> Column:
+    """How far the run rate of the row's quarter typically lies above that of the first."""
+    # Rounded, so that the exact median has few distinct values to hold.
+    typical = F.median(F.round("label", 2))
+    steps = sorted(changes.dropna(subset="label").groupBy("fiscal_quarter").agg(typical).collect())
+    passed = (F.when(F.col("fiscal_quarter") > quarter, step) for quarter, step in steps)
+    return sum(map(F.zeroifnull, passed), F.lit(0.0))
+
+
+def _damped(change: Column) -> Column:
+    return USUAL_CHANGE * F.tanh(change / USUAL_CHANGE)
 
 
-def _clipped(change: Column) -> Column:
-    is_extreme = F.abs(change) > LARGEST_REAL_CHANGE
-    return F.when(is_extreme, F.signum(change) * LARGEST_REAL_CHANGE).otherwise(change)
+def _prediction(coefficients: np.ndarray) -> Column:
+    terms = F.zip_with("features", F.lit(coefficients), lambda value, weight: value * weight)
+    return F.aggregate(terms, F.lit(0.0), lambda total, term: total + term)
+
+
+def _fit_huber(training: DataFrame) -> tuple[np.ndarray, int]:
+    """Reweighted least squares until the coefficients settle, as the convex loss ensures they do.
+
+    Spark sums the normal equations of each pass, and only those are collected.
+    """
+    sums = [F.expr(f"sum(weight * value * x[{column}])") for column in range(_FEATURES + 1)]
+    coefficients, moments = np.zeros(_FEATURES), np.zeros((_FEATURES, _FEATURES + 1))
+    for iteration in count(1):
+        error = F.abs(F.col("label") - _prediction(coefficients))
+        weighted = training.select(
+            (HUBER_WIDTH / F.greatest(error, F.lit(HUBER_WIDTH))).alias("weight"),
+            F.array_append("features", F.col("label")).alias("x"),
+            F.posexplode("features").alias("row", "value"),
+        )
+        for row, *totals in weighted.groupBy("row").agg(*sums).collect():
+            moments[row] = totals
+        fitted = np.linalg.solve(moments[:, :-1] + RIDGE * np.eye(_FEATURES), moments[:, -1])
+        if np.abs(fitted - coefficients).max() < TOLERANCE:
+            return fitted, iteration
+        coefficients = fitted

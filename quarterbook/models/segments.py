@@ -7,6 +7,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from quarterbook.models.fitting import MAX_ITERATIONS, converged
 from quarterbook.models.trends import MIN_PERIODS, run_rates
 from quarterbook.session import materialize
 
@@ -37,7 +38,9 @@ def segment_providers(expenses: DataFrame, segments: int = 5, seed: int = 7) ->
         for name, (mean, spread) in zip(FEATURES, moments)
     ]
     points = providers.withColumn("features", array_to_vector(F.array(*scaled)))
-    model = KMeans(k=segments, seed=seed, initSteps=5, maxIter=60, tol=0.005).fit(points)
+    learner = KMeans(k=segments, seed=seed, initSteps=5, maxIter=MAX_ITERATIONS, tol=0.005)
+    model = learner.fit(points)
+    converged(model.summary.numIter, "segment")
     clustered = model.transform(points)
     sizes = clustered.groupBy("prediction").agg(F.avg("size_score").alias("size")).take(segments)
     by_size = [row["prediction"] for row in sorted(sizes, key=lambda row: row[::-1])]

@@ -38,10 +38,12 @@ def expense_trend_fit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def forecast_latest_quarter(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each provider's latest quarter as forecast from the earlier ones, beside what it filed."""
-    backtest = materialize(forecast.backtest_latest_quarter(read_table(spark, data_dir, EXPENSES)))
-    errors = forecast.forecast_errors(backtest)
-    report_figures(spark, work_folder(spark, "forecast"), "forecast_errors", errors)
-    return backtest.drop("pro_rata_amount")
+    backtest = forecast.backtest_latest_quarter(read_table(spark, data_dir, EXPENSES))
+    forecasts = materialize(backtest.forecasts)
+    fit = {"examples": backtest.examples, "iterations": backtest.iterations}
+    figures = {**forecast.forecast_errors(forecasts), **fit, "is_pro_rata": not backtest.examples}
+    report_figures(spark, work_folder(spark, "forecast"), "forecast_errors", figures)
+    return forecasts.drop("pro_rata_amount")
 
 
 def provider_segments(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -54,10 +56,11 @@ def provider_segments(spark: SparkSession, data_dir: str) -> DataFrame:
 def cancellation_risk(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much each provider's history looks like that of a cancelled one."""
     expenses, providers = (read_table(spark, data_dir, table) for table in (EXPENSES, PROVIDERS))
-    scored = materialize(cancellation.score_providers(expenses, providers))
-    scores = ("risk_score", "silent_quarters")
+    risks, out = cancellation.score_providers(expenses, providers), work_folder(spark, "risk")
+    scored, scores = materialize(risks.scores), ("risk_score", "silent_quarters")
     areas = run_together(spark, *(partial(cancellation.area_under_roc, scored, s) for s in scores))
-    report_figures(spark, work_folder(spark, "risk"), "area_under_roc", dict(zip(scores, areas)))
+    report_figures(spark, out, "area_under_roc", dict(zip(scores, areas)))
+    report_figures(spark, out, "fit", {"iterations": risks.iterations})
     return scored.drop("silent_quarters")
 
 

@@ -1,5 +1,6 @@
 """Models against direct solutions, naive baselines and planted answers."""
 
+import json
 import math
 from random import Random
 from statistics import median
@@ -9,8 +10,17 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
+from quarterbook.errors import ConvergenceError
 from quarterbook.functions.periods import period_key
-from quarterbook.models import anomalies, cancellation, descriptions, forecast, segments, trends
+from quarterbook.models import (
+    anomalies,
+    cancellation,
+    descriptions,
+    fitting,
+    forecast,
+    segments,
+    trends,
+)
 from quarterbook.plans.modelling import queries
 from quarterbook.schemas import EXPENSES, PROVIDERS, REGISTRY_ROWS
 from quarterbook.sources.tables import read_table
@@ -48,7 +58,7 @@ def test_index_follows_chains_and_leaves_unconnected_quarters_null(spark):
     assert_rows(index, expected)
 
 
-def test_forecast_beats_pro_rata(spark, sample_dir):
+def test_forecast_beats_pro_rata(spark, sample_dir, left_behind):
     rows = rows_of(queries.forecast_latest_quarter(spark, sample_dir))
     previous = provider_totals(sample_dir).query("period_key == 20252 and amount > 0")
     assert sorted(row[0] for row in rows) == sorted(previous["tax_id"])
@@ -57,26 +67,50 @@ def test_forecast_beats_pro_rata(spark, sample_dir):
     pro_rata_error = median(abs(before * 3 / 2 / actual - 1) for before, actual, _ in filed)
     assert model_error < 0.8 * pro_rata_error
 
+    past = provider_totals(sample_dir).query("period_key < 20253 and amount > 0")
+    changes = past.merge(past.assign(step=past["step"] + 1), on=["tax_id", "step"])
+    report = json.loads(left_behind("forecast", "reports/forecast_errors.json").read_text())
+    assert report["examples"] == len(changes) and not report["is_pro_rata"]
+    assert report["forecast_error"] == pytest.approx(model_error, rel=0.05)
+    assert report["pro_rata_error"] == pytest.approx(pro_rata_error, rel=0.05)
+
 
 def test_forecast_does_not_look_at_its_target(spark, sample_dir):
     expenses = read_table(spark, sample_dir, EXPENSES)
     tripled = F.when(period_key() == 20253, F.col("amount") * 3).otherwise(F.col("amount"))
     plain, changed = (
-        rows_of(forecast.backtest_latest_quarter(rows).select("tax_id", "forecast_amount"))
+        forecast.backtest_latest_quarter(rows).forecasts.select("tax_id", "forecast_amount")
         for rows in (expenses, expenses.withColumn("amount", tripled))
     )
-    assert_rows(changed, plain)
+    assert_rows(changed, rows_of(plain))
+
+
+def test_forecast_is_pro_rata_only_without_any_example(spark):
+    latest = [("a", 2024, 4, 440), ("b", 2025, 1, 1)]
+    untrained = forecast.backtest_latest_quarter(facts(spark, latest))
+    assert untrained.examples == 0
+    assert_rows(untrained.forecasts.select("actual_amount", "forecast_amount"), [(None, 110.0)])
 
+    grew = [("c", 2023, 4, 400), ("c", 2024, 1, 120)]
+    trained = forecast.backtest_latest_quarter(facts(spark, latest + grew))
+    assert trained.examples == 1
+    assert 120 < trained.forecasts.first()["forecast_amount"] < 110 * 1.2
 
-@pytest.mark.parametrize("earlier", [[], [("a", 2024, 3, 300)]])
-def test_forecast_with_next_to_no_history_is_pro_rata(spark, earlier):
-    rows = facts(spark, [*earlier, ("a", 2024, 4, 440), ("b", 2025, 1, 1)])
-    (row,) = forecast.backtest_latest_quarter(rows).collect()
-    assert row["actual_amount"] is None
-    assert row["forecast_amount"] == pytest.approx(110)
+
+def test_forecast_learns_a_strong_season_in_spite_of_slips(spark):
+    to_date, random = {1: 1, 2: 6, 3: 6.5, 4: 20}, Random(5)
+    rows = [
+        (str(size), year, quarter, size * to_date[quarter] * (100 if random.random() < 0.02 else 1))
+        for size in range(100, 130)
+        for year in (2023, 2024, 2025)
+        for quarter in to_date
+    ]
+    backtest = forecast.backtest_latest_quarter(facts(spark, rows))
+    errors = forecast.forecast_errors(backtest.forecasts)
+    assert errors["pro_rata_error"] > 0.5 and errors["forecast_error"] < 0.02
 
 
-def test_segments_are_tight_and_numbered_by_size(spark, sample_dir):
+def test_segments_are_tight_and_numbered_by_size(spark, sample_dir, left_behind):
     result = queries.provider_segments(spark, sample_dir).sort("tax_id").toPandas()
     totals = provider_totals(sample_dir).query("amount > 0")
     rates = np.log(totals["amount"] / totals["fiscal_quarter"]).groupby(totals["tax_id"])
@@ -90,6 +124,8 @@ def test_segments_are_tight_and_numbered_by_size(spark, sample_dir):
     assert list(centres.index) == [1, 2, 3, 4, 5] and centres["size_score"].is_monotonic_increasing
     assert (distances.argmin(axis=1) == own).mean() >= 0.95
     assert distances[np.arange(len(own)), own].sum() <= 0.35 * (points**2).to_numpy().sum()
+    reported = pd.read_parquet(left_behind("segments", "reports/centres")).sort_values("segment_no")
+    assert np.allclose(reported[features.columns], features.groupby(result["segment_no"]).mean())
 
 
 def test_identical_providers_form_one_segment(spark):
@@ -97,7 +133,7 @@ def test_identical_providers_form_one_segment(spark):
     assert_rows(segments.segment_providers(facts(spark, rows)).select("segment_no"), [(1,)] * 3)
 
 
-def test_risk_ranks_about_as_well_as_silence_or_better(spark, sample_dir):
+def test_risk_ranks_about_as_well_as_silence_or_better(spark, sample_dir, left_behind):
     scored = queries.cancellation_risk(spark, sample_dir).toPandas().set_index("tax_id")
     silence = -provider_totals(sample_dir).groupby("tax_id")["step"].max()
     providers = table(sample_dir, "providers")
@@ -105,7 +141,19 @@ def test_risk_ranks_about_as_well_as_silence_or_better(spark, sample_dir):
     assert sorted(scored.index) == sorted(labelled & set(silence.index))
     assert scored["risk_score"].between(0, 1).all()
     naive = area_under_roc(scored["is_cancelled"], silence[scored.index])
-    assert area_under_roc(scored["is_cancelled"], scored["risk_score"]) >= naive - 0.05
+    learned = area_under_roc(scored["is_cancelled"], scored["risk_score"])
+    assert learned >= naive - 0.05
+    areas = json.loads(left_behind("risk", "reports/area_under_roc.json").read_text())
+    assert areas == pytest.approx({"risk_score": learned, "silent_quarters": naive})
+    fit = json.loads(left_behind("risk", "reports/fit.json").read_text())
+    assert len(fit["iterations"]) == 3 and max(fit["iterations"]) < fitting.MAX_ITERATIONS
+
+
+def test_a_fit_that_is_cut_short_fails(spark, sample_dir, monkeypatch):
+    for module in (fitting, cancellation):
+        monkeypatch.setattr(module, "MAX_ITERATIONS", 2)
+    with pytest.raises(ConvergenceError, match="cancellation"):
+        queries.cancellation_risk(spark, sample_dir)
 
 
 def test_a_providers_own_status_does_not_reach_its_score(spark, odd_dir):
@@ -115,15 +163,17 @@ def test_a_providers_own_status_does_not_reach_its_score(spark, odd_dir):
     for status in ("ATIVA", "CANCELADA"):
         label = F.when(chosen, status).otherwise(F.col("status"))
         relabelled = providers.withColumn("status", label)
-        scored = cancellation.score_providers(expenses, relabelled, folds=2)
+        scored = cancellation.score_providers(expenses, relabelled, folds=2).scores
         scores.append(scored.where(chosen).first()["risk_score"])
     assert scores[0] == pytest.approx(scores[1])
 
 
-def test_wordings_are_classified_better_than_by_keywords(spark, sample_dir):
+def test_wordings_are_classified_better_than_by_keywords(spark, sample_dir, left_behind):
     result = queries.classify_account_descriptions(spark, sample_dir).toPandas().dropna()
     accuracy = (result["predicted_claim"] == result["is_claim"]).mean()
     assert accuracy >= max(0.93, (result["keyword_match"] == result["is_claim"]).mean())
+    report = json.loads(left_behind("wordings", "reports/accuracy.json").read_text())
+    assert pytest.approx(accuracy) in report.values()
 
 
 def test_wordings_are_labelled_by_most_of_their_codes(spark, odd_dir):
@@ -179,6 +229,20 @@ def test_planted_statements_are_the_most_suspicious(spark):
     assert ranked.loc["2", "oddest_account"] == "46"
 
 
+def test_a_category_is_trusted_gradually_as_it_grows(spark):
+    # Every category of one to forty statements has the same mix, which differs from the crowd's.
+    kinds = [(str(size), 30) for size in range(1, 41) for _ in range(size)] + [("crowd", 90)] * 1000
+    balances = [(n, "31", 100) for n in range(len(kinds))]
+    balances += [(n, "41", cost) for n, (_, cost) in enumerate(kinds)]
+    lines = [("1T2025.csv", str(n), code, None, str(amount)) for n, code, amount in balances]
+    rows = [(str(n), None, None, kind, None, "ATIVA", day(0)) for n, (kind, _) in enumerate(kinds)]
+    entries = frame(spark, REGISTRY_ROWS, rows)
+    scored = anomalies.score_statements(ledger_lines(spark, lines), entries)
+    scores = dict(rows_of(scored.select("peer_group", "suspicion_score")))
+    steps = np.diff([scores[str(size)] for size in range(1, 41)])
+    assert (-0.2 < steps).all() and (steps < 0).all() and (np.diff(steps[5:]) > 0).all()
+
+
 def test_every_statement_with_a_balance_is_ranked_once(spark, data_dir):
     statement = ["filer", "fiscal_year", "fiscal_quarter"]
     lines = run_sql("parsed_lines", data_dir).to_pandas().dropna(subset="closing")
@@ -195,6 +259,6 @@ def test_every_statement_with_a_balance_is_ranked_once(spark, data_dir):
 def test_models_accept_empty_input(spark):
     nothing = facts(spark, [])
     assert trends.expense_index(nothing).isEmpty()
-    assert forecast.backtest_latest_quarter(nothing).isEmpty()
+    assert forecast.backtest_latest_quarter(nothing).forecasts.isEmpty()
     assert segments.segment_providers(nothing).isEmpty()
-    assert cancellation.score_providers(nothing, frame(spark, PROVIDERS, [])).isEmpty()
+    assert cancellation.score_providers(nothing, frame(spark, PROVIDERS, [])).scores.isEmpty()
