@@ -12,7 +12,7 @@ from quarterbook.functions.amounts import brazilian_amount, sum_or_zero
 from quarterbook.functions.periods import in_periods, period_key
 from quarterbook.functions.text import first_label
 from quarterbook.operators import ledger
-from quarterbook.operators.accounts import filed_lines
+from quarterbook.operators.accounts import dated_lines, filed_lines
 from quarterbook.operators.columns import union_by_name
 from quarterbook.operators.facts import periods_of, totals_by
 from quarterbook.operators.loading import FILING_KEY, fact_values, is_attributable
@@ -109,10 +109,14 @@ def filers_without_entry(lines: DataFrame, entries: DataFrame) -> DataFrame:
     )
 
 
-def totals_against_facts(totals: DataFrame, expenses: DataFrame) -> DataFrame:
-    """The filings on which quarterly totals and live facts disagree, in the totals' periods."""
-    totals = materialize(totals)
-    facts = totals_by(expenses.where(in_periods(periods_of(totals))), *FILING_KEY)
+def totals_against_facts(lines: DataFrame, expenses: DataFrame) -> DataFrame:
+    """The filings on which the ledger's quarterly totals and the live facts disagree.
+
+    Every period for which any file has landed is audited, even if all its files were rejected.
+    """
+    tally = materialize(ledger.tally_files(landed_records(lines)))
+    totals = ledger.quarterly_totals(ledger.without_rejected(tally, ledger.judge_files(tally)))
+    facts = totals_by(expenses.where(in_periods(periods_of(dated_lines(tally)))), *FILING_KEY)
     in_ledger, in_facts = F.col("ledger_amount"), F.col("fact_amount")
     finding = first_label(
         {"ledger_only": in_facts.isNull(), "facts_only": in_ledger.isNull()}, otherwise="differs"

@@ -5,44 +5,44 @@ The plain totals count every accepted file, and so count these twice.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+import re
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quarterbook.functions.amounts import sum_or_zero
 from quarterbook.operators import ledger
-from quarterbook.operators.accounts import dated_lines
+from quarterbook.operators.ledger import LINE_CONTENT
 from quarterbook.operators.records import landed_records
 from quarterbook.operators.relational import lookup_join
 from quarterbook.schemas import PERIOD
 from quarterbook.session import materialize
 
-# What two versions of a file have in common: everything but their amounts.
-VERSION_CONTENT = (*PERIOD, "reg_id", "account_code", "description")
+# What a filer appends to a file's name when sending it again.
+RESEND_SUFFIX = "_reenvio"
 
-Choice = Callable[[Column], Column]
 
+def totals_of_latest_versions(lines: DataFrame, resend_suffix: str = RESEND_SUFFIX) -> DataFrame:
+    """Quarterly totals that count only the last accepted version of each file, in one pass.
 
-def resent_files(lines: DataFrame) -> DataFrame:
-    """Files with the same lines, in any order, as a file that arrived before them."""
-    copies = _equal_files(lines, ledger.LINE_CONTENT, choose=F.min)
-    return copies.withColumnRenamed("chosen_file", "original_file")
-
-
-def totals_of_latest_versions(lines: DataFrame) -> DataFrame:
-    """Quarterly totals that count only the last accepted version of each file.
-
-    ``superseded_amount`` is what the earlier versions add to the plain totals.
+    Files are versions of each other if their paths are equal without the extension and any
+    ``resend_suffix``, whatever they hold. The one that began to arrive last counts, and of two at
+    once the greater path. ``superseded_amount`` is what the others add to the plain totals.
     """
-    tally = materialize(ledger.tally_files(landed_records(lines)))
-    files = materialize(ledger.judge_files(tally))
-    accepted_lines = dated_lines(ledger.without_rejected(lines, files))
-    superseded = _equal_files(accepted_lines, VERSION_CONTENT, choose=F.max)
-    expenses = ledger.filer_expenses(ledger.without_rejected(tally, files))
-    is_latest, amount = F.col("chosen_file").isNull(), F.col("amount")
+    arrival = F.min("received_at").alias("received_at")
+    tally = materialize(ledger.tally_files(landed_records(lines), extra=[arrival]))
+    accepted = ledger.without_rejected(tally, ledger.judge_files(tally))
+    stem = F.regexp_replace("source_file", rf"(?:{re.escape(resend_suffix)})*(?:\.[^./]*)?\z", "")
+    latest = (
+        accepted.groupBy("source_file")
+        .agg(arrival)
+        .groupBy(stem)
+        .agg(F.max(F.struct("received_at", "source_file")).alias("latest"))
+        .select("latest.source_file", F.lit(True).alias("is_latest"))
+    )
+    is_latest, amount = F.col("is_latest").isNotNull(), F.col("amount")
     return (
-        lookup_join(expenses, superseded, "source_file")
+        lookup_join(ledger.filer_expenses(accepted), latest, "source_file")
         .groupBy("reg_id", *PERIOD)
         .agg(
             sum_or_zero(F.when(is_latest, amount)).alias("amount"),
@@ -51,23 +51,23 @@ def totals_of_latest_versions(lines: DataFrame) -> DataFrame:
     )
 
 
-def _equal_files(lines: DataFrame, content: Sequence[str], choose: Choice) -> DataFrame:
-    """Of files with equal bags of ``content``, all but the ``chosen_file``, by time of arrival.
+def resent_files(lines: DataFrame) -> DataFrame:
+    """Files with the same lines, in any order, as an ``original_file`` that arrived before them.
 
     Fingerprints single out the suspects, and only their lines are shuffled, to be compared
-    exactly with those of the chosen file.
+    exactly with those of the original.
     """
-    suspects = _lookalike_files(lines, content, choose)
+    suspects = _lookalike_files(lines)
     bags = materialize(
         lookup_join(lines, suspects, "source_file", "inner")
-        .groupBy(*suspects.columns, F.struct(*content).alias("line"))
+        .groupBy(*suspects.columns, F.struct(*LINE_CONTENT).alias("line"))
         .count()
     )
-    is_chosen = F.col("source_file") == F.col("chosen_file")
-    same_line = ["chosen_file", "line", "count"]
-    chosen_lines = bags.where(is_chosen).select(*same_line, F.lit(True).alias("found"))
+    is_original = F.col("source_file") == F.col("original_file")
+    same_line = ["original_file", "line", "count"]
+    original_lines = bags.where(is_original).select(*same_line, F.lit(True).alias("found"))
     return (
-        lookup_join(bags.where(~is_chosen), chosen_lines, same_line)
+        lookup_join(bags.where(~is_original), original_lines, same_line)
         .groupBy(*suspects.columns)
         .agg(F.bool_and(F.col("found").isNotNull()).alias("is_equal"))
         .where("is_equal")
@@ -75,13 +75,13 @@ def _equal_files(lines: DataFrame, content: Sequence[str], choose: Choice) -> Da
     )
 
 
-def _lookalike_files(lines: DataFrame, content: Sequence[str], choose: Choice) -> DataFrame:
-    """The files that share their size and fingerprint with another, and the one chosen of those.
+def _lookalike_files(lines: DataFrame) -> DataFrame:
+    """The files that share their size and fingerprint with another, and the earliest of those.
 
     A fingerprint is the sum of the lines' hashes, which ignores order and adds up task by task.
     """
     # The hash skips nulls, so where they stand has to be hashed as well.
-    line_hash = F.xxhash64(*content, *map(F.isnull, content))
+    line_hash = F.xxhash64(*LINE_CONTENT, *map(F.isnull, LINE_CONTENT))
     files = materialize(
         lines.groupBy("source_file").agg(
             F.sum(line_hash.cast("decimal(20,0)")).alias("fingerprint"),
@@ -90,11 +90,11 @@ def _lookalike_files(lines: DataFrame, content: Sequence[str], choose: Choice) -
         )
     )
     alike = ["fingerprint", "line_count"]
-    chosen = choose(F.struct("received_at", "source_file"))["source_file"]
+    original = F.min(F.struct("received_at", "source_file"))["source_file"]
     groups = (
         files.groupBy(*alike)
-        .agg(chosen.alias("chosen_file"), F.count("*").alias("files"))
+        .agg(original.alias("original_file"), F.count("*").alias("files"))
         .where(F.col("files") > 1)
     )
     paired = lookup_join(files, groups, alike, "inner")
-    return paired.select("source_file", "chosen_file", "line_count")
+    return paired.select("source_file", "original_file", "line_count")

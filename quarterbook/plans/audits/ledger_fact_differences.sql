@@ -1,7 +1,7 @@
 -- uses: quarterly_expense_totals
 WITH live AS (
     SELECT reg_id, fiscal_year, fiscal_quarter, sum(amount)::DECIMAL(32, 2) AS fact_amount
-    FROM expenses SEMI JOIN quarterly_expense_totals USING (fiscal_year, fiscal_quarter)
+    FROM expenses SEMI JOIN parsed_lines USING (fiscal_year, fiscal_quarter)
     GROUP BY ALL
 )
 SELECT reg_id, fiscal_year, fiscal_quarter, amount AS ledger_amount, fact_amount,

@@ -8,7 +8,6 @@ from quarterbook.operators import accounts, profiling, reconciliation, registry,
 from quarterbook.operators.constraints import staging_violations
 from quarterbook.operators.loading import unknown_companies
 from quarterbook.operators.validation import tax_id_verdicts
-from quarterbook.plans.batch.queries import quarterly_expense_totals
 from quarterbook.schemas import (
     EXPENSES,
     LEDGER_LINES,
@@ -75,8 +74,8 @@ def ledger_stage_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ledger_fact_differences(spark: SparkSession, data_dir: str) -> DataFrame:
     """The filings whose live facts are missing, surplus or unequal to the landed ledger's."""
-    totals = quarterly_expense_totals(spark, data_dir)
-    return reconciliation.totals_against_facts(totals, read_table(spark, data_dir, EXPENSES))
+    lines = read_table(spark, data_dir, LEDGER_LINES)
+    return reconciliation.totals_against_facts(lines, read_table(spark, data_dir, EXPENSES))
 
 
 def unregistered_filers(spark: SparkSession, data_dir: str) -> DataFrame:

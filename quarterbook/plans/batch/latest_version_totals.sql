@@ -1,15 +1,12 @@
 -- uses: accepted_lines
-WITH files AS (
-    SELECT source_file, fiscal_year, fiscal_quarter, min(received_at) AS arrived,
-        list_sort(list([reg_id, account_code, description])) AS accounts
-    FROM parsed_lines
-    WHERE source_file IN (SELECT source_file FROM accepted_lines)
-    GROUP BY ALL
-), versions AS (
+WITH versions AS (
     SELECT source_file, row_number() OVER (
-        PARTITION BY fiscal_year, fiscal_quarter, accounts ORDER BY arrived DESC, source_file DESC
+        PARTITION BY regexp_replace(source_file, '(_reenvio)*(\.[^./]*)?$', '')
+        ORDER BY min(received_at) DESC, source_file DESC
     ) AS age
-    FROM files
+    FROM parsed_lines
+    WHERE source_file IN (SELECT source_file FROM accepted_lines)
+    GROUP BY source_file
 )
 SELECT filer AS reg_id, fiscal_year, fiscal_quarter,
     coalesce(sum(closing) FILTER (age = 1), 0)::DECIMAL(32, 2) AS amount,
