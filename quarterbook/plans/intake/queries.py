@@ -21,7 +21,8 @@ from quarterbook.sources.tables import read_table
 def extract_archive_members(spark: SparkSession, data_dir: str) -> DataFrame:
     """Expand and store every delivered archive; list its members, or why it has none."""
     archives = read_table(spark, data_dir, LEDGER_ARCHIVES)
-    return list_members(intake.extract_archives(archives, work_folder(spark, "archives")))
+    out = work_folder(spark, "archives")
+    return list_members(intake.extract_archives(archives, out, digests=True))
 
 
 def read_ledger_files(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,14 +6,17 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarterbook.functions.file_types import ARCHIVE_SUFFIXES, suffix_glob
-from quarterbook.sources.folders import FileTree
+from quarterbook.sources.folders import FileTree, without_large_contents
 from quarterbook.sources.registry_files import REGISTRY_FILE_PATTERN
 
 _BINARY_FILE = "path string, modificationTime timestamp, length bigint, content binary"
 
 
 def scan_archives(spark: SparkSession, folder: str) -> DataFrame:
-    """The ZIP archives at any depth, each a delivery received when its file was written."""
+    """The ZIP archives at any depth, each a delivery received when its file was written.
+
+    A large one comes without its bytes, and is opened at its ``archive_path`` where it is expanded.
+    """
     return _deliveries(FileTree(spark, folder, suffix_glob(ARCHIVE_SUFFIXES)).contents())
 
 
@@ -38,11 +41,12 @@ def scan_registry_files(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _deliveries(files: DataFrame) -> DataFrame:
-    return files.select(
+    return without_large_contents(files).select(
         F.xxhash64("path").alias("delivery_id"),
         _file_name().alias("archive_name"),
         F.col("modificationTime").cast("timestamp_ntz").alias("received_at"),
         F.col("content").alias("archive_bytes"),
+        F.col("path").alias("archive_path"),
     )
 
 

@@ -1,21 +1,34 @@
-"""Folder trees of raw files: read as lines or as bytes, and restored from a table of bytes."""
+"""Folder trees of raw files: read in pieces or whole, and restored from a table of bytes."""
 
 from __future__ import annotations
 
 import posixpath
 import re
 from collections.abc import Iterator
-from urllib.parse import quote
 
 import pyarrow as pa
-from pyarrow.fs import FileSystem
-from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarterbook.errors import MissingInputError
-from quarterbook.functions.text import LATIN_1, ColumnOrName
+from quarterbook.functions.text import ColumnOrName
+from quarterbook.operators.columns import union_by_name
 from quarterbook.session import ship_with_tasks
 from quarterbook.sources.filesystem import Folder
+from quarterbook.sources.unpacking import (
+    PIECE_BYTES,
+    PIECE_COLUMNS,
+    arrow_location,
+    line_blocks,
+    open_source,
+    unpack,
+)
+
+# The most that one task takes from a file. Up to this size Spark reads a file whole.
+SPLIT_BYTES = 128 << 20
+
+# What could leave a folder, hide a file from Spark or be refused by a file system.
+_UNSAFE = re.compile(r"(?<![^/])[._/]|[\x00-\x1f%:*?\\\[\]{}]")
 
 
 class FileTree:
@@ -25,49 +38,50 @@ class FileTree:
         folder = Folder(spark, root)
         if not folder.has_files():
             raise MissingInputError(f"There are no files in {root}.")
-        self._spark = spark
-        self._root = root
-        self._pattern = pattern
         self._root_length = len(folder.location[2].rstrip("/"))
+        reader = spark.read.format("binaryFile")
+        self._files = reader.load(root, recursiveFileLookup=True, pathGlobFilter=pattern)
 
     def contents(self) -> DataFrame:
         """Every non-empty file, as Spark's ``binaryFile`` source reads it."""
-        return self._reader("binaryFile").load(self._root)
+        return self._files
 
-    def lines(self) -> DataFrame:
-        """Every non-empty Latin-1 ``line`` with its ``file_uri``. Large files span many tasks.
+    def pieces(self) -> DataFrame:
+        """Every ``source_file``, by its path below the root, as at least one of ``line_blocks``.
 
-        ``position`` sorts a file's lines in their order, but only within one pass over them.
+        A large file is read in byte ranges by many tasks, each of which reads the header for
+        itself. So only file names are ever shuffled, and the bytes come exactly as stored.
         """
-        text = self._reader("text").option("lineSep", "\n").load(self._root)
-        line = F.decode(F.col("value").cast("binary"), LATIN_1)
-        position = F.struct(
-            F.col("_metadata.file_block_start").alias("block"),
-            F.monotonically_increasing_id().alias("row"),
-        )
-        numbered = text.select(
-            F.col("_metadata.file_path").alias("file_uri"),
-            position.alias("position"),
-            line.alias("line"),
-        )
-        line = F.col("line")
-        without_cr = F.when(line.endswith("\r"), F.left(line, F.length(line) - 1)).otherwise(line)
-        return numbered.where(~line.isin("", "\r")).withColumn("line", without_cr)
-
-    def relative_path(self, file_uri: ColumnOrName) -> Column:
-        """A file's path below the root."""
-        path = unescape_path(F.regexp_replace(file_uri, r"\A[^:/]+:(?://[^/]*)?", ""))
-        return F.substr(path, F.lit(self._root_length + 2))
-
-    def _reader(self, source: str) -> DataFrameReader:
-        reader = self._spark.read.format(source)
-        return reader.options(recursiveFileLookup=True, pathGlobFilter=self._pattern)
-
-
-def listed_files(scan: DataFrame) -> DataFrame:
-    """The ``file_uri`` of each file that Spark listed for a scan, even those that give no row."""
-    uris = pa.array(scan.inputFiles(), pa.string())
-    return scan.sparkSession.createDataFrame(pa.table({"file_uri": uris}))
+        split, size, length = SPLIT_BYTES, PIECE_BYTES, F.col("length")
+        named = self._files.withColumn("source_file", self._below_root(F.col("path")))
+        # Spark lists empty files but gives no row for them.
+        listed = _listing(self._files).select(self._below_root(unescape_path("uri")))
+        parts = [
+            named.where(length <= split).select("source_file", "path", "content"),
+            listed.join(named.select("source_file"), "source_file", "left_anti"),
+        ]
+        parts = [part.withColumn("start", F.lit(0)) for part in parts]
+        starts = F.explode(F.sequence(F.lit(0), length - 1, F.lit(split))).alias("start")
+        ranges = named.where(length > split).select("source_file", "path", starts)
+        if count := ranges.count():
+            parts.append(ranges.repartition(count))
+
+        def cut(part: dict) -> Iterator[dict]:
+            with open_source(part["content"], part["path"]) as stream:
+                yield from line_blocks(stream, size, part["start"], part["start"] + split)
+
+        part = F.struct("content", "path", "start").alias("part")
+        return unpack(union_by_name(parts).select("source_file", part), "part", cut, PIECE_COLUMNS)
+
+    def _below_root(self, path: Column) -> Column:
+        absolute = F.regexp_replace(path, r"\A[^:/]+:(?://[^/]*)?", "")
+        return F.substr(absolute, F.lit(self._root_length + 2)).alias("source_file")
+
+
+def without_large_contents(files: DataFrame) -> DataFrame:
+    """``binaryFile`` rows, with a null ``content`` for files that are too large to read whole."""
+    is_large = F.col("length") > SPLIT_BYTES
+    return union_by_name([files.where(~is_large), files.where(is_large).drop("content")])
 
 
 def lay_out_files(files: DataFrame, path_column: str, root: str) -> None:
@@ -80,11 +94,10 @@ def lay_out_files(files: DataFrame, path_column: str, root: str) -> None:
     folder = Folder(files.sparkSession, root)
     if folder.exists():
         raise FileExistsError(root)
-    scheme, authority, path = folder.location
-    root_uri = f"{'s3' if scheme == 's3a' else scheme}://{authority}{quote(path)}"
+    qualified = "{}://{}{}".format(*folder.location)
 
     def write_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        file_system, base = FileSystem.from_uri(root_uri)
+        file_system, base = arrow_location(qualified)
         for batch in batches:
             for name, content in zip(batch["path"].to_pylist(), batch["file_bytes"]):
                 target = f"{base}/{_escape_path(name)}"
@@ -94,6 +107,7 @@ def lay_out_files(files: DataFrame, path_column: str, root: str) -> None:
             yield batch.select(["path"])
 
     ship_with_tasks(write_files)
+    ship_with_tasks(arrow_location)
     named = files.select(F.col(path_column).alias("path"), "file_bytes")
     named.mapInArrow(write_files, "path string").write.format("noop").mode("append").save()
 
@@ -104,4 +118,12 @@ def unescape_path(path: ColumnOrName) -> Column:
 
 
 def _escape_path(path: str) -> str:
-    return re.sub(r"(?<![^/])[._/]", lambda first: f"%{ord(first[0]):02X}", quote(path))
+    return _UNSAFE.sub(lambda unsafe: f"%{ord(unsafe[0]):02X}", path)
+
+
+def _listing(scan: DataFrame) -> DataFrame:
+    """The ``uri`` of each file that Spark listed for a scan. The list stays in the JVM."""
+    spark = scan.sparkSession
+    uris = spark._jvm.scala.collection.immutable.ArraySeq.unsafeWrapArray(scan._jdf.inputFiles())
+    strings = spark._jvm.org.apache.spark.sql.Encoders.STRING()
+    return DataFrame(spark._jsparkSession.createDataset(uris, strings).toDF(), spark).toDF("uri")

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import io
 import re
+from collections.abc import Iterator
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,6 +14,7 @@ from quarterbook.functions.text import is_blank, repair_encoding
 from quarterbook.operators.relational import with_computed_once
 from quarterbook.schemas import ACTIVE, CANCELLED
 from quarterbook.sources.folders import FileTree
+from quarterbook.sources.unpacking import PIECE_BYTES, PIECE_COLUMNS, line_blocks, unpack
 
 # How registry files are named, and the word that marks a list of cancelled providers.
 REGISTRY_FILE_PATTERN = "Relatorio_cadop*.csv"
@@ -43,10 +46,10 @@ def current_registry_files(files: DataFrame) -> DataFrame:
 
 
 def registry_layouts(files: DataFrame) -> DataFrame:
-    """Per registry file: its ``lines``, its fields' ``positions``, and whether it ``is_usable``.
+    """Per piece of a registry file: its ``lines``, header first, and its fields' ``positions``.
 
-    The leftmost matching header wins, 0 stands for an absent field, and a file is of no use
-    without a tax id.
+    The leftmost matching header wins, and 0 stands for an absent field. A file ``is_usable`` if it
+    has a tax id, and one of its pieces ``is_first``.
     """
 
     def position(spellings: tuple[str, ...]) -> Column:
@@ -56,10 +59,11 @@ def registry_layouts(files: DataFrame) -> DataFrame:
 
     positions = (position(spellings).alias(name) for name, spellings in REGISTRY_HEADERS.items())
     return (
-        current_registry_files(files)
-        .select("file_name", text_lines("file_bytes").alias("lines"))
+        _pieces(files)
+        .withColumn("is_first", F.length("header_line") == 0)
+        .withColumn("lines", text_lines("header_line", "content"))
         .withColumn("header", F.transform(header_fields(F.get("lines", 0)), repair_encoding))
-        .select("file_name", "lines", F.struct(*positions).alias("positions"))
+        .select("file_name", "is_first", "lines", F.struct(*positions).alias("positions"))
         .withColumn("is_usable", F.col("positions.tax_id") > 0)
     )
 
@@ -73,14 +77,13 @@ def entries_by_header(layouts: DataFrame) -> DataFrame:
 
 def registry_lines(files: DataFrame) -> DataFrame:
     """Every non-empty ``line`` of the registry files held as ``file_name`` and ``file_bytes``."""
-    lines = F.explode(text_lines("file_bytes")).alias("line")
-    return current_registry_files(files).select("file_name", lines)
+    return _lines(_pieces(files))
 
 
 def scan_registry_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Every non-empty ``line`` of the registry files in a folder, with its ``file_name``."""
-    tree = FileTree(spark, folder, REGISTRY_FILE_PATTERN)
-    return tree.lines().select(tree.relative_path("file_uri").alias("file_name"), "line")
+    pieces = FileTree(spark, folder, REGISTRY_FILE_PATTERN).pieces()
+    return _lines(pieces.withColumnRenamed("source_file", "file_name"))
 
 
 def entries_by_position(lines: DataFrame) -> DataFrame:
@@ -96,9 +99,22 @@ def drop_header_lines(entries: DataFrame) -> DataFrame:
     return entries.where(~is_noise)
 
 
+def _pieces(files: DataFrame) -> DataFrame:
+    """Most of a registry comes in one file, so it is cut up and spread over tasks."""
+    current = current_registry_files(files).select("file_name", "file_bytes")
+    return unpack(current, "file_bytes", _cut, PIECE_COLUMNS).hint("rebalance")
+
+
+def _cut(content: bytes) -> Iterator[dict]:
+    return line_blocks(io.BytesIO(content), PIECE_BYTES)
+
+
+def _lines(pieces: DataFrame) -> DataFrame:
+    return pieces.select("file_name", F.explode(text_lines("content")).alias("line"))
+
+
 def _entries(lines: DataFrame, positions: dict[str, Column] | dict[str, int]) -> DataFrame:
     status = F.when(F.col("file_name").contains(CANCELLED_MARK), CANCELLED).otherwise(ACTIVE)
     fields = {name: field_at("fields", position) for name, position in positions.items()}
-    # Most of a registry comes in one file, so its lines are spread over tasks before parsing.
-    split = lines.hint("rebalance").withColumn("fields", raw_fields("line"))
+    split = lines.withColumn("fields", raw_fields("line"))
     return with_computed_once(split, fields).select("file_name", status.alias("status"), *fields)

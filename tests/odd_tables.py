@@ -7,6 +7,7 @@ from __future__ import annotations
 
 import csv
 import io
+from codecs import BOM_UTF8
 import zipfile
 from datetime import timedelta
 from decimal import Decimal
@@ -165,6 +166,9 @@ def _ledger_files(random: Random) -> dict[str, bytes]:
         "1T2025_cabecalho.csv": LEDGER_HEADER.encode(),
         "1T2025_minusculo.csv": _delimited(LEDGER_HEADER.lower(), lines()),
         "1T2025_sem_valor.csv": text_file("REG_ANS;;DESCRICAO ", "9;;EVENTOS"),
+        "1T2025_bom.csv": BOM_UTF8 + text_file(LEDGER_HEADER, "9;EVENTOS;1"),
+        "1T2025_bom_data.csv": BOM_UTF8 + text_file(f"DATA;{LEDGER_HEADER}", ";9;EVENTOS;2"),
+        f"1T2025_{'çã' * 22}.csv": text_file(LEDGER_HEADER, "9;EVENTOS;4"),
         "1T2025_vazio.csv": b"",
         "1T2025_em_branco.txt": b"\r\n\n",
         "1T2025.csv.bak": _delimited(LEDGER_HEADER, lines()),
@@ -204,6 +208,7 @@ def _registry_files(random: Random) -> dict[str, bytes]:
     reordered = _draw(random, 10, TAX_IDS, STATES, names, TAX_IDS)
     return {
         "Relatorio_cadop.csv": _delimited(REGISTRY_HEADER, entries() + again, "utf-8"),
+        "Relatorio_cadop_bom.csv": BOM_UTF8 + text_file(f"9;{COMPANIES[7]};SEM CABECALHO"),
         "Relatorio_cadop_canceladas.csv": _delimited(
             REGISTRY_HEADER, entries(), quoting=csv.QUOTE_ALL
         ),

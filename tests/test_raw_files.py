@@ -1,6 +1,7 @@
 """Reading raw files: large ones in pieces, and unusable ones with a report."""
 
 from collections import defaultdict
+from io import BytesIO
 from pathlib import Path
 from random import Random
 
@@ -12,11 +13,13 @@ from quarterbook.jobs.intake import extract_archives, keep_usable_rows, read_arc
 from quarterbook.operators.records import LEDGER_HEADERS, usable_rows
 from quarterbook.plans.intake import queries as intake
 from quarterbook.schemas import LEDGER_ARCHIVES, LEDGER_FILES, REGISTRY_FILES
-from quarterbook.sources import archives, ledger_files
+from quarterbook.sources import archives, folders, ledger_files, registry_files
+from quarterbook.sources.downloads import scan_archives
 from quarterbook.sources.folders import lay_out_files
 from quarterbook.sources.tables import read_table
+from quarterbook.sources.unpacking import line_blocks
 from tests.builders import LEDGER_HEADER, day, frame, text_file, workbook, zip_file
-from tests.compare import assert_rows, rows_of
+from tests.compare import assert_matches_sql, assert_rows, rows_of
 
 
 def test_cutting_large_files_changes_no_report(spark, odd_dir, monkeypatch):
@@ -50,7 +53,7 @@ def test_a_huge_member_is_stored_for_several_tasks(spark, out):
     members["1T2025.csv"] = Random(1).randbytes(20 << 20)
     delivery = (1, "a.zip", day(0), zip_file(members, compression=0))
     extract_archives(frame(spark, LEDGER_ARCHIVES, [delivery]), out)
-    parts = Path(out, "members").glob("part-*")
+    parts = Path(out, "members").rglob("part-*")
     assert sum(pq.ParquetFile(part).num_row_groups for part in parts) >= 3
 
 
@@ -70,8 +73,36 @@ def test_every_skipped_archive_is_reported_with_its_reason(spark, odd_dir, out):
     assert_rows(report, [(delivery, reason) for reason in reasons for delivery in reasons[reason]])
 
 
-def test_a_file_split_over_tasks_keeps_its_header(spark, tmp_path, out, configure):
-    configure({"spark.sql.files.maxPartitionBytes": "2000"})
+@pytest.mark.parametrize("size", [1, 4, 100])
+def test_byte_ranges_take_every_line_once(size):
+    content = b"\n\r\nH;E;A;D\r\na\n\nlonger line\nb\r\nlast"
+    for width in range(1, len(content) + 1):
+        starts = range(0, len(content), width)
+        blocks = [b for at in starts for b in line_blocks(BytesIO(content), size, at, at + width)]
+        assert b"".join(block["content"] for block in blocks) == content
+        assert all(block["content"].endswith(b"\n") for block in blocks[:-1])
+        assert all(block["header_line"] == b"H;E;A;D\r\n" for block in blocks[1:])
+
+
+def test_a_large_archive_is_opened_where_it_lies(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(folders, "SPLIT_BYTES", 5)
+    monkeypatch.setattr(archives, "HELD_BYTES", 5)
+    (tmp_path / "a b%.zip").write_bytes(zip_file({"1T2025.csv": b"REG_ANS"}))
+    (tmp_path / "cut.zip").write_bytes(b"PK and no more")
+    delivered = scan_archives(spark, str(tmp_path))
+    assert delivered.where("archive_bytes IS NOT NULL").isEmpty()
+    blocks = archives.expand_archives(delivered).select("archive_name", "outcome", "content")
+    assert_rows(blocks, [("a b%.zip", "extracted", b"REG_ANS"), ("cut.zip", "corrupt", None)])
+
+
+def test_a_registry_file_cut_into_pieces_reads_the_same(spark, odd_dir, monkeypatch):
+    monkeypatch.setattr(registry_files, "PIECE_BYTES", 200)
+    entries = intake.read_registry_by_header(spark, odd_dir)
+    assert_matches_sql(entries, "read_registry_by_header", odd_dir)
+
+
+def test_a_file_split_over_tasks_keeps_its_header(spark, tmp_path, out, monkeypatch):
+    monkeypatch.setattr(folders, "SPLIT_BYTES", 2000)
     tree = tmp_path / "tree"
     tree.mkdir()
     lines = [f"{number},00;EVENTOS;{number}" for number in range(500)]
