@@ -1,7 +1,8 @@
 """A ledger that holds each line once, however often and however much later it is delivered.
 
 Remembering every line in Spark's state store would copy the ledger into it. Instead each batch
-is reduced to its different lines and anti-joined to the stored digests of its own periods.
+is reduced to its different lines, and their digests are looked up in the stored ones of its own
+periods. Those are sorted, so a small batch skips most pages, and only the matches leave the scan.
 """
 
 from __future__ import annotations
@@ -14,6 +15,7 @@ from quarterbook.functions.periods import in_periods
 from quarterbook.operators.accounts import dated_lines
 from quarterbook.operators.facts import periods_of
 from quarterbook.operators.ledger import LINE_CONTENT, is_expense
+from quarterbook.operators.relational import lookup_join, with_keys
 from quarterbook.schemas import PERIOD, Table
 from quarterbook.session import materialize, run_together
 from quarterbook.sources.store import Draft, TableStore
@@ -24,6 +26,7 @@ DISTINCT_LINES = Table(
     "fiscal_year smallint, fiscal_quarter smallint, reg_id string, account_code string, "
     "description string, opening_amount string, closing_amount string, digest binary",
     partition_by=PERIOD,
+    sort_by=("digest",),
 )
 PERIOD_TOTALS = Table(
     "period_totals",
@@ -40,16 +43,15 @@ def add_new_lines(lines: DataFrame, store: TableStore) -> None:
 
 
 def _apply(lines: DataFrame, draft: Draft) -> None:
-    periods = periods_of(dated_lines(lines.select("source_file").distinct()))
-    stored = draft.read(DISTINCT_LINES).where(in_periods(periods))
-    known = stored.select(*PERIOD, "digest", F.lit(True).alias("known"))
-    different = materialize(
+    arrived = materialize(
         dated_lines(lines)
         .groupBy(*PERIOD, *LINE_CONTENT)
         .agg(F.count("*").alias("received_lines"))
         .withColumn("digest", F.unhex(F.sha2(F.to_json(F.array(*LINE_CONTENT)), 256)))
-        .join(known, [*PERIOD, "digest"], "left")
     )
+    stored = draft.read(DISTINCT_LINES).where(in_periods(periods_of(arrived)))
+    known = with_keys(stored.select(*PERIOD, "digest"), arrived, "digest")
+    different = lookup_join(arrived, known.withColumn("known", F.lit(True)), [*PERIOD, "digest"])
     is_new = F.col("known").isNull()
     new_expense = F.when(is_new & is_expense(), brazilian_amount("closing_amount"))
     changes = different.withColumns(

@@ -1,7 +1,8 @@
 """Quarterly expense totals that follow the ledger as it arrives.
 
 A file may prove bad after some of its lines were counted. What each file added to each total is
-therefore kept, so that it can be taken out again without reading any line twice.
+therefore kept, so that it can be taken out again without reading any line twice. That record is
+laid out by period and file, and only read for the files that a batch shows to be bad.
 """
 
 from __future__ import annotations
@@ -9,12 +10,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from quarterbook.functions.periods import in_periods
 from quarterbook.operators import ledger
+from quarterbook.operators.accounts import dated_lines
+from quarterbook.operators.facts import periods_of
 from quarterbook.operators.records import landed_records
-from quarterbook.operators.relational import lookup_join
+from quarterbook.operators.relational import with_keys
 from quarterbook.schemas import PERIOD, Table
 from quarterbook.session import materialize
 from quarterbook.sources.store import Draft, Snapshot, TableStore
+from quarterbook.sources.tables import empty_table
 from quarterbook.streaming.runner import process_available
 
 TOTALS = Table(
@@ -24,7 +29,9 @@ TOTALS = Table(
     key=("reg_id", *PERIOD),
     is_additive=True,
 )
-CONTRIBUTIONS = Table("contributions", f"source_file string, {TOTALS.ddl}")
+CONTRIBUTIONS = Table(
+    "contributions", f"source_file string, {TOTALS.ddl}", PERIOD, sort_by=("source_file",)
+)
 REJECTED_FILES = Table("rejected_files", "source_file string, outcome string")
 
 
@@ -45,8 +52,16 @@ def _apply(lines: DataFrame, draft: Draft) -> None:
     known_bad = draft.read(REJECTED_FILES)
     newly_bad = draft.append(REJECTED_FILES, bad_files.join(known_bad, "source_file", "left_anti"))
 
-    withdrawn = lookup_join(draft.read(CONTRIBUTIONS), newly_bad, "source_file", "left_semi")
-    taken_out = withdrawn.withColumns({name: -F.col(name) for name in ("line_count", "amount")})
+    taken_out = _withdrawals(dated_lines(newly_bad), draft)
     arrived = ledger.filer_expenses(ledger.without_rejected(tally, draft.read(REJECTED_FILES)))
     added = draft.append(CONTRIBUTIONS, arrived.withColumnRenamed("expense_rows", "line_count"))
     draft.upsert(TOTALS, added.unionByName(taken_out))
+
+
+def _withdrawals(files: DataFrame, before: Snapshot) -> DataFrame:
+    """What the files have added so far, negated."""
+    periods = periods_of(files) if before.version else []
+    if not periods:
+        return empty_table(before.store.spark, CONTRIBUTIONS.schema)
+    added = with_keys(before.read(CONTRIBUTIONS).where(in_periods(periods)), files, "source_file")
+    return added.withColumns({name: -F.col(name) for name in ("line_count", "amount")})

@@ -3,6 +3,8 @@
 A filer's entry can appear long after its lines, and can later give way to an even earlier one.
 So lines are stored once and never moved: whether a line is pending or matched, and to whom,
 follows from its filer's row, and releasing any number of held lines changes just that row.
+A batch adds to the counts of its own filers. Earlier arrivals are only read again for a filer
+whose entry has changed.
 """
 
 from __future__ import annotations
@@ -14,7 +16,7 @@ from quarterbook.functions.tax_ids import has_tax_id_length
 from quarterbook.functions.text import blank_to_null
 from quarterbook.operators.columns import union_by_name
 from quarterbook.operators.registry import clean_entries
-from quarterbook.operators.relational import lookup_join
+from quarterbook.operators.relational import lookup_join, with_keys
 from quarterbook.schemas import LEDGER_LINES, Table
 from quarterbook.session import materialize, run_together
 from quarterbook.sources.store import Draft, Snapshot, TableStore
@@ -24,9 +26,12 @@ FILERS = Table(
     "filers",
     "reg_id string, tax_id string, registered_at timestamp_ntz, line_count bigint, "
     "waited_lines bigint, pending_lines bigint",
+    sort_by=("reg_id",),
     key=("reg_id",),
 )
-ARRIVALS = Table("arrivals", "reg_id string, received_at timestamp_ntz, lines bigint")
+ARRIVALS = Table(
+    "arrivals", "reg_id string, received_at timestamp_ntz, lines bigint", sort_by=("reg_id",)
+)
 
 
 def match_lines(lines: DataFrame, entries: DataFrame, store: TableStore) -> None:
@@ -69,30 +74,47 @@ def _update_filers(events: DataFrame, draft: Draft) -> None:
     counted = materialize(
         events.groupBy("reg_id", "tax_id", "received_at").agg(F.count("*").alias("lines"))
     )
+    filers = materialize(_concerned_filers(counted, draft))
+    moved = filers.where(F.col("is_changed") & (F.col("line_count") > 0))
+    earlier = with_keys(draft.read(ARRIVALS), moved, "reg_id")
+    # An entry counts as no lines, which keeps a filer that is registered before it has any.
+    new_lines = F.when(is_entry, 0).otherwise(F.col("lines"))
+    news = counted.withColumns({"lines": new_lines, "new_lines": new_lines}).drop("tax_id")
+    came_early = F.col("received_at") < F.col("registered_at")
+    line_count = F.col("line_count") + F.col("new_lines")
+    waited_before = F.when(F.col("is_changed"), 0).otherwise(F.col("waited_lines"))
+    updated = (
+        lookup_join(union_by_name([news, earlier]), filers, "reg_id", "inner")
+        .groupBy(*filers.columns)
+        .agg(
+            F.sum("new_lines").alias("new_lines"),
+            F.sum(F.when(came_early, F.col("lines")).otherwise(0)).alias("early_lines"),
+        )
+        .withColumns(
+            {
+                "line_count": line_count,
+                "waited_lines": waited_before + F.col("early_lines"),
+                "pending_lines": F.when(is_entry, 0).otherwise(line_count),
+            }
+        )
+    )
+    draft.upsert(FILERS, updated)
     draft.append(ARRIVALS, counted.where(~is_entry))
 
-    news = counted.withColumns({"registered_at": F.col("received_at"), "is_news": F.lit(True)})
-    entries = (
-        union_by_name([draft.read(FILERS), news])
+
+def _concerned_filers(counted: DataFrame, before: Snapshot) -> DataFrame:
+    """The batch's filers: their entry from now on, whether it ``is_changed``, and old counts."""
+    known = with_keys(before.read(FILERS), counted.select("reg_id").distinct(), "reg_id")
+    entry = F.when(F.col("tax_id").isNotNull(), F.struct("registered_at", "tax_id"))
+    old_entry = F.min(F.when(F.col("line_count").isNotNull(), entry))
+    counts = ("line_count", "waited_lines")
+    return (
+        union_by_name([known, counted.withColumnRenamed("received_at", "registered_at")])
         .groupBy("reg_id")
         .agg(
-            F.min(F.when(is_entry, F.struct("registered_at", "tax_id"))).alias("entry"),
-            F.bool_or("is_news").alias("is_news"),
+            F.min(entry).alias("entry"),
+            (~F.min(entry).eqNullSafe(old_entry)).alias("is_changed"),
+            *(F.zeroifnull(F.sum(name)).alias(name) for name in counts),
         )
-        .where("is_news")
-        .select("reg_id", "entry.*")
-    )
-    # The empty arrivals keep a filer that is registered before it has any line.
-    no_lines = counted.where(is_entry).select("reg_id", F.lit(0).alias("lines"))
-    arrivals = union_by_name([draft.read(ARRIVALS), no_lines])
-    lines, came_early = F.col("lines"), F.col("received_at") < F.col("registered_at")
-    draft.upsert(
-        FILERS,
-        lookup_join(arrivals, entries, "reg_id", "inner")
-        .groupBy("reg_id", "tax_id", "registered_at")
-        .agg(
-            F.sum(lines).alias("line_count"),
-            F.sum(F.when(came_early, lines).otherwise(0)).alias("waited_lines"),
-            F.sum(F.when(is_entry, 0).otherwise(lines)).alias("pending_lines"),
-        ),
+        .select("reg_id", "entry.*", "is_changed", *counts)
     )
