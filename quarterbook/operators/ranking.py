@@ -8,7 +8,12 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quarterbook.functions.text import ColumnOrName
-from quarterbook.session import materialize
+from quarterbook.operators.relational import is_small
+from quarterbook.session import SHUFFLE_PARTITIONS, materialize, size_of
+
+# Slices are dealt to tasks by a hash, which evens out only if each task gets a few.
+_SLICES_PER_TASK = 4
+_SAMPLES_PER_SLICE = 8
 
 
 def top_k(rows: DataFrame, order: Sequence[ColumnOrName], k: int) -> DataFrame:
@@ -44,38 +49,52 @@ def with_running_sums(
 ) -> DataFrame:
     """Add each non-null measure's sum from the group's first row to the current one.
 
-    A window over the group would put all of it in one task. Instead the rows are range-sorted
-    into even slices, summed within each slice, and raised by what the group's earlier slices add
-    up to. ``order`` must be total within a group; without ``groups`` the table is one group.
+    ``order`` is ascending with nulls first, so negate a number to descend, and it must be total
+    within a group. Without ``groups`` the table is one group.
+
+    A window over a group puts all of it in one task, so unless the table measures small, its rows
+    are assigned to even slices of the sort order. They are summed within each slice, which is
+    their only shuffle, and raised by what the group's earlier slices add up to.
     """
-    # Range bounds come from a sample, so the slices are fixed before they are read twice.
-    sliced = materialize(
-        rows.repartitionByRange(*groups, *order).withColumn("_slice", F.spark_partition_id())
-    )
-    earlier_slices = (
-        Window.partitionBy(*groups).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
-    )
+    rows = materialize(rows)
+
+    def summed(table: DataFrame, *within: str) -> DataFrame:
+        ordered = Window.partitionBy(*within).orderBy(*order)
+        so_far = ordered.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        return table.withColumns({name: F.sum(it).over(so_far) for name, it in measures.items()})
+
+    if is_small(rows):
+        return summed(rows, *groups)
+
+    keyed = rows.withColumn("_group", F.struct(F.lit(0), *groups))
+    key = F.struct("_group", *order)
+    bounds, slices = _slice_bounds(keyed.select(key.alias("key")), size_of(rows).rows)
+    sliced = keyed.withColumn("_slice", F.lit(0))
+    for step in reversed(range(slices.bit_length())):
+        further = F.col("_slice") + 2**step
+        is_beyond = F.get(bounds.scalar(), further - 1) < key
+        sliced = sliced.withColumn("_slice", F.when(is_beyond, further).otherwise(F.col("_slice")))
+
+    # Only a group that holds a bound spans slices, so there are at most two such rows per slice.
+    spanning = F.broadcast(bounds.select(F.explode("bounds._group").alias("_group")))
+    by_slice = Window.partitionBy("_group").orderBy("_slice")
+    earlier = by_slice.rowsBetween(Window.unboundedPreceding, -1)
     carried = (
-        sliced.groupBy("_slice", *groups)
-        .agg(*(F.sum(measure).alias(name) for name, measure in measures.items()))
-        .select(
-            F.struct("_slice", *groups).alias("_piece"),
-            F.count("*").over(earlier_slices).alias("_earlier"),
-            *(F.sum(name).over(earlier_slices).alias(f"_before_{name}") for name in measures),
-        )
-        .where(F.col("_earlier") > 0)
-    )
-    so_far = (
-        Window.partitionBy("_slice", *groups)
-        .orderBy(*order)
-        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        sliced.join(spanning, "_group", "left_semi")
+        .groupBy("_group", "_slice")
+        .agg(*(F.sum(F.sum(it)).over(earlier).alias(f"_{name}") for name, it in measures.items()))
     )
-    # Only a slice's first group can continue an earlier slice: one carried row per slice at most.
     return (
-        sliced.withColumns({name: F.sum(value).over(so_far) for name, value in measures.items()})
-        .join(F.broadcast(carried), F.struct("_slice", *groups) == F.col("_piece"), "left")
-        .select(
-            *rows.columns,
-            *((F.col(name) + F.zeroifnull(f"_before_{name}")).alias(name) for name in measures),
-        )
+        summed(sliced, "_group", "_slice")
+        .join(F.broadcast(materialize(carried)), ["_group", "_slice"], "left")
+        .select(*rows.columns, *((F.col(n) + F.zeroifnull(f"_{n}")).alias(n) for n in measures))
     )
+
+
+def _slice_bounds(keys: DataFrame, row_count: int) -> tuple[DataFrame, int]:
+    """One row with the sorted ``bounds`` between even slices, from a sample; and their limit."""
+    slices = _SLICES_PER_TASK * int(keys.sparkSession.conf.get(SHUFFLE_PARTITIONS))
+    sample = keys.sample(min(1.0, slices * _SAMPLES_PER_SLICE / row_count), seed=0)
+    ordered = F.sort_array(F.collect_list("key"))
+    spaced = F.filter(ordered, lambda _, place: (place + 1) % _SAMPLES_PER_SLICE == 0)
+    return materialize(sample.agg(F.slice(spaced, 1, 2 * slices).alias("bounds"))), 2 * slices

@@ -75,7 +75,7 @@ def concentration(expenses: DataFrame, providers: DataFrame) -> DataFrame:
     """Per state and quarter: the Herfindahl index, the top share, and how few make up half."""
     amount = F.col("amount")
     totals = with_provider(provider_quarters(expenses).where(amount > 0), providers, "state_code")
-    ranked = with_running_sums(totals, STATE_PERIOD, [amount.desc(), "tax_id"], {"reached": amount})
+    ranked = with_running_sums(totals, STATE_PERIOD, [-amount, "tax_id"], {"reached": amount})
     markets = ranked.groupBy(*STATE_PERIOD).agg(sum_or_zero(amount).alias("market_amount"))
     share = float_ratio(amount, "market_amount")
     is_needed_for_half = (F.col("reached") - amount) * 2 < F.col("market_amount")

@@ -134,7 +134,7 @@ def provider_ranking(expenses: DataFrame, providers: DataFrame) -> DataFrame:
     ranked = with_running_sums(
         named,
         groups=[],
-        order=[F.desc("total_amount"), "tax_id"],
+        order=[-F.col("total_amount"), "tax_id"],
         measures={"rank_no": F.lit(1), "running_amount": F.col("total_amount")},
     )
     return ranked.withColumn("running_amount", F.col("running_amount").cast(MONEY_TOTAL))

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from quarterbook.errors import InvalidArgumentError
 from quarterbook.functions.text import strip_white_space
-from quarterbook.operators.ranking import with_row_numbers
+from quarterbook.operators.ranking import top_k_per_group, with_row_numbers
 from quarterbook.operators.relational import lookup_join
 from quarterbook.schemas import ACTIVE, CANCELLED, PROVIDER_COLUMNS
 from quarterbook.session import materialize
@@ -28,6 +28,9 @@ _FEW_GRAMS = 300
 # An offset gathers all the rows before the page in one task, so deeper pages are numbered instead.
 _SHALLOW_ROWS = 10_000
 
+# Down to this rank, Spark cuts each search to its first rows before the shuffle.
+_TOP_ROWS = 1000
+
 
 def search_providers(
     providers: DataFrame, text: str | None = None, status: str | None = None
@@ -81,16 +84,33 @@ def match_counts(requests: DataFrame, providers: DataFrame) -> DataFrame:
 
 
 def requested_pages(requests: DataFrame, providers: DataFrame) -> DataFrame:
-    """The providers on the page that each valid request asks for."""
-    searches = _searches(requests)
-    matches = materialize(_matches(searches, providers))
-    numbered = with_row_numbers(matches, _SEARCH, DIRECTORY_ORDER, "match_no")
-    last = F.col("page_no").cast("bigint") * F.col("page_size")
-    places = (
-        lookup_join(searches.where("is_valid"), _match_totals(matches), _SEARCH, "inner")
-        .withColumn("match_no", F.explode(F.sequence(last - F.col("page_size") + 1, last)))
-        .select("request_id", *_SEARCH, "match_no", "total_matches")
+    """The providers on the page that each valid request asks for.
+
+    Matches are counted without being stored, and only the first rows of each search, down to the
+    deepest page asked for, are ranked. Only a search with a very deep page is numbered whole.
+    """
+    searches = _searches(requests).where("is_valid")
+    matches, size = _matches(searches, providers), F.col("page_size")
+    skipped = (F.col("page_no").cast("bigint") - 1) * size
+    pages = materialize(
+        lookup_join(searches, _match_totals(matches), _SEARCH, "inner")
+        .withColumns({"first": skipped + 1, "last": F.least(skipped + size, "total_matches")})
+        .where("first <= last")
     )
+    is_deep = F.col("last") > _TOP_ROWS
+    depth, any_deep = pages.agg(F.max(F.when(~is_deep, F.col("last"))), F.bool_or(is_deep)).first()
+    leaders = top_k_per_group(matches, _SEARCH, DIRECTORY_ORDER, depth or 0, "match_no")
+    found = _filled(pages.where(~is_deep), leaders)
+    if not any_deep:
+        return found
+    deep = pages.where(is_deep)
+    its_matches = lookup_join(matches, deep.select(*_SEARCH).distinct(), _SEARCH, "left_semi")
+    numbered = with_row_numbers(its_matches, _SEARCH, DIRECTORY_ORDER, "match_no")
+    return found.unionByName(_filled(deep, numbered))
+
+
+def _filled(pages: DataFrame, numbered: DataFrame) -> DataFrame:
+    places = pages.withColumn("match_no", F.explode(F.sequence("first", "last")))
     return places.join(numbered, [*_SEARCH, "match_no"]).select(
         "request_id", "match_no", *PROVIDER_COLUMNS, "total_matches"
     )

@@ -1,7 +1,7 @@
 """The properties of the plans that matter on large and skewed data."""
 
 import re
-from itertools import accumulate
+from itertools import accumulate, takewhile
 from random import Random
 
 import pytest
@@ -9,14 +9,17 @@ from pyspark.sql import functions as F
 
 from quarterbook.cli import ready_made_queries
 from quarterbook.functions.periods import in_periods
+from quarterbook.jobs.intake import read_archives
 from quarterbook.jobs.refresh import publish_tables
-from quarterbook.operators import search
+from quarterbook.operators import relational, search
 from quarterbook.operators.lookup import provider_history
 from quarterbook.operators.ranking import with_running_sums
-from quarterbook.operators.relational import keep_best, lookup_join
-from quarterbook.schemas import EXPENSES
+from quarterbook.operators.relational import keep_best, lookup_join, with_keys, with_most_keys
+from quarterbook.schemas import EXPENSES, LEDGER_ARCHIVES
+from quarterbook.session import materialize, size_of
+from quarterbook.sources.tables import read_table
 from tests.builders import facts, frame
-from tests.compare import assert_matches_sql, assert_rows, rows_of
+from tests.compare import assert_matches_sql, assert_rows, paths_up_from, rows_of
 
 QUERIES = ready_made_queries()
 
@@ -46,13 +49,14 @@ def plan_of(capsys, configure):
         "frequent_descriptions",
     ],
 )
-def test_no_python_and_no_nested_loops(spark, odd_dir, plan_of, name):
-    plan = plan_of(QUERIES[name](spark, odd_dir))
-    assert not re.search("Python|MapInArrow|Cartesian|NestedLoop", plan)
+def test_no_python_and_no_nested_loops(spark, odd_dir, plans, name):
+    QUERIES[name](spark, odd_dir).collect()
+    for node, *_ in paths_up_from(plans, r"\w*(Python|MapInArrow|Cartesian|NestedLoop)"):
+        assert re.match("MapInArrow unpack.*file_bytes", node), "only cutting raw files may"
 
 
 @pytest.mark.parametrize(
-    "name", ["provider_history_lookup", "search_provider_pages", "market_concentration"]
+    "name", ["provider_history_lookup", "provider_totals_ranking", "market_concentration"]
 )
 def test_results_hold_when_groups_span_tasks(spark, odd_dir, as_if_large, name):
     assert_matches_sql(QUERIES[name](spark, odd_dir), name, odd_dir)
@@ -68,7 +72,7 @@ def test_running_sums_continue_across_slices(spark, as_if_large, groups):
         own = [row for row in reversed(rows) if row[0] == key]
         expected += [(*row, total) for row, total in zip(own, accumulate(row[2] for row in own))]
     table = frame(spark, "key string, place int, value int", rows)
-    summed = with_running_sums(table, groups, [F.desc("place")], {"total": F.col("value")})
+    summed = with_running_sums(table, groups, [-F.col("place")], {"total": F.col("value")})
     assert_rows(summed, expected)
 
 
@@ -89,6 +93,68 @@ def test_salting_does_not_change_a_join(spark, as_if_large, how):
     assert_rows(lookup_join(rows, lookup, "key", how), rows.join(lookup, "key", how).collect())
 
 
+def test_known_counts_and_measuring_cost_no_pass_of_their_own(spark, as_if_large, monkeypatch):
+    rows = spark.range(1000).select((F.col("id") % 10).alias("key"))
+    monkeypatch.setattr(type(rows), "freqItems", None)
+    counts = materialize(rows.groupBy("key").count())
+    assert size_of(counts) == (10, 400)
+    assert lookup_join(rows, counts, "key", "inner", counted_by="count").count() == 1000
+
+
+@pytest.mark.parametrize("semi_join", [with_keys, with_most_keys])
+@pytest.mark.parametrize(("limit", "few"), [(0, 0), (10**6, 0), (10**6, 200)])
+def test_key_filters_are_semi_joins(spark, configure, monkeypatch, semi_join, limit, few):
+    configure({relational.BROADCAST_LIMIT: str(limit)})
+    monkeypatch.setattr(relational, "FEW_KEYS", few)
+    # So small a Bloom filter errs on many of the keys.
+    monkeypatch.setattr(relational, "SIEVE_WORDS", 2)
+    rows = frame(spark, "key int", zip([*range(200), 0, 1, None]))
+    wanted = frame(spark, "key int", zip([*range(0, 300, 2), 0, None]))
+    assert_rows(semi_join(rows, wanted, "key"), zip([*range(0, 200, 2), 0]))
+
+
+def test_wanted_archives_pass_unshuffled_and_members_are_read_once(
+    spark, odd_dir, out, as_if_large, plans
+):
+    read_archives(read_table(spark, odd_dir, LEDGER_ARCHIVES), out).collect()
+    for path in paths_up_from(plans, "FileScan.*archive_bytes"):
+        before_shuffle = list(takewhile(lambda node: not node.startswith("Exchange"), path))
+        assert before_shuffle == path or any(re.match("Filter.*bits", n) for n in before_shuffle)
+    scans = [path[0] for path in paths_up_from(plans[-1:], "FileScan.*/members")]
+    assert len(scans) == 2
+    assert all(re.search(r"PartitionFilters: \[[^\]]*workbook", scan) for scan in scans)
+
+
+@pytest.mark.parametrize(
+    "name", ["read_ledger_files", "ledger_file_audit", "ledger_header_layouts"]
+)
+def test_raw_files_are_scanned_once_and_no_line_is_moved(spark, odd_dir, as_if_large, plans, name):
+    QUERIES[name](spark, odd_dir).collect()
+    (path,) = paths_up_from(plans[-1:], r"FileScan \w+ \[[^\]]*(content|file_bytes)")
+    before_totals = takewhile(lambda node: "Aggregate" not in node, path)
+    assert not any(re.match(r"Exchange|Sort|\w*Join", node) for node in before_totals)
+
+
+def test_running_sums_shuffle_their_rows_once(spark, as_if_large, plans):
+    rows = spark.range(1000).withColumn("payload", F.col("id").cast("string"))
+    with_running_sums(rows, [], ["id"], {"total": F.col("id")}).collect()
+    (path,) = paths_up_from(plans[-1:], "Scan ExistingRDD.*payload")
+    assert sum(node.startswith("Exchange") for node in path) == 1
+    assert "rangepartitioning" not in "".join(plans)
+
+
+def test_shallow_pages_are_cut_before_the_shuffle_and_no_match_is_stored(spark, odd_dir, plans):
+    QUERIES["search_provider_pages"](spark, odd_dir).collect()
+    assert re.search("WindowGroupLimit.*Partial", plans[-1])
+    assert "state_code" not in "".join(plans[:-1])
+
+
+def test_pages_beyond_the_top_rows_are_numbered_in_full(spark, odd_dir, as_if_large, monkeypatch):
+    monkeypatch.setattr(search, "_TOP_ROWS", 2)
+    name = "search_provider_pages"
+    assert_matches_sql(QUERIES[name](spark, odd_dir), name, odd_dir)
+
+
 def test_a_lookup_that_measures_small_spares_the_rows_a_shuffle(spark, plan_of):
     lookup = spark.range(5_000_000).where("id < 3")
     assert "hashpartitioning" not in plan_of(lookup_join(spark.range(10**12), lookup, "id"))
@@ -101,7 +167,7 @@ def test_a_large_batch_of_searches_finds_the_same_matches(spark, odd_dir, monkey
 
 
 @pytest.mark.parametrize("shallow_rows", [0, 100])
-def test_deep_and_shallow_pages_agree(spark, monkeypatch, shallow_rows):
+def test_deep_and_shallow_pages_agree(spark, as_if_large, monkeypatch, shallow_rows):
     monkeypatch.setattr(search, "_SHALLOW_ROWS", shallow_rows)
     providers = frame(spark, "tax_id string, legal_name string", zip("54321", "ZÁBBA"))
     assert rows_of(search.page_of_providers(providers, 2, 2)) == [("3", "B"), ("5", "Z")]
