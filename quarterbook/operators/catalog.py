@@ -10,7 +10,7 @@ from quarterbook.functions.file_types import ARCHIVE_SUFFIXES, DELIMITED_SUFFIXE
 from quarterbook.functions.markup import address_parts, page_links, resolve_address
 from quarterbook.functions.text import first_label
 from quarterbook.operators.ranking import top_k_per_group
-from quarterbook.operators.relational import with_computed_once
+from quarterbook.operators.relational import lookup_join, with_computed_once
 from quarterbook.schemas import ACTIVE, CANCELLED
 from quarterbook.session import materialize
 
@@ -62,6 +62,16 @@ def latest_archives(pages: DataFrame, count: int = 3) -> DataFrame:
     )
 
 
+def missing_archives(planned: DataFrame, archives: DataFrame) -> DataFrame:
+    """The ``latest_archives`` whose ``archive_name``, the end of the link, is not held yet.
+
+    As at intake, the name alone decides, so a changed or corrupt archive is not fetched again.
+    """
+    named = planned.withColumn("archive_name", F.substring_index("href", "/", -1))
+    held = archives.select("archive_name").distinct()
+    return lookup_join(named, held, "archive_name", "left_anti").select(*named.columns)
+
+
 def registry_downloads(pages: DataFrame) -> DataFrame:
     """The last-sorting list in each registry folder and the name to save it under.
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from quarterbook.operators import catalog
-from quarterbook.schemas import DIRECTORY_PAGES
+from quarterbook.schemas import DIRECTORY_PAGES, LEDGER_ARCHIVES
 from quarterbook.sources.tables import read_table
 
 
@@ -19,6 +19,12 @@ def select_latest_archives(spark: SparkSession, data_dir: str, count: int = 3) -
     return catalog.latest_archives(read_table(spark, data_dir, DIRECTORY_PAGES), count)
 
 
+def select_missing_archives(spark: SparkSession, data_dir: str, count: int = 3) -> DataFrame:
+    """Those of the newest archives that have not been delivered yet, and so are left to fetch."""
+    planned = select_latest_archives(spark, data_dir, count)
+    return catalog.missing_archives(planned, read_table(spark, data_dir, LEDGER_ARCHIVES))
+
+
 def select_registry_downloads(spark: SparkSession, data_dir: str) -> DataFrame:
     """The newest list in each registry folder, and the name to save it under."""
     return catalog.registry_downloads(read_table(spark, data_dir, DIRECTORY_PAGES))
