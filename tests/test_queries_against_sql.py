@@ -3,7 +3,7 @@
 import pytest
 
 from quarterbook.plans.expected import sql_files
-from tests.compare import assert_matches_sql
+from tests.compare import assert_matches_sql, paths_up_from
 
 STATED = [
     pytest.param(name, marks=pytest.mark.query(name))
@@ -15,3 +15,7 @@ STATED = [
 @pytest.mark.parametrize("name", STATED)
 def test_query_matches_its_sql(result, name, data_dir):
     assert_matches_sql(result, name, data_dir)
+
+
+def test_none_of_their_steps_loops_over_pairs_or_calls_python_per_row(module_plans):
+    assert not paths_up_from(module_plans, r"\w*(Cartesian|NestedLoop|BatchEvalPython)")
