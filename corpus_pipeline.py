@@ -7,6 +7,8 @@ columns are left behind. Null texts count as empty, and an empty table stays emp
 
 from __future__ import annotations
 
+from argparse import ArgumentParser
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,7 +18,7 @@ from quarterbook.llm.near_duplicates import drop_near_duplicates
 from quarterbook.llm.quality_rules import apply_quality_rules
 from quarterbook.llm.tables import BENCHMARK, DOCUMENTS
 from quarterbook.llm.tokenization import encode_texts, load_tokenizer
-from quarterbook.session import work_folder
+from quarterbook.session import build_session, work_folder
 from quarterbook.sources.tables import read_table, write_table
 
 
@@ -75,13 +77,24 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the folder's documents, storing each result in the shared folder."""
-    docs, folder = read_table(spark, sf_dir, DOCUMENTS), work_folder(spark, "corpus")
+def run(spark: SparkSession, sf_dir: str, out: str | None = None) -> DataFrame:
+    """Apply the stages to the folder's documents, and return the tokens.
+
+    Each result is stored under its stage's name in ``out``, by default a new shared folder.
+    """
+    docs, out = read_table(spark, sf_dir, DOCUMENTS), out or work_folder(spark, "corpus")
     for name, stage in STAGES:
-        docs = write_table(stage(spark, docs, sf_dir), f"{folder}/{name}")
+        docs = write_table(stage(spark, docs, sf_dir), f"{out}/{name}")
     return docs
 
 
 def _documents(rows: DataFrame) -> DataFrame:
     return rows.select(*DOCUMENTS.schema.names)
+
+
+if __name__ == "__main__":
+    parser = ArgumentParser(description=__doc__.partition("\n")[0])
+    parser.add_argument("corpus", help="the folder with documents.parquet and benchmark.parquet")
+    parser.add_argument("out", help="a new folder for the result of each stage")
+    options = parser.parse_args()
+    run(build_session(), options.corpus, options.out)

@@ -3,9 +3,11 @@
 from concurrent.futures import ThreadPoolExecutor
 from zlib import crc32
 
+import duckdb
 import pytest
 
 from quarterbook.llm import queries
+from quarterbook.llm.expected import expected_sql
 from tests.compare import assert_rows
 from tests.llm import brute_force
 from tests.llm.brute_force import sha256
@@ -106,15 +108,19 @@ def test_benchmark_contamination(runs):
         assert_rows(rows, expected)
 
 
-def test_repeated_passage_removal(runs):
-    for rows, docs, _ in runs("repeated_passage_removal"):
-        cleaned = brute_force.passage_removal(docs, 35)
-        assert_rows(rows, [(*row, sha256(kept)) for *row, kept in cleaned])
-
-
-def test_repeated_line_removal(runs):
-    for rows, docs, _ in runs("repeated_line_removal"):
-        assert_rows(rows, [(*row, sha256(kept)) for *row, kept in brute_force.line_removal(docs)])
+@pytest.mark.parametrize(
+    ("name", "plainly"),
+    [
+        ("repeated_passage_removal", lambda docs: brute_force.passage_removal(docs, 35)),
+        ("repeated_line_removal", brute_force.line_removal),
+    ],
+)
+def test_removals_match_brute_force_and_their_sql(runs, name, plainly):
+    for rows, docs, folder in runs(name):
+        assert_rows(rows, [(*row, sha256(kept)) for *row, kept in plainly(docs)])
+        with duckdb.connect() as database:
+            database.read_parquet(f"{folder}/documents.parquet").create_view("documents")
+            assert_rows(rows, database.sql(expected_sql(name)).fetchall())
 
 
 @pytest.mark.parametrize(
