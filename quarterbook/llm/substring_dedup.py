@@ -35,7 +35,7 @@ from quarterbook.llm.batches import (
 )
 from quarterbook.llm.spans import SPANS, describe_spans, flat_spans, merge_spans
 from quarterbook.llm.words import Words, phrase_hashes
-from quarterbook.operators.relational import lookup_join
+from quarterbook.operators.relational import lookup_join, salted_join
 from quarterbook.session import materialize, scratch_table
 
 _PART = ["shard", "part"]
@@ -93,7 +93,7 @@ def _recurring_runs(anchors: DataFrame) -> DataFrame:
     )
     firsts, afters = F.collect_set("first"), F.collect_set("after")
     return (
-        lookup_join(anchors, recurring, "anchor", "inner", counted_by="total")
+        salted_join(anchors, recurring, ["anchor"], "inner", counted_by="total")
         .groupBy("text_key", "owner")
         .agg(
             F.sort_array(F.array_except(firsts, afters)).alias("first"),
@@ -101,7 +101,7 @@ def _recurring_runs(anchors: DataFrame) -> DataFrame:
         )
         .select("text_key", "owner", F.inline(F.arrays_zip("first", "after")))
         .groupBy("text_key")
-        .agg(F.collect_list(F.struct("first", "after", "owner")).alias("runs"))
+        .agg(F.flatten(F.collect_list(F.array("first", "after", "owner"))).alias("runs"))
     )
 
 
@@ -155,17 +155,17 @@ def _anchors(window: int, batch: pa.RecordBatch) -> list:
 
 
 def _cut_runs(window: int, batch: pa.RecordBatch) -> list:
-    words, runs = Words(batch["text"]), batch["runs"].flatten()
-    firsts, afters = runs.field("first").to_numpy(), runs.field("after").to_numpy()
+    words = Words(batch["text"])
+    firsts, afters, owners = batch["runs"].flatten().to_numpy().reshape(-1, 3).T
     cuts = (afters - firsts - 1) // _STRETCH_WINDOWS + 1
-    run = np.repeat(np.arange(len(runs)), cuts)
+    run = np.repeat(np.arange(len(cuts)), cuts)
     firsts = firsts[run] + ranges(np.zeros_like(cuts), cuts) * _STRETCH_WINDOWS
     lengths = np.minimum(afters[run] - firsts, _STRETCH_WINDOWS) + window - 1
-    rows = pc.list_parent_indices(batch["runs"]).to_numpy()[run]
+    rows = pc.list_parent_indices(batch["runs"]).to_numpy()[3 * run]
     places = words.bounds[rows] + firsts
     offsets = zip(words.starts[places], words.ends[places + lengths - 1])
     texts = [words.texts.data[start:end].tobytes() for start, end in offsets]
-    return [batch["text_key"].take(rows), runs.field("owner").take(run), firsts, lengths, texts]
+    return [batch["text_key"].take(rows), owners[run], firsts, lengths, texts]
 
 
 def _tally_windows(window: int, part: pa.Table) -> list:
