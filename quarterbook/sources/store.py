@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import json
 import uuid
+from bisect import bisect_left
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -23,6 +24,7 @@ from quarterbook.sources.filesystem import Folder
 from quarterbook.sources.tables import empty_table
 
 MAX_UPSERT_SEGMENTS = 16
+APPENDS_PER_MERGE = 16
 
 
 class TableStore:
@@ -112,9 +114,19 @@ class Draft(Snapshot):
         self.folders[table.name] = self._write(table, rows)
 
     def append(self, table: Table, rows: DataFrame) -> DataFrame:
-        """Add ``rows`` to the table, and return just those rows as stored."""
+        """Add ``rows`` to the table, and return just those rows as stored.
+
+        Every 16th version merges the segments of the last 16, every 256th those of the last 256,
+        and so on. Listings, and how often a row is rewritten, grow only with the logarithm.
+        """
         written = self._write(table, rows)
-        self.folders[table.name] = self.folders.get(table.name, []) + written
+        folders, span = self.folders.get(table.name, []) + written, 1
+        while (self.version + 1) % (span * APPENDS_PER_MERGE) == 0:
+            span *= APPENDS_PER_MERGE
+        if span > 1:
+            older = bisect_left(folders, _segment_prefix(self.version + 2 - span))
+            folders[older:] = self._write(table, self._read(table, folders[older:]))
+        self.folders[table.name] = folders
         return self._read(table, written)
 
     def replace_partitions(self, table: Table, rows: DataFrame) -> None:

@@ -125,3 +125,15 @@ def test_a_scratch_table_goes_with_its_block_and_takes_nothing_else_along(spark)
         assert table.count() == 3 and all(file.exists() for file in files)
         raise ZeroDivisionError
     assert lasting.exists() and not any(file.exists() for file in files)
+
+
+def test_appended_segments_are_merged_in_tiers(spark, store, monkeypatch):
+    monkeypatch.setattr(store_module, "APPENDS_PER_MERGE", 2)
+    table, segments = Table("numbers", "id bigint"), []
+    for number in range(6):
+        draft = store.begin()
+        assert_rows(draft.append(table, spark.range(number, number + 1, 1, 1)), [(number,)])
+        draft.commit()
+        segments.append(draft.folders[table.name])
+    assert list(map(len, segments)) == [1, 1, 2, 1, 2, 2] and segments[5][0] == segments[3][0]
+    assert_rows(store.snapshot().read(table), zip(range(6)))
