@@ -40,6 +40,7 @@ class Size(NamedTuple):
     bytes: int
 
 
+_SIZE = "quarterbook.size"
 _materialized: WeakKeyDictionary[DataFrame, Size] = WeakKeyDictionary()
 
 
@@ -81,12 +82,11 @@ def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into the shared folder, for plans that use them repeatedly."""
     if rows not in _materialized:
         shared_folder(rows.sparkSession)
-        widths = (_width(rows[place], field.dataType) for place, field in enumerate(rows.schema))
-        row_bytes = sum(widths, F.lit(24))
+        row_bytes = sum((_width(_column(f.name), f.dataType) for f in rows.schema), F.lit(24))
         # By name: once it has seen an Observation, a session cannot apply fitted MLlib models.
-        seen = rows.observe("size", F.count(F.lit(1)), F.coalesce(F.sum(row_bytes), F.lit(0)))
+        seen = rows.observe(_SIZE, F.count(F.lit(1)), F.coalesce(F.sum(row_bytes), F.lit(0)))
         rows = seen.checkpoint()
-        figures = seen._jdf.queryExecution().observedMetrics().apply("size")
+        figures = seen._jdf.queryExecution().observedMetrics().apply(_SIZE)
         _materialized[rows] = Size(figures.getLong(0), figures.getLong(1))
     return rows
 
@@ -137,6 +137,10 @@ def ship_with_tasks(function: Callable) -> None:
     cloudpickle.register_pickle_by_value(sys.modules[function.__module__])
 
 
+def _column(name: str) -> Column:
+    return F.col(f"`{name.replace('`', '``')}`")
+
+
 def _width(value: Column, kind: DataType) -> Column | int:
     if isinstance(kind, (StringType, BinaryType)):
         return F.coalesce(F.octet_length(value).cast("long"), F.lit(0)) + 12
