@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from quarterbook.llm.batches import annotate, expand, require
 from quarterbook.llm.byte_bpe import SHORT_WORD, ByteBpe, interleaved, is_supported
 from quarterbook.llm.lexicon import Lexicon, compile_lexicon
-from quarterbook.session import work_folder
+from quarterbook.session import materialize, work_folder
 from quarterbook.sources.filesystem import Folder
 
 
@@ -69,7 +69,14 @@ def frequent_words(docs: DataFrame, tokenizer: ByteBpe, count: int) -> pa.Array:
     """The ``count`` commonest words that occur twice or more; ties go to the lower bytes."""
     tallies = expand(docs.select("text"), partial(_tally, tokenizer), "word binary, times long")
     totals = tallies.groupBy("word").agg(F.sum("times").alias("times")).where("times > 1")
-    return totals.orderBy(F.desc("times"), "word").limit(count).toArrow()["word"].combine_chunks()
+    totals = materialize(totals)
+    # A plain top-k would bring that many words from every partition to one task. There are few
+    # distinct frequencies, and how many words have each gives the least one that can qualify.
+    frequencies = totals.groupBy("times").count().orderBy(F.desc("times")).limit(count).toArrow()
+    places_left = count - np.cumsum(frequencies["count"]) + frequencies["count"].to_numpy()
+    least = min(frequencies["times"].filter(places_left > 0).to_pylist(), default=0)
+    leaders = totals.where(F.col("times") >= least).orderBy(F.desc("times"), "word").limit(count)
+    return leaders.toArrow()["word"].combine_chunks()
 
 
 def _tally(tokenizer: ByteBpe, batch: pa.RecordBatch) -> list:
