@@ -12,7 +12,7 @@ from quarterbook.session import materialize, size_of
 
 
 def is_held_out() -> Column:
-    """Whether ``doc_id`` is in the fifth of all ids that is kept for evaluation; null if it is."""
+    """Whether ``doc_id`` is in the fifth of all ids kept for evaluation; null for a null id."""
     return F.crc32(F.col("doc_id").cast("string")) % 5 == 0
 
 

@@ -1,7 +1,7 @@
 """Dropping boilerplate: lines that many documents share stay in only one of them.
 
-Built-in Spark functions only. What is shuffled is a hash and a position per line, and a line in
-a third of all documents is counted in every task before the counts meet.
+Built-in Spark functions only. Lines are counted as hashes, first within each task, so a line in a
+third of all documents reaches no single task. The positions to drop are then joined to the texts.
 """
 
 from __future__ import annotations
