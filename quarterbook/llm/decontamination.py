@@ -1,22 +1,29 @@
 """Finding the passages of test sets in training texts, with an FM-index per shard of the corpus.
 
 A shard is a few megabytes of the rows that a task reads anyway, so the corpus is not shuffled.
-The test phrases go to the shards, in blocks of measured size.
+The test phrases go to the shards, in blocks of measured size. If there are several, only the hits
+of the earlier ones are stored, and they join the texts for the search with the last.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from functools import partial
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quarterbook.llm.arrays import lists_of, ranges
-from quarterbook.llm.batches import annotate, append_results, require
+from quarterbook.llm.batches import (
+    annotate,
+    append_results,
+    attach,
+    fingerprint,
+    require,
+    whole_text,
+)
 from quarterbook.llm.fm_index import FmIndex
 from quarterbook.llm.spans import SPANS, describe_spans, flat_spans
 from quarterbook.llm.words import FIRST_SYMBOL, UNPUNCTUATED, Words
@@ -25,6 +32,9 @@ from quarterbook.session import materialize, size_of
 
 _RESULTS = f"n_words long, n_hit long, word_spans {SPANS}, spans {SPANS}, item_ids array<string>"
 
+# The results that are carried from one block of the benchmark to another, with their types.
+_HITS = {"word_spans": SPANS, "item_ids": "array<string>"}
+
 
 class Phrases:
     """The distinct windows of a block of test items. Phrase ``i`` is words ``starts[i]:ends[i]``.
@@ -58,32 +68,57 @@ def find_contamination(
     run of ``window`` words of an item, or in the whole of a shorter item. The results are
     ``n_words``, ``n_hit``, the merged stretches to remove in words (``word_spans``) and in code
     points (``spans``), the distinct ``item_ids`` as sorted strings, and ``contaminated``. The
-    corpus is read once per ``block_bytes`` of benchmark.
+    corpus is read once per ``block_bytes`` of benchmark, and never stored.
 
     Null and empty texts have no words, on either side, and long ones are searched whole. Items
     that share an id count once; one with a null id hits words but is not listed. Each row is
     searched alone, whatever its other columns hold. With an empty benchmark nothing is hit.
     """
     require(window >= 1 and block_bytes >= 1, "The window and the block size must be positive.")
-    state = unused_name("_state", docs)
-    nothing = {"item_ids": F.array().cast("array<string>"), "word_spans": F.array().cast(SPANS)}
-    found = docs.drop(*nothing).withColumns(nothing)
-    for number, block in enumerate(_blocks(benchmark, block_bytes)):
-        found = materialize(found) if number else found
-        so_far = found.withColumn(state, F.struct("text", *nothing))
-        search = partial(_search_shard, Phrases(block, window))
-        found = annotate(so_far, search, _RESULTS, state).drop(state)
+    *earlier, last = _blocks(benchmark, block_bytes)
+    if earlier:
+        key = {"text_key": fingerprint(whole_text())}
+        marked, hits = attach(docs, key, _stored_hits(docs, key, earlier, window))
+        found = _search(marked, last, window, F.col(hits)).drop(hits)
+    else:
+        found = _search(docs, last, window)
     listed = F.array_sort(F.array_distinct(F.array_compact("item_ids")))
     return append_results(
         found.withColumn("item_ids", listed), {"contaminated": F.col("n_hit") > 0}
     )
 
 
-def _blocks(benchmark: DataFrame, block_bytes: int) -> Iterator[pa.Table]:
+def _blocks(benchmark: DataFrame, block_bytes: int) -> list[DataFrame]:
     items = materialize(benchmark.select(F.col("item_id").cast("string"), "text").distinct())
     count = size_of(items).bytes // block_bytes + 1
-    for block in range(count):
-        yield items.where(F.pmod(F.xxhash64("item_id", "text"), count) == block).toArrow()
+    block = F.pmod(F.xxhash64("item_id", "text"), count)
+    return [items.where(block == number) for number in range(count)]
+
+
+def _stored_hits(
+    docs: DataFrame, key: dict[str, Column], blocks: list[DataFrame], window: int
+) -> DataFrame:
+    """One row for each distinct text that the blocks hit, gathered from at most one per block."""
+
+    def hits_of(block: DataFrame) -> DataFrame:
+        hit = _search(docs.select("text"), block, window).where("n_hit > 0")
+        return materialize(hit.withColumns(key).select(*key, *_HITS).distinct())
+
+    gathered = (F.flatten(F.collect_list(name)).alias(name) for name in _HITS)
+    return reduce(DataFrame.union, map(hits_of, blocks)).groupBy(*key).agg(*gathered)
+
+
+def _search(
+    docs: DataFrame, block: DataFrame, window: int, known: Column | None = None
+) -> DataFrame:
+    """Append the results for one block, merged with the hits that are ``known`` of a text."""
+    so_far = {name: F.array().cast(kind) for name, kind in _HITS.items()}
+    if known is not None:
+        so_far = {name: F.coalesce(known[name], none) for name, none in so_far.items()}
+    state = unused_name("_state", docs)
+    fields = F.struct("text", *(value.alias(name) for name, value in so_far.items()))
+    search = partial(_search_shard, Phrases(block.toArrow(), window))
+    return annotate(docs.withColumn(state, fields), search, _RESULTS, state).drop(state)
 
 
 def _search_shard(phrases: Phrases, shard: pa.StructArray) -> list:

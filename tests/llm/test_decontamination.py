@@ -6,10 +6,13 @@ import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
+from quarterbook.llm import decontamination
 from quarterbook.llm.decontamination import find_contamination
 from quarterbook.llm.fm_index import FmIndex, suffix_array
 from quarterbook.llm.tables import BENCHMARK
+from quarterbook.session import materialize, size_of
 from tests.builders import frame
 from tests.compare import assert_rows
 from tests.llm import brute_force
@@ -59,3 +62,23 @@ def test_a_benchmark_of_any_number_of_blocks_finds_the_same(spark, count, block_
     found = find_contamination(documents(spark, rows), benchmark, 5, block_bytes)
     expected = brute_force.contamination(rows, items, 5)
     assert_rows(found.select("doc_id", "n_words", "n_hit", "item_ids"), expected)
+
+
+def test_between_blocks_only_the_hits_of_distinct_texts_are_stored(spark, as_if_large, monkeypatch):
+    sizes = []
+
+    def measured(rows):
+        sizes.append(size_of(kept := materialize(rows)))
+        return kept
+
+    monkeypatch.setattr(decontamination, "materialize", measured)
+    random = Random(4)
+    items = [(number, prose(random, 12)) for number in range(12)]
+    leaky = " ".join(text for _, text in items)
+    rows = [(None, leaky)] * 50 + [(1, None), *((1, prose(random, 200)) for _ in range(100))]
+    docs = documents(spark, rows).withColumns({"_found": F.lit(1), "Word_Spans": F.lit(2)})
+
+    found = find_contamination(docs, frame(spark, BENCHMARK, items), block_bytes=600)
+    expected = [(*row, 1) for row in brute_force.contamination(rows, items, 10)]
+    assert_rows(found.select("doc_id", "n_words", "n_hit", "item_ids", "_found"), expected)
+    assert [size.rows for size in sizes] == [len(items), 1, 1]
