@@ -27,15 +27,35 @@ Span = tuple[int, int]
 _INVISIBLE = "\u00ad\u200b\u200c\u200d\u2060\ufeff"
 _FULL_WIDTH, _FULL_WIDTH_SHIFT = "\uff01-\uff5e", 0xFEE0
 
+# The same characters in a layer of decoded bytes, where they are spelled in UTF-8.
+_DISGUISE_BYTES = "|".join(
+    [
+        *(invisible.encode().decode("latin-1") for invisible in _INVISIBLE),
+        "\xef\xbc[\x81-\xbf]|\xef\xbd[\x80-\x9e]",
+    ]
+)
+
+# The short escapes of string literals, as in JSON.
+_SHORT_ESCAPES = {r"\n": "\n", r"\r": "\r", r"\t": "\t", **{f"\\{sign}": sign for sign in "\"'/\\"}}
+
 _HEX = "[0-9A-Fa-f]"
 _ESCAPES = {
     "url": re.compile(rf"%{_HEX}{{2}}"),
     "unicode": re.compile(
         rf"\\x{_HEX}{{2}}|[\\%]u{_HEX}{{4}}|\\U{_HEX}{{8}}|&#[xX]{_HEX}{{1,6}};|&#[0-9]{{1,7}};"
-        rf"|[{_INVISIBLE}{_FULL_WIDTH}]"
+        rf"|[{_INVISIBLE}{_FULL_WIDTH}]|{_DISGUISE_BYTES}|"
+        + "|".join(map(re.escape, _SHORT_ESCAPES))
     ),
 }
 
+# Web forms write a blank as a plus. Away from a colon or equals sign, it may be part of a secret.
+_FORM_BLANKS = re.compile(r"(?<!\+)\+*+[:=]\+*")
+
+# Stretches that could spell a secret, of which the shortest has twelve characters: as they stand
+# or escaped, and in UTF-16 of either byte order.
+_LEGIBLE = re.compile(rf"(?:[ -~{_INVISIBLE}{_FULL_WIDTH}]|{_DISGUISE_BYTES}){{12,}}+")
+_UTF16 = re.compile(r"[\t-~]\x00(?:[\t-~]\x00){10,}+[\t-~]?")
+
 # Either base64 alphabet, long enough for the shortest secret; also as a block of full lines.
 _DIGIT = "[A-Za-z0-9+/_-]"
 _BASE64 = re.compile(rf"{_DIGIT}{{16,}}={{0,2}}")
@@ -87,11 +107,17 @@ class Layer:
 def inner_layers(layer: Layer, budget: Callable[[], int]) -> Iterator[Layer]:
     """All that one step of decoding reveals. Inflating stops as soon as it exceeds the budget."""
     for encoding, pattern in _ESCAPES.items():
-        yield from _unescaped_lines(layer, encoding, pattern)
+        yield from _unescaped_stretches(layer, encoding, pattern)
+    if "url" in layer.encodings():
+        spaced = _FORM_BLANKS.sub(lambda signs: signs[0].replace("+", " "), layer.text)
+        if spaced != layer.text:
+            yield Layer(spaced, "form", layer, lambda *span: span)
     if re.search(rf"{_DIGIT}{{60}}\r?\n", layer.text):
         yield from _base64_runs(_substituted(layer, "line wrap", _WRAP, 0, len(layer.text)))
     yield from _base64_runs(layer)
     if layer.parent:
+        for run in _UTF16.finditer(layer.text):
+            yield Layer(run[0][::2], "utf-16", layer, partial(_utf16_span, *run.span()))
         packed = io.BytesIO(layer.text.encode("latin-1", "replace"))
         for magic in _MAGIC.finditer(layer.text):
             packed.seek(magic.start())
@@ -100,13 +126,15 @@ def inner_layers(layer: Layer, budget: Callable[[], int]) -> Iterator[Layer]:
                 yield Layer(content, magic.lastgroup, layer, lambda *_, stream=stream: stream)
 
 
-def _unescaped_lines(layer: Layer, encoding: str, pattern: re.Pattern) -> Iterator[Layer]:
-    """No secret spans lines, so only the lines that hold an escape are decoded."""
+def _unescaped_stretches(layer: Layer, encoding: str, pattern: re.Pattern) -> Iterator[Layer]:
+    """Only legible stretches with an escape are decoded, not the chance escapes in binary data."""
     text, end = layer.text, 0
     while escape := pattern.search(text, end):
         start, end = text.rfind("\n", 0, escape.start()) + 1, text.find("\n", escape.end())
         end = len(text) if end < 0 else end
-        yield _substituted(layer, encoding, pattern, start, end)
+        for stretch in _LEGIBLE.finditer(text, start, end):
+            if pattern.search(text, *stretch.span()):
+                yield _substituted(layer, encoding, pattern, *stretch.span())
 
 
 def _substituted(layer: Layer, encoding: str, pattern: re.Pattern, start: int, end: int) -> Layer:
@@ -131,6 +159,10 @@ def _substituted(layer: Layer, encoding: str, pattern: re.Pattern, start: int, e
 
 
 def _meaning(escape: str) -> str:
+    if escape in _SHORT_ESCAPES:
+        return _SHORT_ESCAPES[escape]
+    if len(escape) > 1 and not escape.isascii():
+        escape = escape.encode("latin-1").decode()
     if escape in _INVISIBLE or escape.isspace():
         return ""
     if len(escape) == 1:
@@ -155,6 +187,10 @@ def _base64_span(run_start: int, run_end: int, start: int, end: int) -> Span:
     return run_start + start // 3 * 4, min(run_start + (end + 2) // 3 * 4, run_end)
 
 
+def _utf16_span(run_start: int, run_end: int, start: int, end: int) -> Span:
+    return run_start + 2 * start, min(run_start + 2 * end, run_end)
+
+
 def _inflated(kind: str, packed: io.BytesIO, budget: int) -> str:
     """As much as inflates without an error, but hardly more than the budget."""
     content = bytearray()

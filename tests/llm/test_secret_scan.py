@@ -3,10 +3,12 @@
 import base64
 import bz2
 import gzip
+import json
 import lzma
 import zlib
 from itertools import product
-from urllib.parse import quote
+from random import Random
+from urllib.parse import quote, quote_plus
 
 import pytest
 import zstandard
@@ -14,7 +16,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from quarterbook.llm import secret_scan
-from quarterbook.llm.layers import Layer
+from quarterbook.llm.layers import Layer, inner_layers
 from quarterbook.llm.secret_scan import find_secrets
 from tests.compare import assert_rows
 from tests.llm import brute_force
@@ -31,6 +33,11 @@ def packed(compress):
 WRAPPERS = {
     "url": lambda text: "".join(f"%{byte:02X}" for byte in text.encode()),
     "unicode": lambda text: "".join(f"\\u{ord(letter):04x}" for letter in text),
+    "invisible": "\u200b".join,
+    "soft-hyphens": "\u00ad".join,
+    "full-width": lambda text: text.translate({point: point + 0xFEE0 for point in range(33, 127)}),
+    "form": quote_plus,
+    "json": json.dumps,
     "base64": packed(bytes),
     "base64 gzip": packed(lambda data: gzip.compress(data, mtime=0)),
     "base64 zlib": packed(zlib.compress),
@@ -70,6 +77,13 @@ def test_every_nesting_is_unwrapped_and_mapped_to_its_place(spark):
         (quote(quote(quote(SECRET))), ["url"] * 3),
         ("&#112;ass\u200bword\uff1d\\x61bcde&#x66;", ["unicode"]),
         (base64.urlsafe_b64encode(b"token=abcdef").decode(), ["base64"]),
+        (quote_plus(SECRET), ["url", "form"]),
+        (quote_plus('token": "ma+de+up'), ["url", "form"]),
+        (quote("to\u200bken\uff1dabcde\uff46"), ["url", "unicode"]),
+        (r"token\": \"made\/up", ["unicode"]),
+        (r"token\\\": \\\"made-up", ["unicode"] * 2),
+        (base64.b64encode("token=abcdef".encode("utf-16-le")).decode(), ["base64", "utf-16"]),
+        (base64.b64encode("token=abcdef".encode("utf-16-be")).decode(), ["base64", "utf-16"]),
         (WRAPPERS["url"](WRAPPERS["base64 gzip"](quote(SECRET))), ["url", "base64", "gzip", "url"]),
     ],
 )
@@ -85,6 +99,19 @@ def test_base64_is_read_across_line_wraps_and_behind_a_path():
     assert [found.start for found in scan(f"/path/{WRAPPERS['base64'](SECRET)}")] == [6]
 
 
+def test_wrapped_base64_is_read_inside_a_string_literal():
+    literal = json.dumps(base64.encodebytes(f"{'.' * 50}{SECRET}".encode()).decode())
+    assert [found.layers for found in scan(literal)] == [["unicode", "line wrap", "base64"]]
+
+
+def test_chance_escapes_in_binary_data_open_hardly_any_layers():
+    noise = Random(0).randbytes(200_000)
+    decoded = Layer(noise.decode("latin-1"), "base64", Layer(""))
+    assert len(list(inner_layers(decoded, lambda: 1 << 20))) < 10
+    hidden = base64.b64encode(noise + b"\0" + quote(SECRET).encode() + b"\0" + noise).decode()
+    assert [found.layers for found in scan(hidden)] == [["base64", "url"]]
+
+
 def test_a_decoding_cycle_ends(monkeypatch):
     def flipped(layer, budget):
         yield Layer(layer.text[::-1], "mirror", layer, lambda *_: (0, len(layer.text)))
