@@ -1,9 +1,11 @@
 """Reading raw files: large ones in pieces, and unusable ones with a report."""
 
+import tracemalloc
 from collections import defaultdict
 from io import BytesIO
 from pathlib import Path
 from random import Random
+from zipfile import ZipFile
 
 import pyarrow.parquet as pq
 import pytest
@@ -13,7 +15,7 @@ from quarterbook.jobs.intake import extract_archives, keep_usable_rows, read_arc
 from quarterbook.operators.records import LEDGER_HEADERS, usable_rows
 from quarterbook.plans.intake import queries as intake
 from quarterbook.schemas import LEDGER_ARCHIVES, LEDGER_FILES, REGISTRY_FILES
-from quarterbook.sources import archives, folders, ledger_files, registry_files
+from quarterbook.sources import archives, folders, ledger_files, registry_files, workbooks
 from quarterbook.sources.downloads import scan_archives
 from quarterbook.sources.folders import lay_out_files
 from quarterbook.sources.tables import read_table
@@ -48,6 +50,28 @@ def test_members_cut_into_blocks_lose_nothing(spark):
     assert_rows(usable_rows(records).select(*LEDGER_HEADERS), rows * 2)
 
 
+def test_a_large_sheet_is_streamed_and_still_refused_whole_if_damaged(monkeypatch):
+    content = workbook([list("ABCDEFGH"), *([number] * 8 for number in range(3000))])
+
+    def peak_bytes() -> int:
+        tracemalloc.start()
+        try:
+            assert sum(len(block["rows"]) for block in workbooks.sheet_blocks(content)) == 3000
+            return tracemalloc.get_traced_memory()[1]
+        finally:
+            tracemalloc.stop()
+
+    blocks, when_held = list(workbooks.sheet_blocks(content)), peak_bytes()
+    monkeypatch.setattr(workbooks, "HELD_CELLS", 100)
+    assert list(workbooks.sheet_blocks(content)) == blocks
+    assert peak_bytes() < 0.75 * when_held
+
+    # Damaged on purpose, after the last row.
+    book = ZipFile(BytesIO(content))
+    parts = {name: book.read(name).replace(b"</sheetData>", b"<") for name in book.namelist()}
+    assert list(workbooks.sheet_blocks(zip_file(parts))) == [{"header": None, "rows": []}]
+
+
 def test_a_huge_member_is_stored_for_several_tasks(spark, out):
     members = {f"{number}.csv": b"x" for number in range(300)}
     members["1T2025.csv"] = Random(1).randbytes(20 << 20)
