@@ -22,6 +22,7 @@ SHORT_WORD = 48
 
 _LETTER, _NUMBER, _OTHER, _SPACE = range(4)
 _NO_MERGE = np.iinfo(np.int32).max
+_NO_SYMBOL = -1
 _BLANK, _APOSTROPHE = b" '"
 
 
@@ -155,28 +156,32 @@ class ByteBpe:
         return lists_of(ids[order].astype(np.int32), owners[order], len(words))
 
     def _merge_one(self, word: bytes) -> list[int]:
-        """With a heap over a linked list, so that a word of megabytes takes n log n steps."""
+        """With a heap over a linked list, so that a word of megabytes takes n log n steps.
+
+        The list lies in arrays, and a heap entry is one integer: the rank, then the place.
+        """
         if word in self.added:
             return [self.added[word]]
-        ids = [None, *self._byte_ids[list(word)].tolist(), None]
-        before, after = list(range(-1, len(ids))), list(range(1, len(ids) + 1))
+        symbols = np.full(len(word) + 2, _NO_SYMBOL, np.int32)
+        symbols[1:-1] = self._byte_ids[np.frombuffer(word, np.uint8)]
+        places = np.arange(len(symbols), dtype=np.int32)
+        ids, before, after = map(memoryview, (symbols, places - 1, places + 1))
 
         def rank_at(place: int) -> int | None:
-            left, right = ids[place], ids[after[place]]
-            return None if left is None or right is None else self._rank_of.get(left << 32 | right)
+            return self._rank_of.get(ids[place] << 32 | ids[after[place]])
 
-        heap = [(rank, at) for at in range(1, len(word)) if (rank := rank_at(at)) is not None]
+        heap = [rank << 32 | at for at in range(1, len(word)) if (rank := rank_at(at)) is not None]
         heapq.heapify(heap)
         while heap:
-            rank, place = heapq.heappop(heap)
+            rank, place = divmod(heapq.heappop(heap), 2**32)
             if rank_at(place) == rank:
                 gone = after[place]
-                ids[place], ids[gone] = int(self._merged[rank]), None
+                ids[place], ids[gone] = self._merged[rank], _NO_SYMBOL
                 after[place], before[after[gone]] = after[gone], place
                 for neighbour in (before[place], place):
                     if (rank := rank_at(neighbour)) is not None:
-                        heapq.heappush(heap, (rank, neighbour))
-        return [number for number in ids if number is not None]
+                        heapq.heappush(heap, rank << 32 | neighbour)
+        return symbols[symbols != _NO_SYMBOL].tolist()
 
 
 def interleaved(first: pa.Array, second: pa.Array, from_second: np.ndarray) -> pa.Array:

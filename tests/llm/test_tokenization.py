@@ -38,6 +38,13 @@ def test_splitting_and_merging_give_the_ids_of_the_library(ours, library, texts)
         assert ids[start:end].flatten().to_pylist() == library.encode(text).ids
 
 
+@pytest.mark.parametrize("alphabet", ["a", "ab", "etaoinshr", "0123456789", "=-!", " \n", "é日本"])
+def test_a_very_long_word_is_merged_as_the_library_does(ours, library, alphabet):
+    word = "".join(Random(0).choices(alphabet, k=5000))
+    _, words, _ = ours.split(column([word]))
+    assert ours.merge(words).to_pylist() == [library.encode(word).ids]
+
+
 @pytest.mark.parametrize("count", [0, 1, 60])
 def test_the_lexicon_maps_its_words_and_no_others(tmp_path, count):
     random = Random(count)
