@@ -1,8 +1,9 @@
 """Finding the passages of test sets in training texts, with an FM-index per shard of the corpus.
 
-A shard is a few megabytes of the rows that a task reads anyway, so the corpus is not shuffled.
+A shard is a few megabytes of the rows that a task reads anyway, so indexing shuffles nothing.
 The test phrases go to the shards, in blocks of measured size. If there are several, only the hits
-of the earlier ones are stored, and they join the texts for the search with the last.
+of the earlier ones are stored, and they join the texts for the search with the last. That join
+costs one shuffle of the corpus if the hits are too many to broadcast.
 """
 
 from __future__ import annotations
