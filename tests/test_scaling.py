@@ -12,6 +12,7 @@ from quarterbook.functions.periods import in_periods
 from quarterbook.jobs.intake import read_archives
 from quarterbook.jobs.refresh import publish_tables
 from quarterbook.operators import relational, search
+from quarterbook.operators.accounts import tree_mismatches
 from quarterbook.operators.lookup import provider_history
 from quarterbook.operators.ranking import with_running_sums
 from quarterbook.operators.relational import keep_best, lookup_join, with_keys, with_most_keys
@@ -196,3 +197,22 @@ def test_stored_facts_are_pruned_by_period_and_tax_id(spark, store, plan_of):
     by_period = plan_of(stored.where(in_periods([(2025, 1)])))
     assert re.search(r"PartitionFilters: \[[^\]]*20251", by_period)
     assert "EqualTo(tax_id,12)" in plan_of(provider_history(stored, "1-2"))
+
+
+def test_a_longer_ledger_is_audited_in_more_tasks_after_one_shuffle(spark, configure, plans):
+    configure({"spark.sql.shuffle.partitions": "1"})
+    filer, place = F.floor(F.col("id") / 3), F.col("id") % 3
+    lines = spark.range(600_000).select(
+        F.lit(["1T2025.csv", "2T2025.csv"])[filer % 2].alias("source_file"),
+        filer.cast("string").alias("reg_id"),
+        F.lit(["4", "41", "42"])[place].alias("account_code"),
+        F.when((place == 0) & (filer != 7), "2,00").otherwise("1,00").alias("closing_amount"),
+    )
+    mismatches = tree_mismatches(lines).collect()
+    assert_rows(mismatches, [("2T2025.csv", "7", "4", 1, 2, -1, 2)])
+
+    (path,) = paths_up_from(plans[-1:], "Range")
+    (shuffle,) = [node for node in path if node.startswith("Exchange")]
+    assert not any("Aggregate" in node for node in path[: path.index(shuffle)])
+    tasks = int(re.search(r", (\d+)\), REPARTITION_BY_NUM", shuffle)[1])
+    assert 600_000 / tasks <= relational.ROWS_PER_TASK
