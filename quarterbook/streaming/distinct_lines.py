@@ -1,13 +1,14 @@
 """A ledger that holds each line once, however often and however much later it is delivered.
 
 Remembering every line in Spark's state store would copy the ledger into it. Instead each batch
-is reduced to its different lines, and their digests are looked up in the stored ones of its own
-periods. Those are sorted, so a small batch skips most pages, and only the matches leave the scan.
+fetches the stored lines of its own periods that it may repeat: a small one by their digests, which
+are sorted so that most pages are skipped, and any other through a Bloom filter. One shuffle brings
+equal lines together, and the tasks that find a line to be new also write it.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quarterbook.functions.amounts import brazilian_amount
@@ -15,12 +16,14 @@ from quarterbook.functions.periods import in_periods
 from quarterbook.operators.accounts import dated_lines
 from quarterbook.operators.facts import periods_of
 from quarterbook.operators.ledger import LINE_CONTENT, is_expense
-from quarterbook.operators.relational import lookup_join, with_keys
+from quarterbook.operators.relational import FEW_KEYS, tasks_for, with_keys, with_likely_keys
 from quarterbook.schemas import PERIOD, Table
-from quarterbook.session import materialize, run_together
+from quarterbook.session import materialize
 from quarterbook.sources.store import Draft, TableStore
 from quarterbook.streaming.runner import process_available
 
+LINE = (*PERIOD, *LINE_CONTENT)
+
 DISTINCT_LINES = Table(
     "distinct_lines",
     "fiscal_year smallint, fiscal_quarter smallint, reg_id string, account_code string, "
@@ -43,22 +46,41 @@ def add_new_lines(lines: DataFrame, store: TableStore) -> None:
 
 
 def _apply(lines: DataFrame, draft: Draft) -> None:
-    arrived = materialize(
-        dated_lines(lines)
-        .groupBy(*PERIOD, *LINE_CONTENT)
-        .agg(F.count("*").alias("received_lines"))
-        .withColumn("digest", F.unhex(F.sha2(F.to_json(F.array(*LINE_CONTENT)), 256)))
-    )
-    stored = draft.read(DISTINCT_LINES).where(in_periods(periods_of(arrived)))
-    known = with_keys(stored.select(*PERIOD, "digest"), arrived, "digest")
-    different = lookup_join(arrived, known.withColumn("known", F.lit(True)), [*PERIOD, "digest"])
-    is_new = F.col("known").isNull()
-    new_expense = F.when(is_new & is_expense(), brazilian_amount("closing_amount"))
-    changes = different.withColumns(
-        {"distinct_lines": is_new.cast("int"), "expense_amount": F.zeroifnull(new_expense)}
+    arrived = dated_lines(lines).select(*LINE)
+    received = materialize(arrived.groupBy(*PERIOD).agg(F.count("*").alias("received_lines")))
+    line_count = received.agg(F.sum("received_lines")).first()[0] or 0
+
+    known = draft.read(DISTINCT_LINES).where(in_periods(periods_of(received)))
+    if line_count <= FEW_KEYS:
+        known = materialize(with_keys(known, arrived.withColumn("digest", _digest()), "digest"))
+    elif draft.version:
+        known = with_likely_keys(known, arrived, LINE)
+    added = draft.append(DISTINCT_LINES, _new_lines(arrived, line_count, known), rebalance=False)
+
+    expense = F.when(is_expense(), brazilian_amount("closing_amount"))
+    changes = received.unionByName(added, allowMissingColumns=True).withColumns(
+        {
+            "received_lines": F.zeroifnull("received_lines"),
+            "distinct_lines": F.col("received_lines").isNull().cast("int"),
+            "expense_amount": F.zeroifnull(expense),
+        }
     )
-    run_together(
-        draft.store.spark,
-        lambda: draft.append(DISTINCT_LINES, different.where(is_new)),
-        lambda: draft.upsert(PERIOD_TOTALS, changes),
+    draft.upsert(PERIOD_TOTALS, changes)
+
+
+def _new_lines(arrived: DataFrame, line_count: int, known: DataFrame) -> DataFrame:
+    """Each arrived line that is not known, once. Tasks get ranges of lines, and so few periods."""
+    tasks = tasks_for(arrived.sparkSession, line_count + known.count())
+    return (
+        arrived.withColumn("is_new", F.lit(True))
+        .unionByName(known.select(*LINE, F.lit(False).alias("is_new")))
+        .repartitionByRange(tasks, *LINE)
+        .groupBy(*LINE)
+        .agg(F.bool_and("is_new").alias("is_new"))
+        .where("is_new")
+        .withColumn("digest", _digest())
     )
+
+
+def _digest() -> Column:
+    return F.unhex(F.sha2(F.to_json(F.array(*LINE_CONTENT)), 256))
