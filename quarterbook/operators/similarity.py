@@ -4,8 +4,9 @@ Order every name's trigrams from rarest to commonest. If two names are similar e
 trigram they share lies within a few places of the start in both, the second one place further,
 and so on (Chaudhuri et al. 2006; Wang et al. 2012). Names therefore only meet in the *bucket* of
 a rare trigram. A bucket that is still crowded is split by the next shared trigram, and what stays
-crowded after that is cut into blocks for separate tasks. No candidate is ever dropped, and
-similarity is always measured on whole names.
+crowded after that is cut into blocks for separate tasks. Every split multiplies a name's entries,
+so the last one is left until after the shuffle, and an entry carries only the name's first trigrams
+and a signature of all. No similar pair is ever dropped, and similarity is measured on whole names.
 """
 
 from __future__ import annotations
@@ -17,12 +18,14 @@ from pyspark.sql import functions as F
 
 from quarterbook.errors import InvalidArgumentError
 from quarterbook.operators.columns import union_by_name
-from quarterbook.operators.relational import lookup_join
+from quarterbook.operators.relational import lookup_join, tasks_for
 from quarterbook.session import materialize
 
 BLOCK_SIZE = 200
 MAX_DEPTH = 3
 
+_SIGNATURE = tuple(f"bits_{word}" for word in range(4))
+
 
 def similar_names(
     providers: DataFrame, threshold: float = 0.8, block_size: int = BLOCK_SIZE
@@ -42,26 +45,38 @@ def similar_names(
         holders.groupBy("name").agg(name_id.alias("name_id"), F.count("*").alias("namesakes"))
     )
     minimum = Fraction(threshold).limit_denominator(1000)
-    buckets = _buckets(_rarest_first(names), minimum, block_size)
+    numbered = materialize(_rarest_first(names).withColumn("id", F.monotonically_increasing_id()))
+    # A task splits its bucket once more, so it has room for a block of blocks.
+    candidates = _candidates(_buckets(numbered, minimum, block_size**2), minimum)
     equal = names.where(F.col("namesakes") > 1).select(
         F.col("name_id").alias("name_a"),
         F.col("name_id").alias("name_b"),
         F.lit(1.0).alias("similarity"),
     )
-    name_pairs = _verified_pairs(buckets, minimum).distinct().unionByName(equal)
+    name_pairs = _verified_pairs(candidates, numbered, minimum).unionByName(equal)
     return _provider_pairs(name_pairs, lookup_join(holders, names, "name", "inner"))
 
 
 def _rarest_first(names: DataFrame) -> DataFrame:
-    """Each name's distinct trigrams as ``grams``, the rarest over all names first."""
+    """Each name's distinct trigrams as ``grams``, the rarest over all names first.
+
+    Each trigram also flips one bit of the name's signature. Shared ones flip the same bit, so two
+    names differ in at least as many trigrams as their signatures do in bits.
+    """
     trigrams = F.array_distinct(F.regexp_extract_all("name", F.lit("(?s)(?=(...))."), 1))
     own = F.when(F.length("name") < 3, F.array("name")).otherwise(trigrams)
     uses = names.select("name_id", F.explode(own).alias("gram")).withColumn("gram", _packed("gram"))
     by_rarity = F.sort_array(F.collect_list(F.struct("count", "gram")))
+    word = F.pmod(F.xxhash64("gram"), F.lit(len(_SIGNATURE)))
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), F.hash("gram"))
+    signature = (
+        F.bit_xor(F.when(word == number, bit).otherwise(0)).alias(name)
+        for number, name in enumerate(_SIGNATURE)
+    )
     return (
         lookup_join(uses, uses.groupBy("gram").count(), "gram")
         .groupBy("name_id")
-        .agg(by_rarity["gram"].alias("grams"))
+        .agg(by_rarity["gram"].alias("grams"), *signature)
     )
 
 
@@ -72,18 +87,18 @@ def _packed(gram: str) -> Column:
     return sum(F.shiftleft(code, 21 * place) for place, code in enumerate(codes))
 
 
-def _buckets(names: DataFrame, minimum: Fraction, block_size: int) -> DataFrame:
+def _buckets(names: DataFrame, minimum: Fraction, capacity: int) -> DataFrame:
     """Each name once per ``bucket`` in which it may meet a similar one.
 
     A bucket stands for the first ``depth`` trigrams that two names share, the last of them at
-    ``place`` in this name. ``blocks`` is the number of tasks to spread the bucket over.
+    ``place`` in this name. The bucket is to be cut into ``blocks`` of about ``capacity`` names.
     """
     size = F.size("grams")
-    overlap = F.ceil(size * minimum.numerator / minimum.denominator).cast("int")
+    overlap = _least_overlap(size, minimum)
     # A name meets the shorter ones in their own band of sizes. That keeps the few very long names,
     # which would be split a great many ways, out of the crowded buckets.
     bands = F.sequence(F.floor(F.log(4.0, overlap)), F.floor(F.log(4.0, size)))
-    entries = materialize(names).withColumns({"bucket": F.explode(bands), "place": F.lit(0)})
+    entries = names.withColumns({"bucket": F.explode(bands), "place": F.lit(0)})
     settled = []
     for depth in range(1, MAX_DEPTH + 1):
         next_places = F.sequence(F.col("place") + 1, F.least(size - overlap + depth, size))
@@ -94,7 +109,7 @@ def _buckets(names: DataFrame, minimum: Fraction, block_size: int) -> DataFrame:
         )
         crowded = materialize(
             entries.groupBy("bucket")
-            .agg(F.ceil(F.count("*") / block_size).alias("blocks"))
+            .agg(F.ceil(F.count("*") / capacity).alias("blocks"))
             .where(F.col("blocks") > 1)
         )
         if crowded.isEmpty():
@@ -108,39 +123,79 @@ def _buckets(names: DataFrame, minimum: Fraction, block_size: int) -> DataFrame:
     return union_by_name(settled)
 
 
-def _verified_pairs(buckets: DataFrame, minimum: Fraction) -> DataFrame:
-    def side(name: str, block: Column) -> DataFrame:
-        entry = F.struct("name_id", "grams", "place", "depth").alias(name)
-        return buckets.select("bucket", block.alias("block"), entry)
+def _candidates(buckets: DataFrame, minimum: Fraction) -> DataFrame:
+    """The ``id_a`` and ``id_b`` of names that share a bucket and have close enough signatures."""
+    size, place, depth, block = map(F.col, ("size", "place", "depth", "block"))
+    overlap = _least_overlap(size, minimum)
+    # A *tile* holds two blocks of a bucket, or one to be compared with itself.
+    tile = ("bucket", "low", "high")
+    entries = (
+        buckets.withColumn("size", F.size("grams"))
+        .withColumn("grams", F.slice("grams", 1, size - overlap + depth + 1))
+        .withColumn("block", F.pmod(F.xxhash64("id"), F.col("blocks")))
+        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+        .withColumns({"low": F.least(block, "other"), "high": F.greatest(block, "other")})
+    )
+    # As in ``_buckets``, a very short name also stays at its place.
+    next_places = F.sequence(place + (overlap > depth).cast("int"), F.size("grams"))
+    split_rows = entries.agg(F.sum(F.size(next_places))).first()[0] or 0
+    member = F.struct(
+        "id",
+        size,
+        block,
+        *_SIGNATURE,
+        (depth + (F.col("next") > place).cast("int")).alias("depth"),
+        (size - F.col("next")).alias("rest"),
+        F.slice("grams", 1, F.col("next")).alias("start"),
+    )
+    groups = (
+        entries.repartition(tasks_for(buckets.sparkSession, split_rows), *tile)
+        .withColumn("next", F.explode(next_places))
+        .groupBy(*tile, F.element_at("grams", F.col("next")))
+        .agg(F.collect_list(member).alias("members"))
+    )
 
     a, b = F.col("a"), F.col("b")
-    size_a, size_b = F.size(a["grams"]), F.size(b["grams"])
-
-    def is_enough(shared: Column) -> Column:
-        total = minimum.numerator + minimum.denominator
-        return shared * total >= (size_a + size_b) * minimum.numerator
-
-    def shared_among(grams_a: Column, grams_b: Column) -> Column:
-        return F.size(F.array_intersect(grams_a, grams_b))
-
-    at_best = a["depth"] + F.least(size_a - a["place"], size_b - b["place"])
+    sizes = a["size"] + b["size"]
+    differing = sum(F.bit_count(a[word].bitwiseXOR(b[word])) for word in _SIGNATURE)
+    at_best = F.least(a["depth"] + F.least(a["rest"], b["rest"]), (sizes - differing) / 2)
+    is_own_tile = (a["block"] != b["block"]) | (F.col("low") == F.col("high"))
     # A pair may meet in several buckets; it counts only in that of its first shared trigrams.
-    so_far = shared_among(F.slice(a["grams"], 1, a["place"]), F.slice(b["grams"], 1, b["place"]))
-    shared = shared_among(a["grams"], b["grams"])
-    one_block = side("a", F.pmod(F.xxhash64("name_id"), F.col("blocks")))
-    every_block = side("b", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+    is_first = F.size(F.array_intersect(a["start"], b["start"])) == a["depth"]
     return (
-        one_block.join(every_block.hint("merge"), ["bucket", "block"])
-        .where((a["name_id"] < b["name_id"]) & is_enough(at_best))
-        .where((so_far == a["depth"]) & is_enough(shared))
-        .select(
-            a["name_id"].alias("name_a"),
-            b["name_id"].alias("name_b"),
-            (shared / (size_a + size_b - shared)).alias("similarity"),
+        groups.withColumn("a", F.explode("members"))
+        .withColumn("b", F.explode("members"))
+        .where((a["id"] < b["id"]) & is_own_tile & _is_enough(at_best, sizes, minimum) & is_first)
+        .select(a["id"].alias("id_a"), b["id"].alias("id_b"))
+        .distinct()
+    )
+
+
+def _verified_pairs(candidates: DataFrame, names: DataFrame, minimum: Fraction) -> DataFrame:
+    pairs = candidates
+    for side in "ab":
+        whole = names.select(
+            F.col("id").alias(f"id_{side}"),
+            F.col("name_id").alias(f"name_{side}"),
+            F.col("grams").alias(side),
         )
+        pairs = pairs.join(whole.hint("merge"), f"id_{side}")
+    shared, sizes = F.size(F.array_intersect("a", "b")), F.size("a") + F.size("b")
+    return pairs.where(_is_enough(shared, sizes, minimum)).select(
+        "name_a", "name_b", (shared / (sizes - shared)).alias("similarity")
     )
 
 
+def _least_overlap(size: Column, minimum: Fraction) -> Column:
+    """How many of its ``size`` trigrams a name shares with any similar one."""
+    return F.ceil(size * minimum.numerator / minimum.denominator).cast("int")
+
+
+def _is_enough(shared: Column, sizes: Column, minimum: Fraction) -> Column:
+    """Whether two names with ``sizes`` trigrams together are similar if they share that many."""
+    return shared * (minimum.numerator + minimum.denominator) >= sizes * minimum.numerator
+
+
 def _provider_pairs(name_pairs: DataFrame, holders: DataFrame) -> DataFrame:
     """Turn pairs of names into pairs of their holders, one block of holders at a time."""
     pairs = name_pairs

@@ -39,6 +39,34 @@ def test_splitting_crowded_buckets_loses_no_pair(spark, threshold):
     assert_rows(similar_names(providers, threshold, block_size=3), true_pairs(named, threshold))
 
 
+def shuffled_bytes(spark) -> int:
+    context = spark.sparkContext._jsc.sc()
+    context.listenerBus().waitUntilEmpty()
+    return context.statusStore().executorSummary("driver").totalShuffleWrite()
+
+
+def test_names_without_rare_trigrams_are_not_shuffled_many_times(spark):
+    random = Random(7)
+    names = ["".join(random.choices("ABCDEFG", k=40)) for _ in range(12_000)]
+    named = {f"{number:05d}": name for number, name in enumerate([*names, names[0] + "A"])}
+    providers = frame(spark, "tax_id string, legal_name string", named.items())
+    before = shuffled_bytes(spark)
+    assert_rows(similar_names(providers), true_pairs({n: named[n] for n in ("00000", "12000")}))
+    assert 0 < shuffled_bytes(spark) - before < 3000 * len(named)
+
+
+def test_long_names_are_judged_on_all_their_trigrams(spark):
+    random = Random(3)
+    letters = [chr(code) for code in range(ord("A"), ord("Z") + 1)]
+    stem = "".join(random.choices(letters, k=900))
+    named = {
+        f"{cut:03d}": stem[cut:] + "".join(random.choices(letters, k=cut))
+        for cut in range(0, 200, 25)
+    }
+    providers = frame(spark, "tax_id string, legal_name string", named.items())
+    assert_rows(similar_names(providers), true_pairs(named))
+
+
 def test_chains_cycles_and_hubs_collapse_across_tasks(spark, as_if_large, configure):
     configure({"spark.sql.execution.arrow.maxRecordsPerBatch": "5"})
     nodes = list(range(400))
