@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quarterbook.sources.filesystem import Folder
+from quarterbook.sources.tables import write_table
 
 
 def deliveries(
@@ -17,21 +18,23 @@ def deliveries(
 
     Running a job on every yield makes it stop and resume between deliveries. Rows are dealt out
     by a hash, unless ``in_order_of`` names a timestamp column that the deliveries must follow.
+    Each delivery reads ``rows`` anew, so they must be the same every time, as a stored table's are.
     """
     spark = rows.sparkSession
     if in_order_of:
         number = _number_by_time(rows, in_order_of, count)
     else:
         number = F.pmod(F.xxhash64(*rows.columns), count)
-    rows.withColumn("delivery", number).write.partitionBy("delivery").parquet(f"{folder}/waiting")
 
     files = Folder(spark, folder)
     files.create("inbox/_OPEN")
     reader = spark.readStream.schema(rows.schema).option("recursiveFileLookup", True)
     stream = reader.parquet(f"{folder}/inbox")
     for delivery in range(count):
-        if files.exists(f"waiting/delivery={delivery}"):
-            files.move(f"waiting/delivery={delivery}", f"inbox/{delivery}")
+        # A filter streams its rows, whereas a partitioned write sorts all that a task has read.
+        waiting = write_table(rows.where(number == delivery), f"{folder}/waiting/{delivery}")
+        if not waiting.isEmpty():
+            files.move(f"waiting/{delivery}", f"inbox/{delivery}")
         yield stream
 
 
