read_ledger_files: let small files share a task

Symptom: Reading a tree of 10,080 small ledger files took 222 CPU seconds, 157 of them in Python.
Evidence: Spark charges 4 MB for opening a file, so each of the five scans ran 2,520 tasks of four files, and two of them set up a Python worker in every task.
Fix: FileTree.pieces packs files at 64 KB each plus their bytes, up to the session's partition size. The caller's settings and other scans are unchanged.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1141 -> 342 s, shuffle 0.02 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 0.45 -> 0.44 GB, longest task 5 -> 6 s, peak JVM execution memory of a task 38 -> 38 MB; at 6 GB of input CPU 5174 -> 1227 s, shuffle 0.13 -> 0.06 GB, spill 0.00 -> 0.00 GB, read 2.69 -> 2.66 GB, longest task 9 -> 10 s, peak JVM execution memory of a task 72 -> 72 MB; with hot keys, at 1 GB of input CPU 1074 -> 363 s, shuffle 0.02 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 0.45 -> 0.44 GB, longest task 5 -> 8 s, peak JVM execution memory of a task 38 -> 38 MB.

@@ -15,6 +15,7 @@ from quarterbook.functions.text import ColumnOrName
 from quarterbook.operators.columns import union_by_name
 from quarterbook.session import ship_with_tasks
 from quarterbook.sources.filesystem import Folder
+from quarterbook.sources.tables import empty_table
 from quarterbook.sources.unpacking import (
     PIECE_BYTES,
     PIECE_COLUMNS,
@@ -27,6 +28,10 @@ from quarterbook.sources.unpacking import (
 # The most that one task takes from a file. Up to this size Spark reads a file whole.
 SPLIT_BYTES = 128 << 20
 
+# What opening a text file counts for when files are packed into tasks. At Spark's own 4 MB, a task
+# gets so few small files that starting it and its Python worker costs far more than parsing them.
+OPEN_COST_BYTES = 64 << 10
+
 # What could leave a folder, hide a file from Spark or be refused by a file system.
 _UNSAFE = re.compile(r"(?<![^/])[._/]|[\x00-\x1f%:*?\\\[\]{}]")
 
@@ -39,23 +44,24 @@ class FileTree:
         if not folder.has_files():
             raise MissingInputError(f"There are no files in {root}.")
         self._root_length = len(folder.location[2].rstrip("/"))
-        reader = spark.read.format("binaryFile")
-        self._files = reader.load(root, recursiveFileLookup=True, pathGlobFilter=pattern)
+        self._spark, self._root, self._pattern = spark, root, pattern
 
     def contents(self) -> DataFrame:
         """Every non-empty file, as Spark's ``binaryFile`` source reads it."""
-        return self._files
+        return self._scan(self._spark)
 
     def pieces(self) -> DataFrame:
         """Every ``source_file``, by its path below the root, as at least one of ``line_blocks``.
 
         A large file is read in byte ranges by many tasks, each of which reads the header for
         itself. So only file names are ever shuffled, and the bytes come exactly as stored.
+        Small files share a task, up to the session's ``spark.sql.files.maxPartitionBytes``.
         """
         split, size, length = SPLIT_BYTES, PIECE_BYTES, F.col("length")
-        named = self._files.withColumn("source_file", self._below_root(F.col("path")))
+        files = self._packed_scan()
+        named = files.withColumn("source_file", self._below_root(F.col("path")))
         # Spark lists empty files but gives no row for them.
-        listed = _listing(self._files).select(self._below_root(unescape_path("uri")))
+        listed = _listing(files).select(self._below_root(unescape_path("uri")))
         parts = [
             named.where(length <= split).select("source_file", "path", "content"),
             listed.join(named.select("source_file"), "source_file", "left_anti"),
@@ -73,6 +79,22 @@ class FileTree:
         part = F.struct("content", "path", "start").alias("part")
         return unpack(union_by_name(parts).select("source_file", part), "part", cut, PIECE_COLUMNS)
 
+    def _scan(self, spark: SparkSession) -> DataFrame:
+        reader = spark.read.format("binaryFile")
+        return reader.load(self._root, recursiveFileLookup=True, pathGlobFilter=self._pattern)
+
+    def _packed_scan(self) -> DataFrame:
+        """``contents``, with files packed into tasks at ``OPEN_COST_BYTES``.
+
+        Spark has no read option for that: a scan takes it from the session that made it. A copy
+        of the session makes this one, so the caller's settings and other scans stay as they are.
+        """
+        session = SparkSession(self._spark.sparkContext, self._spark._jsparkSession.cloneSession())
+        session.conf.set("spark.sql.files.openCostInBytes", OPEN_COST_BYTES)
+        files = self._scan(session)
+        # A union belongs to the session of its first table, which hands the scan to the caller's.
+        return empty_table(self._spark, files.schema).union(files)
+
     def _below_root(self, path: Column) -> Column:
         absolute = F.regexp_replace(path, r"\A[^:/]+:(?://[^/]*)?", "")
         return F.substr(absolute, F.lit(self._root_length + 2)).alias("source_file")

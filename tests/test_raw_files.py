@@ -140,6 +140,52 @@ def test_a_file_split_over_tasks_keeps_its_header(spark, tmp_path, out, monkeypa
     assert_rows(skipped, [("empty.csv", "unreadable"), ("other.txt", "missing_columns")])
 
 
+def test_small_files_share_tasks_and_larger_ones_do_not(spark, tmp_path, configure):
+    open_cost = "spark.sql.files.openCostInBytes"
+    configure(
+        {
+            open_cost: "4m",
+            "spark.sql.files.maxPartitionBytes": "4m",
+            "spark.sql.files.minPartitionNum": "1",
+        }
+    )
+    for number in range(200):
+        (tmp_path / f"small_{number}.csv").write_bytes(text_file(LEDGER_HEADER, "1;EVENTOS;1"))
+    for number in range(3):
+        content = text_file(LEDGER_HEADER, *["1;EVENTOS;1"] * 250_000)
+        (tmp_path / f"large_{number}.csv").write_bytes(content)
+
+    pieces = folders.FileTree(spark, str(tmp_path)).pieces()
+    task_of = dict(rows_of(pieces.selectExpr("source_file", "spark_partition_id()")))
+    assert len(task_of) == 203 and len(set(task_of.values())) <= 7
+    assert len({task_of[f"large_{number}.csv"] for number in range(3)}) == 3
+    assert spark.conf.get(open_cost) == "4m"
+    assert pieces._jdf.sparkSession().equals(spark._jsparkSession)
+
+
+def test_odd_files_in_one_task_keep_their_own_headers(spark, tmp_path, out, configure):
+    configure({"spark.sql.files.minPartitionNum": "1"})
+    # Made-up files, some of them malformed on purpose.
+    files = {
+        "a.csv": text_file(LEDGER_HEADER, "1;EVENTOS;1", "1;EVENTOS;1", ";;", "2"),
+        "deep/a.csv": b'\r\nVL_SALDO_FINAL;REG_ANS;DESCRICAO\r\n\r\n3;;"\xe9;x"',
+        "header_only.TXT": text_file(LEDGER_HEADER),
+        "no_header.csv": text_file("4;EVENTOS;4"),
+        "blank.csv": b"\n\r\n",
+        "empty.csv": b"",
+    }
+    tree = str(tmp_path / "tree")
+    lay_out_files(frame(spark, LEDGER_FILES, files.items()), "file_path", tree)
+
+    rows = keep_usable_rows(ledger_files.scan_ledger_tree(spark, tree), out)
+    first = [("1", "EVENTOS", "1"), ("1", "EVENTOS", "1"), (None, None, None), ("2", None, None)]
+    expected = [*(("a.csv", *row) for row in first), ("deep/a.csv", None, "é;x", "3")]
+    assert_rows(rows.select("source_file", *LEDGER_HEADERS), expected)
+    skipped = spark.read.parquet(f"{out}/reports/skipped_files")
+    unreadable = [("blank.csv", "unreadable"), ("empty.csv", "unreadable")]
+    assert_rows(skipped, [("no_header.csv", "missing_columns"), *unreadable])
+
+
 def test_an_empty_tree_is_refused(spark, tmp_path):
     (tmp_path / "2025").mkdir()
     with pytest.raises(MissingInputError, match="no files"):
