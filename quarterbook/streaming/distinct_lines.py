@@ -3,20 +3,30 @@
 Remembering every line in Spark's state store would copy the ledger into it. Instead each batch
 fetches the stored lines of its own periods that it may repeat: a small one by their digests, which
 are sorted so that most pages are skipped, and any other through a Bloom filter. One shuffle brings
-equal lines together, and the tasks that find a line to be new also write it.
+equal lines together, and the tasks that find a line to be new also write it. That shuffle is
+planned from the periods' line counts, so the stored lines are read only once.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+from itertools import accumulate
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quarterbook.functions.amounts import brazilian_amount
-from quarterbook.functions.periods import in_periods
+from quarterbook.functions.periods import in_periods, period_key
 from quarterbook.operators.accounts import dated_lines
 from quarterbook.operators.facts import periods_of
 from quarterbook.operators.ledger import LINE_CONTENT, is_expense
-from quarterbook.operators.relational import FEW_KEYS, tasks_for, with_keys, with_likely_keys
+from quarterbook.operators.relational import (
+    FEW_KEYS,
+    mistaken_share,
+    tasks_for,
+    with_keys,
+    with_likely_keys,
+)
 from quarterbook.schemas import PERIOD, Table
 from quarterbook.session import materialize
 from quarterbook.sources.store import Draft, TableStore
@@ -48,14 +58,20 @@ def add_new_lines(lines: DataFrame, store: TableStore) -> None:
 def _apply(lines: DataFrame, draft: Draft) -> None:
     arrived = dated_lines(lines).select(*LINE)
     received = materialize(arrived.groupBy(*PERIOD).agg(F.count("*").alias("received_lines")))
-    line_count = received.agg(F.sum("received_lines")).first()[0] or 0
+    sizes = _by_period(received, "received_lines")
+    line_count = sum(sizes.values())
 
-    known = draft.read(DISTINCT_LINES).where(in_periods(periods_of(received)))
+    is_concerned = in_periods(periods_of(received))
+    known = draft.read(DISTINCT_LINES).where(is_concerned)
     if line_count <= FEW_KEYS:
         known = materialize(with_keys(known, arrived.withColumn("digest", _digest()), "digest"))
     elif draft.version:
         known = with_likely_keys(known, arrived, LINE)
-    added = draft.append(DISTINCT_LINES, _new_lines(arrived, line_count, known), rebalance=False)
+        # A stored line that is repeated joins its copy's group. Only the others take more room.
+        stored = _by_period(draft.read(PERIOD_TOTALS).where(is_concerned), "distinct_lines")
+        for period, count in stored.items():
+            sizes[period] += round(count * mistaken_share(line_count))
+    added = draft.append(DISTINCT_LINES, _new_lines(arrived, sizes, known), rebalance=False)
 
     expense = F.when(is_expense(), brazilian_amount("closing_amount"))
     changes = received.unionByName(added, allowMissingColumns=True).withColumns(
@@ -68,19 +84,41 @@ def _apply(lines: DataFrame, draft: Draft) -> None:
     draft.upsert(PERIOD_TOTALS, changes)
 
 
-def _new_lines(arrived: DataFrame, line_count: int, known: DataFrame) -> DataFrame:
-    """Each arrived line that is not known, once. Tasks get ranges of lines, and so few periods."""
-    tasks = tasks_for(arrived.sparkSession, line_count + known.count())
+def _by_period(totals: DataFrame, column: str) -> dict[int, int]:
+    """A column of a table with one row per period, by ``period_key``, oldest first."""
+    return dict(sorted(totals.select(period_key(), column).collect()))
+
+
+def _new_lines(arrived: DataFrame, sizes: dict[int, int], known: DataFrame) -> DataFrame:
+    """Each arrived line that is not known, once. ``sizes`` are the lines to expect per period."""
+    tasks = tasks_for(arrived.sparkSession, sum(sizes.values()))
+    task = _task_of_line(sizes, tasks)
     return (
         arrived.withColumn("is_new", F.lit(True))
         .unionByName(known.select(*LINE, F.lit(False).alias("is_new")))
-        .repartitionByRange(tasks, *LINE)
-        .groupBy(*LINE)
+        .repartitionById(tasks, task)
+        # With the task among the keys, Spark sees that equal lines are together already.
+        .groupBy(*LINE, task)
         .agg(F.bool_and("is_new").alias("is_new"))
         .where("is_new")
         .withColumn("digest", _digest())
     )
 
 
+def _task_of_line(sizes: dict[int, int], tasks: int) -> Column:
+    """Lay the periods end to end and cut them into equal parts, so that a task writes few files.
+
+    A line's hash is its place within its period. Unlike ranges of lines, that needs no sample.
+    """
+
+    def of_period(values: Iterable[int]) -> Column:
+        keys, values = (F.lit(list(items)).cast("array<bigint>") for items in (sizes, values))
+        return F.map_from_arrays(keys, values)[period_key()]
+
+    *starts, total = accumulate(sizes.values(), initial=0)
+    place = of_period(starts) + F.pmod(F.xxhash64(*LINE_CONTENT), of_period(sizes.values()))
+    return (place / (total // tasks + 1)).cast("int")
+
+
 def _digest() -> Column:
     return F.unhex(F.sha2(F.to_json(F.array(*LINE_CONTENT)), 256))
