@@ -75,17 +75,17 @@ def _update_filers(events: DataFrame, draft: Draft) -> None:
         events.groupBy("reg_id", "tax_id", "received_at").agg(F.count("*").alias("lines"))
     )
     filers = materialize(_concerned_filers(counted, draft))
-    moved = filers.where(F.col("is_changed") & (F.col("line_count") > 0))
-    earlier = with_keys(draft.read(ARRIVALS), moved, "reg_id")
+    moved = filers.where(F.col("waited_lines").isNull())
+    earlier = _stored_rows(draft, ARRIVALS, moved)
     # An entry counts as no lines, which keeps a filer that is registered before it has any.
     new_lines = F.when(is_entry, 0).otherwise(F.col("lines"))
     news = counted.withColumns({"lines": new_lines, "new_lines": new_lines}).drop("tax_id")
+    arrivals = union_by_name([news, earlier])
     came_early = F.col("received_at") < F.col("registered_at")
     line_count = F.col("line_count") + F.col("new_lines")
-    waited_before = F.when(F.col("is_changed"), 0).otherwise(F.col("waited_lines"))
     updated = (
-        lookup_join(union_by_name([news, earlier]), filers, "reg_id", "inner")
-        .groupBy(*filers.columns)
+        lookup_join(arrivals, filers, "reg_id", "inner", counted_by="most_arrivals")
+        .groupBy(*filers.drop("most_arrivals").columns)
         .agg(
             F.sum("new_lines").alias("new_lines"),
             F.sum(F.when(came_early, F.col("lines")).otherwise(0)).alias("early_lines"),
@@ -93,7 +93,7 @@ def _update_filers(events: DataFrame, draft: Draft) -> None:
         .withColumns(
             {
                 "line_count": line_count,
-                "waited_lines": waited_before + F.col("early_lines"),
+                "waited_lines": F.zeroifnull("waited_lines") + F.col("early_lines"),
                 "pending_lines": F.when(is_entry, 0).otherwise(line_count),
             }
         )
@@ -103,18 +103,31 @@ def _update_filers(events: DataFrame, draft: Draft) -> None:
 
 
 def _concerned_filers(counted: DataFrame, before: Snapshot) -> DataFrame:
-    """The batch's filers: their entry from now on, whether it ``is_changed``, and old counts."""
-    known = with_keys(before.read(FILERS), counted.select("reg_id").distinct(), "reg_id")
-    entry = F.when(F.col("tax_id").isNotNull(), F.struct("registered_at", "tax_id"))
-    old_entry = F.min(F.when(F.col("line_count").isNotNull(), entry))
-    counts = ("line_count", "waited_lines")
+    """The batch's filers: their entry from now on, and their old counts.
+
+    ``waited_lines`` is null if the entry has changed, so that earlier lines must be counted again.
+    ``most_arrivals`` bounds the rows to count. It tells a join which filers are hot, which would
+    otherwise take a second pass over those rows.
+    """
+    known = _stored_rows(before, FILERS, counted.select("reg_id").distinct())
+    # An entry that is only sent again loses the tie to the known one.
+    is_new = F.col("line_count").isNull().alias("is_new")
+    entry = F.min(F.when(F.col("tax_id").isNotNull(), F.struct("registered_at", "tax_id", is_new)))
+    line_count, waited = (F.zeroifnull(F.sum(name)) for name in ("line_count", "waited_lines"))
+    recounted = F.when(entry["is_new"], line_count).otherwise(0)
     return (
         union_by_name([known, counted.withColumnRenamed("received_at", "registered_at")])
         .groupBy("reg_id")
         .agg(
-            F.min(entry).alias("entry"),
-            (~F.min(entry).eqNullSafe(old_entry)).alias("is_changed"),
-            *(F.zeroifnull(F.sum(name)).alias(name) for name in counts),
+            *(entry[name].alias(name) for name in ("registered_at", "tax_id")),
+            line_count.alias("line_count"),
+            F.when(recounted == 0, waited).alias("waited_lines"),
+            (F.count("lines") + recounted).alias("most_arrivals"),
         )
-        .select("reg_id", "entry.*", "is_changed", *counts)
     )
+
+
+def _stored_rows(before: Snapshot, table: Table, filers: DataFrame) -> DataFrame:
+    """The filers' rows of a table. A new store has none, so their keys are not even gathered."""
+    rows = before.read(table)
+    return with_keys(rows, filers, "reg_id") if before.version else rows
